@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tavola.operators import enrich, marts, silver
 from tavola.operators.reviews import label_reviews
-from tavola.sources.inputs import Inputs
+from tavola.plans.pipeline import OrderAnalytics
+from tavola.plans.pipeline import layer_row_counts as pipeline_counts
+from tavola.sources.inputs import ORDER_TOPIC, REVIEWS, Inputs
 from tavola.sources.store import fresh_store
+from tavola.streaming import layers, stateful
 
 
 def _silver(inputs: Inputs) -> DataFrame:
@@ -96,3 +99,84 @@ def sentiment_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
     store = fresh_store(spark)
     labelled = store.replace(label_reviews(Inputs(spark, source_dir).reviews()), "reviews_with_sentiment")
     return store.replace(marts.sentiment_by_restaurant(labelled), "sentiment_by_restaurant")
+
+
+# Streaming jobs. Each drains the available input into a fresh store and
+# returns the resulting table.
+
+
+def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Broker records streamed into the append-only bronze table."""
+    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    layers.ingest_bronze(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store)
+    return store.read_appended(layers.BRONZE)
+
+
+def orders_silver_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze ingestion, then bronze rows streamed into the silver table."""
+    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    layers.ingest_bronze(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store)
+    layers.silver_from_bronze(spark, store)
+    return store.read_appended(layers.SILVER)
+
+
+def orders_silver_direct(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver lines streamed straight from the topic by a second consumer."""
+    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    layers.silver_from_topic(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store)
+    return store.read_appended(layers.SILVER_DIRECT)
+
+
+def orders_enriched_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver lines enriched as they stream in, appended to an enriched table."""
+    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    layers.silver_from_topic(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store, layers.SILVER)
+    layers.enrich_stream(
+        layers.read_silver_stream(spark, store),
+        inputs.customers(),
+        inputs.restaurants(),
+        inputs.menu_items(),
+        store,
+    )
+    return store.read_appended(layers.ENRICHED_STREAM)
+
+
+def review_labels_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews labelled as they arrive, appended to the labelled review table."""
+    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    layers.label_review_stream(inputs.stream(REVIEWS, max_files_per_trigger=1), store)
+    return store.read_appended(layers.REVIEWS_LABELLED_STREAM)
+
+
+def _silver_stream(spark: SparkSession, inputs: Inputs):
+    return silver.silver_lines(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1))
+
+
+def running_revenue_by_restaurant_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    return stateful.running_revenue_by_restaurant(_silver_stream(spark, inputs), store)
+
+
+def distinct_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    return stateful.distinct_orders(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store)
+
+
+def hourly_windows_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    return stateful.hourly_windows(_silver_stream(spark, inputs), store)
+
+
+# The end-to-end run.
+
+
+def order_analytics_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run every layer in order into a fresh store; rows per written table."""
+    return OrderAnalytics(spark, Inputs(spark, source_dir), fresh_store(spark)).run()
+
+
+def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of each stored layer table after one complete run from empty."""
+    store = fresh_store(spark)
+    OrderAnalytics(spark, Inputs(spark, source_dir), store).run()
+    return pipeline_counts(store)
