@@ -11,15 +11,23 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the text is one complete JSON object (not truncated, not an
+    array, scalar or plain text)."""
+    return F.json_object_keys(text).isNotNull()
+
+
 def parse_order(value: Column) -> Column:
     """Parse the record value into the order struct.
 
-    Null, empty, truncated or non-object payloads give null. Keys match
-    case-sensitively and unknown keys are ignored. A field whose JSON type does
-    not fit the schema is null on its own; a JSON number in a text field keeps
-    its text.
+    Null, empty, truncated or non-object payloads give null: the JSON parser
+    alone would return the fields it read before a cut, so the payload is
+    first checked to be one complete object. Keys match case-sensitively and
+    unknown keys are ignored. A field whose JSON type does not fit the schema
+    is null on its own; a JSON number in a text field keeps its text.
     """
-    return F.from_json(payload_text(value), ORDER_SCHEMA)
+    text = payload_text(value)
+    return F.when(is_json_object(text), F.from_json(text, ORDER_SCHEMA))
 
 
 def item_count(items: Column) -> Column:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tavola.operators.silver import SILVER_LINES_SQL
 from tavola.schemas import ENRICHED_COLUMNS
 
 LINE_KEY_COLUMNS = ["order_id", "restaurant_id", "customer_id", "item_id", "subtotal", "offset"]
@@ -91,3 +92,24 @@ enriched AS (
     LEFT JOIN dim_restaurants r ON s.restaurant_id = r.restaurant_id
     LEFT JOIN dim_menu_items m ON s.restaurant_id = m.restaurant_id AND s.item_id = m.item_id
 )"""
+
+ENRICH_CUSTOMERS_SQL = """
+SELECT s.order_id, s.restaurant_id, s.customer_id, s.item_id, s.subtotal, s."offset",
+       c.name AS customer_name, c.city AS customer_city
+FROM silver s LEFT JOIN dim_customers c ON s.customer_id = c.customer_id"""
+
+ENRICH_RESTAURANTS_SQL = """
+SELECT s.order_id, s.restaurant_id, s.customer_id, s.item_id, s.subtotal, s."offset",
+       r.name AS restaurant_name, r.city AS restaurant_city, r.country
+FROM silver s LEFT JOIN dim_restaurants r ON s.restaurant_id = r.restaurant_id"""
+
+ENRICH_MENU_ITEMS_SQL = """
+SELECT s.order_id, s.restaurant_id, s.customer_id, s.item_id, s.subtotal, s."offset", m.is_vegetarian, m.spice_level
+FROM silver s LEFT JOIN dim_menu_items m ON s.restaurant_id = m.restaurant_id AND s.item_id = m.item_id"""
+
+
+def reference_query(final_select: str) -> str:
+    """A complete DuckDB reference query: the parsed-orders, silver and enriched
+    CTEs over the input views, then ``final_select`` (which may begin with more
+    CTEs, introduced by a comma)."""
+    return "WITH " + SILVER_LINES_SQL + ENRICHED_LINES_SQL + final_select

@@ -16,3 +16,44 @@ def label_reviews(reviews: DataFrame, labeller: Callable[[Column], Column] = sen
     review_text alone. ``labeller`` may be any Column -> Column classifier, for
     example a pandas UDF wrapping a model."""
     return reviews.select(*REVIEW_COLUMNS, labeller(F.col("review_text")).alias("sentiment"))
+
+
+def rating_by_restaurant(reviews: DataFrame) -> DataFrame:
+    """Review rows, rated rows, the star distribution and the mean rating per
+    restaurant (ratings outside 1-5 count in rated and the mean only)."""
+    rating = F.col("rating")
+    return reviews.groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(rating).alias("rated"),
+        *[F.count(F.when(rating == s, F.lit(1))).alias(f"stars_{s}") for s in range(1, 6)],
+        F.avg(rating).alias("avg_rating"),
+    )
+
+
+def review_coverage_by_restaurant(lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Share of each restaurant's distinct orders that some review names
+    (whatever restaurant the review gives)."""
+    orders = lines.where(F.col("restaurant_id").isNotNull()).select("restaurant_id", "order_id").distinct()
+    reviewed = reviews.select("order_id").distinct().withColumn("reviewed", F.lit(True))
+    counts = (
+        orders.join(reviewed, "order_id", "left")
+        .groupBy("restaurant_id")
+        .agg(F.count(F.lit(1)).alias("orders"), F.count(F.col("reviewed")).alias("reviewed_orders"))
+    )
+    return counts.withColumn("coverage", F.col("reviewed_orders").cast("double") / F.col("orders").cast("double"))
+
+
+# Reference SQL (DuckDB) over the view ``reviews`` (and the silver CTE).
+RATING_BY_RESTAURANT_SQL = """
+SELECT restaurant_id, count(*) AS reviews, count(rating) AS rated,
+       count(*) FILTER (WHERE rating = 1) AS stars_1, count(*) FILTER (WHERE rating = 2) AS stars_2,
+       count(*) FILTER (WHERE rating = 3) AS stars_3, count(*) FILTER (WHERE rating = 4) AS stars_4,
+       count(*) FILTER (WHERE rating = 5) AS stars_5, avg(rating) AS avg_rating
+FROM reviews GROUP BY 1"""
+
+REVIEW_COVERAGE_BY_RESTAURANT_SQL = """
+, o AS (SELECT DISTINCT restaurant_id, order_id FROM silver WHERE restaurant_id IS NOT NULL)
+SELECT restaurant_id, count(*) AS orders,
+       count(*) FILTER (WHERE order_id IN (SELECT order_id FROM reviews)) AS reviewed_orders,
+       count(*) FILTER (WHERE order_id IN (SELECT order_id FROM reviews)) / count(*) AS coverage
+FROM o GROUP BY 1"""

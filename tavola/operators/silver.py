@@ -86,7 +86,7 @@ def orders_parsed(records: DataFrame) -> DataFrame:
 
 def has_lines(parsed: DataFrame) -> DataFrame:
     """Parsed records that give at least one silver line."""
-    return parsed.where(F.col("order_id").isNotNull() & (F.size(F.col("items")) > 0))
+    return parsed.where(F.col("order_id").isNotNull() & F.coalesce(F.size(F.col("items")) > 0, F.lit(False)))
 
 
 def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -171,3 +171,9 @@ silver AS (
     FROM order_items
 )"""
 )
+
+ORDERS_PARSED_SQL = """
+SELECT "partition", "offset", kafka_timestamp, order_id, timestamp_text AS order_timestamp_text, restaurant_id,
+       customer_id, order_type, CAST(json_array_length(items_json) AS INTEGER) AS item_count, total_amount,
+       payment_method, order_status, created_at_text
+FROM parsed_orders"""

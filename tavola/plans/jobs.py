@@ -7,7 +7,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tavola.operators import enrich, marts, silver
+from tavola.operators import (
+    approx,
+    customers,
+    enrich,
+    marts,
+    menu,
+    monitoring,
+    orders,
+    quality,
+    reviews,
+    segments,
+    sentiment_model,
+    silver,
+)
 from tavola.operators.reviews import label_reviews
 from tavola.plans.pipeline import OrderAnalytics
 from tavola.plans.pipeline import layer_row_counts as pipeline_counts
@@ -180,3 +193,203 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     store = fresh_store(spark)
     OrderAnalytics(spark, Inputs(spark, source_dir), store).run()
     return pipeline_counts(store)
+
+
+# Order analytics.
+
+
+def revenue_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.revenue_by_city(_enriched(Inputs(spark, source_dir)))
+
+
+def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.revenue_by_country(_enriched(Inputs(spark, source_dir)))
+
+
+def customer_city_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.customer_city_revenue(_enriched(Inputs(spark, source_dir)))
+
+
+def orders_by_hour_per_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.orders_by_hour_per_restaurant(_silver(Inputs(spark, source_dir)))
+
+
+def orders_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.orders_by_weekday_hour(_silver(Inputs(spark, source_dir)))
+
+
+def daily_revenue_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.daily_revenue_by_restaurant(_silver(Inputs(spark, source_dir)))
+
+
+def peak_hour_per_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.peak_hour_per_restaurant(_silver(Inputs(spark, source_dir)))
+
+
+def restaurant_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.restaurant_revenue_share(_silver(Inputs(spark, source_dir)))
+
+
+def revenue_by_order_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.revenue_by_order_attributes(_silver(Inputs(spark, source_dir)))
+
+
+def restaurant_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = Inputs(spark, source_dir)
+    return orders.restaurant_scorecard(_silver(inputs), inputs.reviews())
+
+
+# Menu analytics.
+
+
+def item_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return menu.item_popularity(_silver(Inputs(spark, source_dir)))
+
+
+def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return menu.category_revenue(_silver(Inputs(spark, source_dir)))
+
+
+def vegetarian_share_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return menu.vegetarian_share_by_restaurant(_enriched(Inputs(spark, source_dir)))
+
+
+def spice_level_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return menu.spice_level_mix(_enriched(Inputs(spark, source_dir)))
+
+
+def unsold_menu_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = Inputs(spark, source_dir)
+    return menu.unsold_menu_items(inputs.menu_items(), _silver(inputs))
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return menu.basket_size_distribution(_parsed(Inputs(spark, source_dir)))
+
+
+def item_pairs_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return menu.item_pairs_together(_silver(Inputs(spark, source_dir)))
+
+
+# Customer analytics.
+
+
+def customer_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_recency(_silver(Inputs(spark, source_dir)))
+
+
+def repeat_customers_per_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.repeat_customers_per_restaurant(_silver(Inputs(spark, source_dir)))
+
+
+def new_customers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.new_customers_by_day(_silver(Inputs(spark, source_dir)))
+
+
+def monthly_customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.monthly_customer_retention(_silver(Inputs(spark, source_dir)))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.customer_segments(customers.customer_recency(_silver(Inputs(spark, source_dir))))
+
+
+# Topic monitoring.
+
+
+def partition_offset_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.partition_offset_summary(Inputs(spark, source_dir).order_topic())
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.late_arrivals(_parsed(Inputs(spark, source_dir)))
+
+
+def ingest_lag_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.ingest_lag_percentiles(_parsed(Inputs(spark, source_dir)))
+
+
+def ingest_volume_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.ingest_volume_by_hour(silver.spread(Inputs(spark, source_dir).order_topic()))
+
+
+def payload_unknown_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.payload_unknown_keys(silver.spread(Inputs(spark, source_dir).order_topic()))
+
+
+# Data quality.
+
+
+def rejected_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every record that yields no silver line, stored as a quarantine table."""
+    rejected = quality.rejected_messages(silver.spread(Inputs(spark, source_dir).order_topic()))
+    return fresh_store(spark).replace(rejected, "rejected_messages")
+
+
+def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    records = silver.spread(Inputs(spark, source_dir).order_topic())
+    return quality.duplicate_deliveries(silver.parse_records(records, keep=("value",)))
+
+
+def invalid_order_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.invalid_order_timestamps(silver.spread(Inputs(spark, source_dir).order_topic()))
+
+
+def order_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_total_mismatch(_parsed(Inputs(spark, source_dir)))
+
+
+def line_subtotal_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.line_subtotal_mismatch(_silver(Inputs(spark, source_dir)))
+
+
+def dimension_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = Inputs(spark, source_dir)
+    return quality.dimension_match_report(_silver(inputs), inputs.customers(), inputs.restaurants(), inputs.menu_items())
+
+
+def dim_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = Inputs(spark, source_dir)
+    return quality.dim_duplicate_keys(inputs.customers(), inputs.restaurants(), inputs.menu_items())
+
+
+def review_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = Inputs(spark, source_dir)
+    return quality.review_quality_issues(inputs.reviews(), _silver(inputs))
+
+
+# Reviews.
+
+
+def rating_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.rating_by_restaurant(Inputs(spark, source_dir).reviews())
+
+
+def review_coverage_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    inputs = Inputs(spark, source_dir)
+    return reviews.review_coverage_by_restaurant(_silver(inputs), inputs.reviews())
+
+
+def sentiment_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the rating-trained classifier, store it, and store its predictions
+    for the later reviews."""
+    store = fresh_store(spark)
+    review_rows = Inputs(spark, source_dir).reviews()
+    model = sentiment_model.train_sentiment_model(review_rows, store.location("sentiment_model"))
+    predictions = sentiment_model.predict_sentiment(model, review_rows)
+    return store.replace(predictions, "review_sentiment_predictions")
+
+
+# Approximate aggregates.
+
+
+def approx_distinct_orders_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_orders_by_restaurant(_silver(Inputs(spark, source_dir)))
+
+
+def approx_orders_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_orders_by_hour(_silver(Inputs(spark, source_dir)))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_parsed(Inputs(spark, source_dir)))

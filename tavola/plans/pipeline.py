@@ -118,3 +118,18 @@ def layer_row_counts(store: TableStore) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB) for the table sizes after one run, the final SELECT
+# after the silver and enriched CTEs.
+LAYER_ROW_COUNTS_SQL = """
+SELECT 'orders_raw' AS table_name, count(*) AS total_rows FROM order_topic
+UNION ALL SELECT 'orders_silver', count(*) FROM silver
+UNION ALL SELECT 'orders_enriched', count(*) FROM enriched
+UNION ALL SELECT 'revenue_by_restaurant', count(*) FROM (
+    SELECT DISTINCT restaurant_id, restaurant_name, restaurant_city, country FROM enriched)
+UNION ALL SELECT 'orders_by_hour', count(DISTINCT extract(hour FROM timezone('UTC', order_timestamp)))
+    + max(CASE WHEN order_timestamp IS NULL THEN 1 ELSE 0 END) FROM enriched
+UNION ALL SELECT 'customer_order_patterns', count(*) FROM (
+    SELECT DISTINCT customer_id, customer_name, customer_city FROM enriched)
+UNION ALL SELECT 'reviews_with_sentiment', count(*) FROM reviews"""

@@ -64,3 +64,7 @@ def enrich_stream(
 def label_review_stream(reviews: DataFrame, store: TableStore, table: str = REVIEWS_LABELLED_STREAM) -> None:
     """Label arriving reviews and append them to the labelled review table."""
     drain_to_table(label_reviews(reviews), store.location(table), store.checkpoint(f"label_{table}"), store.fmt)
+
+
+# Reference SQL (DuckDB): bronze holds every record of the topic unchanged.
+BRONZE_INGEST_SQL = "SELECT * FROM order_topic"

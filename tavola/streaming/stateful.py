@@ -70,3 +70,14 @@ def hourly_windows(lines: DataFrame, store: TableStore, table: str = HOURLY_WIND
     )
     drain_updates(windows, store.location(table), store.checkpoint(f"windows_{table}"), store.fmt)
     return latest_per_key(store.read_appended(table), ["window_start"])
+
+
+# Reference SQL (DuckDB), each the final SELECT after the silver CTE.
+RUNNING_REVENUE_BY_RESTAURANT_SQL = """
+SELECT restaurant_id, count(*) AS lines, sum(subtotal) AS total_revenue FROM silver GROUP BY 1"""
+
+HOURLY_WINDOWS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, order_timestamp) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, order_timestamp) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS lines, sum(subtotal) AS total_revenue
+FROM silver WHERE order_timestamp IS NOT NULL GROUP BY 1, 2"""
