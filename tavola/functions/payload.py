@@ -1,7 +1,8 @@
 """Decoding and parsing of order message payloads."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tavola.schemas import ORDER_SCHEMA
 
@@ -17,17 +18,40 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-def parse_order(value: Column) -> Column:
-    """Parse the record value into the order struct.
+# The order schema plus a column where the parser keeps the text of records it
+# could not read cleanly (malformed JSON, or a field of the wrong JSON type).
+_CORRUPT = "_corrupt_record"
+_PARSE_SCHEMA = T.StructType(ORDER_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 
-    Null, empty, truncated or non-object payloads give null: the JSON parser
-    alone would return the fields it read before a cut, so the payload is
-    first checked to be one complete object. Keys match case-sensitively and
-    unknown keys are ignored. A field whose JSON type does not fit the schema
-    is null on its own; a JSON number in a text field keeps its text.
-    """
-    text = payload_text(value)
-    return F.when(is_json_object(text), F.from_json(text, ORDER_SCHEMA))
+
+def parse_payload(value: Column) -> Column:
+    """The record value parsed once against the order schema, plus
+    ``_corrupt_record`` holding the text of records the parser could not read
+    cleanly (malformed JSON, or a field of the wrong JSON type)."""
+    return F.from_json(payload_text(value), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+
+
+def checked_order(parsed: Column, value: Column) -> Column:
+    """The parsed order struct, or null when the payload is not one complete
+    JSON object.
+
+    Only records the parser flagged are checked again: the parser alone returns
+    the fields it read before a cut, and gives arrays and scalars a struct of
+    nulls. ``parsed`` should be a column reference to the result of
+    ``parse_payload``, so that the parse itself is not repeated."""
+    clean = parsed[_CORRUPT].isNull() | is_json_object(payload_text(value))
+    return F.when(clean, parsed.dropFields(_CORRUPT))
+
+
+def parse_order(records: DataFrame, keep: list) -> DataFrame:
+    """``keep`` columns of each record plus its checked order struct ``o``.
+
+    Null, empty, truncated or non-object payloads give a null struct. Keys
+    match case-sensitively and unknown keys are ignored. A field whose JSON
+    type does not fit the schema is null on its own; a JSON number in a text
+    field keeps its text."""
+    parsed = records.select(*keep, "value", parse_payload(F.col("value")).alias("_parsed"))
+    return parsed.select(*keep, checked_order(F.col("_parsed"), F.col("value")).alias("o"))
 
 
 def item_count(items: Column) -> Column:

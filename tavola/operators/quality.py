@@ -37,13 +37,8 @@ def rejection_reason(value: Column, order: Column) -> Column:
 
 def rejected_messages(records: DataFrame) -> DataFrame:
     """Every record that yields no silver line, with its reason and bytes."""
-    parsed = records.select(
-        "partition",
-        "offset",
-        "value",
-        F.col("timestamp").alias("broker_timestamp"),
-        parse_order(F.col("value")).alias("o"),
-    )
+    timed = records.withColumn("broker_timestamp", F.col("timestamp"))
+    parsed = parse_order(timed, ["partition", "offset", "value", "broker_timestamp"])
     return (
         parsed.withColumn("reason", rejection_reason(F.col("value"), F.col("o")))
         .where(F.col("reason").isNotNull())

@@ -22,11 +22,9 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "off
     The payload is parsed once; expanding the struct with ``inline`` keeps later
     filters above the parse instead of copying the parse into them.
     """
-    return records.select(
-        *keep,
-        F.col("timestamp").alias("kafka_timestamp"),
-        F.inline(F.array(parse_order(F.col("value")))),
-    )
+    timed = records.withColumn("kafka_timestamp", F.col("timestamp"))
+    orders = parse_order(timed, [*keep, "kafka_timestamp"])
+    return orders.select(*keep, "kafka_timestamp", F.inline(F.array(F.col("o"))))
 
 
 def lines_from_parsed(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

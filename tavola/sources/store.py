@@ -52,7 +52,7 @@ class TableStore:
         df.write.parquet(f"{loc}/{snapshot}")
         commit = self.spark.createDataFrame([(snapshot,)], "snapshot string")
         commit.coalesce(1).write.mode("append").json(f"{loc}/{COMMITS}")
-        return self.read(name)
+        return self.spark.read.schema(df.schema).parquet(f"{loc}/{snapshot}")
 
     def current_snapshot(self, name: str) -> str | None:
         commits = self.spark.read.schema("snapshot string").json(f"{self.location(name)}/{COMMITS}")

@@ -135,6 +135,4 @@ def test_rejection_reasons_partition_the_topic(spark):
 
 def test_single_json_parse_in_the_silver_plan(spark):
     records = spark.createDataFrame(records_rows([b'{"order_id":"A"}']), RECORD_SCHEMA)
-    plan = plan_text(silver.silver_lines(records))
-    physical = plan.split("\n\n")[0]
-    assert physical.count("from_json") == 1
+    assert plan_text(silver.silver_lines(records)).count("from_json(") == 1
