@@ -32,20 +32,24 @@ def parse_payload(value: Column) -> Column:
 
 
 def checked_order(parsed: Column, value: Column) -> Column:
-    """The parsed order struct, or null when the payload is not one complete
-    JSON object.
+    """The parsed order struct with ``is_object`` set to true, or null when the
+    payload is not one complete JSON object.
 
     Only records the parser flagged are checked again: the parser alone returns
     the fields it read before a cut, and gives arrays and scalars a struct of
     nulls. ``parsed`` should be a column reference to the result of
     ``parse_payload``, so that the parse itself is not repeated."""
     clean = parsed[_CORRUPT].isNull() | is_json_object(payload_text(value))
-    return F.when(clean, parsed.dropFields(_CORRUPT))
+    return F.when(clean, parsed.dropFields(_CORRUPT).withField("is_object", F.lit(True)))
 
 
 def parse_order(records: DataFrame, keep: list) -> DataFrame:
     """``keep`` columns of each record plus its checked order struct ``o``.
 
+    Filter on the expanded fields only above a generator (as
+    ``silver.parse_records`` does): a filter placed directly on ``o`` would be
+    pushed below this projection with a copy of the parse in it.
+
     Null, empty, truncated or non-object payloads give a null struct. Keys
     match case-sensitively and unknown keys are ignored. A field whose JSON
     type does not fit the schema is null on its own; a JSON number in a text

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tavola.functions.payload import line_revenue, parse_order, payload_text
+from tavola.functions.payload import line_revenue, payload_text
 from tavola.functions.text import is_blank
 from tavola.functions.time import iso_timestamp
 from tavola.operators.silver import parse_records
@@ -24,25 +24,25 @@ def gives_lines(order_id: Column | None = None, items: Column | None = None) ->
     return order_id.isNotNull() & F.coalesce(F.size(items) > 0, F.lit(False))
 
 
-def rejection_reason(value: Column, order: Column) -> Column:
-    """Why a record yields no silver line (the first reason that applies), or
-    null when it yields lines."""
+def rejection_reason(value: Column, is_object: Column, order_id: Column, items: Column) -> Column:
+    """Why a parsed record yields no silver line (the first reason that
+    applies), or null when it yields lines."""
     return (
         F.when(value.isNull() | (F.length(value) == 0), F.lit("empty_payload"))
-        .when(order.isNull(), F.lit("not_an_object"))
-        .when(order["order_id"].isNull(), F.lit("missing_order_id"))
-        .when(~F.coalesce(F.size(order["items"]) > 0, F.lit(False)), F.lit("no_items"))
+        .when(~is_object, F.lit("not_an_object"))
+        .when(order_id.isNull(), F.lit("missing_order_id"))
+        .when(~F.coalesce(F.size(items) > 0, F.lit(False)), F.lit("no_items"))
     )
 
 
 def rejected_messages(records: DataFrame) -> DataFrame:
     """Every record that yields no silver line, with its reason and bytes."""
-    timed = records.withColumn("broker_timestamp", F.col("timestamp"))
-    parsed = parse_order(timed, ["partition", "offset", "value", "broker_timestamp"])
+    parsed = parse_records(records, keep=("partition", "offset", "value"))
+    reason = rejection_reason(F.col("value"), F.col("is_object"), F.col("order_id"), F.col("items"))
     return (
-        parsed.withColumn("reason", rejection_reason(F.col("value"), F.col("o")))
+        parsed.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "reason", "value", "broker_timestamp")
+        .select("partition", "offset", "reason", "value", F.col("kafka_timestamp").alias("broker_timestamp"))
     )
 
 

@@ -17,14 +17,16 @@ from tavola.schemas import SILVER_COLUMNS
 
 def parse_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per broker record: the chosen record columns, its broker time as
-    kafka_timestamp, and the ten order fields parsed from the payload.
+    kafka_timestamp, the ten order fields parsed from the payload, and
+    ``is_object`` (whether the payload is one complete JSON object).
 
     The payload is parsed once; expanding the struct with ``inline`` keeps later
     filters above the parse instead of copying the parse into them.
     """
     timed = records.withColumn("kafka_timestamp", F.col("timestamp"))
     orders = parse_order(timed, [*keep, "kafka_timestamp"])
-    return orders.select(*keep, "kafka_timestamp", F.inline(F.array(F.col("o"))))
+    expanded = orders.select(*keep, "kafka_timestamp", F.inline(F.array(F.col("o"))))
+    return expanded.withColumn("is_object", F.coalesce(F.col("is_object"), F.lit(False)))
 
 
 def lines_from_parsed(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
