@@ -7,7 +7,8 @@ positive and negative word lists are counted; a word right after a negator
 'positive', more negative hits 'negative', a tie with hits 'mixed', and no
 hits 'neutral'. Null text gives a null label.
 
-The scorer is a handful of regular-expression counts, so it runs in the JVM on
+One regular-expression pass marks the words that follow a negator; the words
+are then counted against the lists with hash-set lookups, all in the JVM on
 every executor. Callers may pass their own word lists, or replace the whole
 labeller with any Column -> Column function.
 """
@@ -72,6 +73,8 @@ DEFAULT_LEXICON = Lexicon()
 
 # Letters and digits of any script, plus the apostrophe and hyphen inside words.
 _WORD_CHAR = r"[\p{L}\p{N}'\-]"
+# Put in front of a word that follows a negator, so it counts for the other side.
+_FLIP = "~"
 
 
 def _alternation(words) -> str:
@@ -83,21 +86,9 @@ def _escape(word: str) -> str:
     return "".join("\\" + c if not (c.isalnum() or c == " ") else c for c in word)
 
 
-def _word(alternation: str) -> str:
-    return rf"(?<!{_WORD_CHAR}){alternation}(?!{_WORD_CHAR})"
-
-
-def _patterns(lex: Lexicon) -> dict[str, str]:
-    neg = _alternation(lex.negators)
-    inten = _alternation(lex.intensifiers)
-    flip = rf"(?<!{_WORD_CHAR}){neg} (?:{inten} )?"
-    pos_words, neg_words = _alternation(lex.positive), _alternation(lex.negative)
-    return {
-        "pos_all": _word(pos_words),
-        "neg_all": _word(neg_words),
-        "pos_flipped": flip + _word(pos_words),
-        "neg_flipped": flip + _word(neg_words),
-    }
+def _negation_pattern(lex: Lexicon) -> str:
+    """A negator word and the space after it, with an optional intensifier."""
+    return rf"(?<!{_WORD_CHAR}){_alternation(lex.negators)} (?:{_alternation(lex.intensifiers)} )?(?={_WORD_CHAR})"
 
 
 def normalized_text(text: Column) -> Column:
@@ -105,18 +96,24 @@ def normalized_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def sentiment_scores(text: Column, lexicon: Lexicon = DEFAULT_LEXICON) -> tuple[Column, Column]:
-    """(positive hits, negative hits) of a text, negation applied."""
-    p = _patterns(lexicon)
-    norm = normalized_text(text)
+def _tokens(text: Column, lexicon: Lexicon) -> Column:
+    """Words of the normalised text; a word after a negator carries the flip mark."""
+    marked = F.regexp_replace(normalized_text(text), _negation_pattern(lexicon), _FLIP)
+    words = F.split(marked, rf"[^\p{{L}}\p{{N}}'\-{_FLIP}]+")
+    return F.filter(words, lambda w: w != "")
 
-    def count(pattern: str) -> Column:
-        return F.regexp_count(norm, F.lit(pattern))
 
-    pos_flipped, neg_flipped = count(p["pos_flipped"]), count(p["neg_flipped"])
-    positive = count(p["pos_all"]) - pos_flipped + neg_flipped
-    negative = count(p["neg_all"]) - neg_flipped + pos_flipped
-    return positive, negative
+def sentiment_scores(text: Column, lexicon: Lexicon = DEFAULT_LEXICON) -> tuple[Column, Column]:
+    """(positive hits, negative hits) of a text, negation applied.
+
+    Word lists become hash-set membership tests, so the cost per word does not
+    grow with the size of the lexicon."""
+    positive = list(lexicon.positive) + [_FLIP + w for w in lexicon.negative]
+    negative = list(lexicon.negative) + [_FLIP + w for w in lexicon.positive]
+    tokens = _tokens(text, lexicon)
+    pos = F.size(F.filter(tokens, lambda w: w.isin(*positive)))
+    neg = F.size(F.filter(tokens, lambda w: w.isin(*negative)))
+    return pos, neg
 
 
 def sentiment_label(text: Column, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:

@@ -89,21 +89,6 @@ def has_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("order_id").isNotNull() & F.coalesce(F.size(F.col("items")) > 0, F.lit(False)))
 
 
-def spread(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread records over at least ``min_partitions`` tasks before parsing.
-
-    A topic dump stored as a few large files arrives in a few scan partitions,
-    which would leave most cores idle during the JSON parse. When the scan
-    already has enough partitions (the normal case for a large topic) this
-    returns the input unchanged and adds no shuffle.
-    """
-    spark = records.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= wanted:
-        return records
-    return records.repartition(wanted)
-
-
 # Reference SQL (DuckDB) for the silver lines, as common table expressions over
 # a view ``order_topic``; used to check the Spark parse independently. Invalid
 # UTF-8 bytes decode to '?' here instead of U+FFFD, so only results that do not

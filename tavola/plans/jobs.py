@@ -24,17 +24,18 @@ from tavola.operators import (
 from tavola.operators.reviews import label_reviews
 from tavola.plans.pipeline import OrderAnalytics
 from tavola.plans.pipeline import layer_row_counts as pipeline_counts
-from tavola.sources.inputs import ORDER_TOPIC, REVIEWS, Inputs
+from tavola.sources.inputs import ORDER_TOPIC, REVIEWS, Inputs, spread
 from tavola.sources.store import fresh_store
 from tavola.streaming import layers, stateful
+from tavola.streaming.runner import spread_stream
 
 
 def _silver(inputs: Inputs) -> DataFrame:
-    return silver.silver_lines(silver.spread(inputs.order_topic()))
+    return silver.silver_lines(spread(inputs.order_topic()))
 
 
 def _parsed(inputs: Inputs) -> DataFrame:
-    return silver.parse_records(silver.spread(inputs.order_topic()))
+    return silver.parse_records(spread(inputs.order_topic()))
 
 
 def _enriched(inputs: Inputs) -> DataFrame:
@@ -43,7 +44,7 @@ def _enriched(inputs: Inputs) -> DataFrame:
 
 def orders_parsed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every broker record parsed into order fields, one row per message."""
-    return silver.orders_parsed(silver.spread(Inputs(spark, source_dir).order_topic()))
+    return silver.orders_parsed(spread(Inputs(spark, source_dir).order_topic()))
 
 
 def orders_silver(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def restaurant_revenue_ranking(spark: SparkSession, source_dir: str) -> DataFram
 
 def reviews_with_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews with a lexicon sentiment label, stored as a replaced table."""
-    labelled = label_reviews(Inputs(spark, source_dir).reviews())
+    labelled = label_reviews(spread(Inputs(spark, source_dir).reviews()))
     return fresh_store(spark).replace(labelled, "reviews_with_sentiment")
 
 
@@ -110,7 +111,7 @@ def sentiment_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sentiment mart, summarised from the stored labelled reviews so every
     review is labelled once per run."""
     store = fresh_store(spark)
-    labelled = store.replace(label_reviews(Inputs(spark, source_dir).reviews()), "reviews_with_sentiment")
+    labelled = store.replace(label_reviews(spread(Inputs(spark, source_dir).reviews())), "reviews_with_sentiment")
     return store.replace(marts.sentiment_by_restaurant(labelled), "sentiment_by_restaurant")
 
 
@@ -121,14 +122,14 @@ def sentiment_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Broker records streamed into the append-only bronze table."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
-    layers.ingest_bronze(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store)
+    layers.ingest_bronze(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store, spread_partitions=_cores(spark))
     return store.read_appended(layers.BRONZE)
 
 
 def orders_silver_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze ingestion, then bronze rows streamed into the silver table."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
-    layers.ingest_bronze(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store)
+    layers.ingest_bronze(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store, spread_partitions=_cores(spark))
     layers.silver_from_bronze(spark, store)
     return store.read_appended(layers.SILVER)
 
@@ -136,14 +137,16 @@ def orders_silver_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_silver_direct(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver lines streamed straight from the topic by a second consumer."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
-    layers.silver_from_topic(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store)
+    layers.silver_from_topic(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store, spread_partitions=_cores(spark))
     return store.read_appended(layers.SILVER_DIRECT)
 
 
 def orders_enriched_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver lines enriched as they stream in, appended to an enriched table."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
-    layers.silver_from_topic(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store, layers.SILVER)
+    layers.silver_from_topic(
+        inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store, layers.SILVER, spread_partitions=_cores(spark)
+    )
     layers.enrich_stream(
         layers.read_silver_stream(spark, store),
         inputs.customers(),
@@ -157,12 +160,17 @@ def orders_enriched_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_labels_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews labelled as they arrive, appended to the labelled review table."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
-    layers.label_review_stream(inputs.stream(REVIEWS, max_files_per_trigger=1), store)
+    layers.label_review_stream(inputs.stream(REVIEWS, max_files_per_trigger=1), store, spread_partitions=_cores(spark))
     return store.read_appended(layers.REVIEWS_LABELLED_STREAM)
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _silver_stream(spark: SparkSession, inputs: Inputs):
-    return silver.silver_lines(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1))
+    records = spread_stream(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), _cores(spark))
+    return silver.silver_lines(records)
 
 
 def running_revenue_by_restaurant_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,7 +180,8 @@ def running_revenue_by_restaurant_stream(spark: SparkSession, source_dir: str) -
 
 def distinct_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
-    return stateful.distinct_orders(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store)
+    records = spread_stream(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), _cores(spark))
+    return stateful.distinct_orders(records, store)
 
 
 def hourly_windows_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,11 +319,11 @@ def ingest_lag_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_volume_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monitoring.ingest_volume_by_hour(silver.spread(Inputs(spark, source_dir).order_topic()))
+    return monitoring.ingest_volume_by_hour(spread(Inputs(spark, source_dir).order_topic()))
 
 
 def payload_unknown_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monitoring.payload_unknown_keys(silver.spread(Inputs(spark, source_dir).order_topic()))
+    return monitoring.payload_unknown_keys(spread(Inputs(spark, source_dir).order_topic()))
 
 
 # Data quality.
@@ -322,17 +331,17 @@ def payload_unknown_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every record that yields no silver line, stored as a quarantine table."""
-    rejected = quality.rejected_messages(silver.spread(Inputs(spark, source_dir).order_topic()))
+    rejected = quality.rejected_messages(spread(Inputs(spark, source_dir).order_topic()))
     return fresh_store(spark).replace(rejected, "rejected_messages")
 
 
 def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    records = silver.spread(Inputs(spark, source_dir).order_topic())
+    records = spread(Inputs(spark, source_dir).order_topic())
     return quality.duplicate_deliveries(silver.parse_records(records, keep=("value",)))
 
 
 def invalid_order_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.invalid_order_timestamps(silver.spread(Inputs(spark, source_dir).order_topic()))
+    return quality.invalid_order_timestamps(spread(Inputs(spark, source_dir).order_topic()))
 
 
 def order_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:

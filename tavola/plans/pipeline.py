@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tavola.operators import marts
 from tavola.operators.enrich import enrich_lines
 from tavola.operators.reviews import label_reviews
-from tavola.sources.inputs import ORDER_TOPIC, Inputs
+from tavola.sources.inputs import ORDER_TOPIC, Inputs, spread
 from tavola.sources.store import TableStore
 from tavola.sources.topic import KafkaTopic
 from tavola.streaming.layers import BRONZE, SILVER, ingest_bronze, silver_from_bronze
@@ -63,10 +63,15 @@ class OrderAnalytics:
             return self.topic.read_stream(self.spark)
         return self.inputs.stream(ORDER_TOPIC, self.max_files_per_trigger)
 
+    def _spread(self) -> int | None:
+        # A broker source is split by its own minPartitions option; files are
+        # spread so that bronze is written as enough files to parse in parallel.
+        return None if self.topic is not None else self.spark.sparkContext.defaultParallelism
+
     def steps(self):
         s = self.store
         return [
-            ("bronze_ingest", lambda: ingest_bronze(self._records(), s)),
+            ("bronze_ingest", lambda: ingest_bronze(self._records(), s, spread_partitions=self._spread())),
             ("orders_silver", lambda: silver_from_bronze(self.spark, s)),
             (
                 ENRICHED,
@@ -86,7 +91,10 @@ class OrderAnalytics:
                 CUSTOMER_ORDER_PATTERNS,
                 lambda: s.replace(marts.customer_order_patterns(s.read(ENRICHED)), CUSTOMER_ORDER_PATTERNS),
             ),
-            (REVIEWS_WITH_SENTIMENT, lambda: s.replace(label_reviews(self.inputs.reviews()), REVIEWS_WITH_SENTIMENT)),
+            (
+                REVIEWS_WITH_SENTIMENT,
+                lambda: s.replace(label_reviews(spread(self.inputs.reviews())), REVIEWS_WITH_SENTIMENT),
+            ),
             (
                 SENTIMENT_BY_RESTAURANT,
                 lambda: s.replace(marts.sentiment_by_restaurant(s.read(REVIEWS_WITH_SENTIMENT)), SENTIMENT_BY_RESTAURANT),

@@ -76,3 +76,18 @@ class Inputs:
         if self.is_single_file(name):
             return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.root)
         return reader.parquet(self.path(name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) before expensive per-row work such as parsing.
+
+    A table stored as a few large files arrives in a few scan partitions,
+    which would leave most cores idle. When the scan already has enough
+    partitions (the normal case for a large table) this returns the input
+    unchanged and adds no shuffle.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)

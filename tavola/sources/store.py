@@ -50,8 +50,8 @@ class TableStore:
             return self.read(name)
         snapshot = f"v-{_stamp()}"
         df.write.parquet(f"{loc}/{snapshot}")
-        commit = self.spark.createDataFrame([(snapshot,)], "snapshot string")
-        commit.coalesce(1).write.mode("append").json(f"{loc}/{COMMITS}")
+        commit = self.spark.range(1).select(F.lit(snapshot).alias("snapshot"))
+        commit.write.mode("append").json(f"{loc}/{COMMITS}")
         return self.spark.read.schema(df.schema).parquet(f"{loc}/{snapshot}")
 
     def current_snapshot(self, name: str) -> str | None:

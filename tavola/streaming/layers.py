@@ -10,7 +10,7 @@ from tavola.operators.reviews import label_reviews
 from tavola.operators.silver import silver_lines
 from tavola.schemas import RECORD_SCHEMA, SILVER_COLUMNS
 from tavola.sources.store import TableStore
-from tavola.streaming.runner import drain_to_table
+from tavola.streaming.runner import drain_to_table, spread_stream
 
 BRONZE = "orders_raw"
 SILVER = "orders_silver"
@@ -19,9 +19,15 @@ ENRICHED_STREAM = "orders_enriched_stream"
 REVIEWS_LABELLED_STREAM = "reviews_with_sentiment_stream"
 
 
-def ingest_bronze(records: DataFrame, store: TableStore, table: str = BRONZE) -> None:
-    """Append broker records, unparsed and unfiltered, to the bronze table."""
-    raw = records.select(*RECORD_SCHEMA.fieldNames())
+def ingest_bronze(
+    records: DataFrame, store: TableStore, table: str = BRONZE, spread_partitions: int | None = None
+) -> None:
+    """Append broker records, unparsed and unfiltered, to the bronze table.
+
+    ``spread_partitions`` writes each micro-batch as that many files, so later
+    layers reading bronze parse in parallel even when the source delivered a
+    few large files."""
+    raw = spread_stream(records.select(*RECORD_SCHEMA.fieldNames()), spread_partitions)
     drain_to_table(raw, store.location(table), store.checkpoint(f"bronze_{table}"), store.fmt)
 
 
@@ -36,10 +42,13 @@ def silver_from_bronze(spark: SparkSession, store: TableStore, bronze: str = BRO
     drain_to_table(lines, store.location(table), store.checkpoint(f"silver_{table}_from_{bronze}"), store.fmt)
 
 
-def silver_from_topic(records: DataFrame, store: TableStore, table: str = SILVER_DIRECT) -> None:
+def silver_from_topic(
+    records: DataFrame, store: TableStore, table: str = SILVER_DIRECT, spread_partitions: int | None = None
+) -> None:
     """Flatten broker records straight into a silver table, as a consumer of the
     topic beside bronze ingestion with progress of its own."""
-    drain_to_table(silver_lines(records), store.location(table), store.checkpoint(f"silver_{table}_from_topic"), store.fmt)
+    lines = silver_lines(spread_stream(records, spread_partitions))
+    drain_to_table(lines, store.location(table), store.checkpoint(f"silver_{table}_from_topic"), store.fmt)
 
 
 def read_silver_stream(spark: SparkSession, store: TableStore, table: str = SILVER) -> DataFrame:
@@ -61,9 +70,11 @@ def enrich_stream(
     drain_to_table(enriched, store.location(table), store.checkpoint(f"enrich_{table}"), store.fmt)
 
 
-def label_review_stream(reviews: DataFrame, store: TableStore, table: str = REVIEWS_LABELLED_STREAM) -> None:
+def label_review_stream(
+    reviews: DataFrame, store: TableStore, table: str = REVIEWS_LABELLED_STREAM, spread_partitions: int | None = None
+) -> None:
     """Label arriving reviews and append them to the labelled review table."""
-    drain_to_table(label_reviews(reviews), store.location(table), store.checkpoint(f"label_{table}"), store.fmt)
+    drain_to_table(label_reviews(spread_stream(reviews, spread_partitions)), store.location(table), store.checkpoint(f"label_{table}"), store.fmt)
 
 
 # Reference SQL (DuckDB): bronze holds every record of the topic unchanged.

@@ -53,6 +53,15 @@ def _drain_foreach(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
     return query
 
 
+def spread_stream(stream: DataFrame, partitions: int | None) -> DataFrame:
+    """Spread each micro-batch over ``partitions`` tasks (no change when None).
+
+    Useful for file sources whose files are few and large; a Kafka source
+    should use its ``minPartitions`` option instead, which splits topic
+    partitions into more tasks without a shuffle."""
+    return stream.repartition(partitions) if partitions else stream
+
+
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     """The newest row of each key in a change log written by ``drain_updates``."""
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
