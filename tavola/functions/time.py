@@ -42,6 +42,11 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def utc_week_start(ts: Column) -> Column:
+    """The Monday starting the ISO week of a timestamp's UTC date."""
+    return F.date_trunc("week", utc_date(ts).cast("timestamp")).cast("date")
+
+
 def utc_month_start(ts: Column) -> Column:
     """First day of the UTC month of a timestamp."""
     return F.trunc(utc_date(ts), "month")

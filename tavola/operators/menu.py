@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.payload import non_null_quantity_sum
 from tavola.functions.text import label_key
+from tavola.functions.time import utc_week_start
 from tavola.operators.silver import has_lines
 
 
@@ -189,3 +190,25 @@ FROM baskets a JOIN baskets b ON a.restaurant_id = b.restaurant_id AND a.order_i
 JOIN item_orders ia ON ia.restaurant_id = a.restaurant_id AND ia.item_id = a.item_id
 JOIN item_orders ib ON ib.restaurant_id = b.restaurant_id AND ib.item_id = b.item_id
 GROUP BY 1, 2, 3 HAVING count(*) >= 3"""
+
+
+def item_revenue_trend(lines: DataFrame) -> DataFrame:
+    """Weekly lines, units, distinct orders and revenue per (restaurant, item),
+    weeks starting on Monday (UTC), to spot rising and falling dishes."""
+    timed = lines.where(
+        F.col("restaurant_id").isNotNull() & F.col("item_id").isNotNull() & F.col("order_timestamp").isNotNull()
+    )
+    return timed.groupBy("restaurant_id", "item_id", utc_week_start(F.col("order_timestamp")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        _units(),
+        F.count_distinct("order_id").alias("total_orders"),
+        F.sum("subtotal").alias("total_revenue"),
+    )
+
+
+ITEM_REVENUE_TREND_SQL = """
+SELECT restaurant_id, item_id, CAST(date_trunc('week', timezone('UTC', order_timestamp)) AS DATE) AS week_start,
+       count(*) AS lines, coalesce(sum(quantity), 0) AS units, count(DISTINCT order_id) AS total_orders,
+       sum(subtotal) AS total_revenue
+FROM silver WHERE restaurant_id IS NOT NULL AND item_id IS NOT NULL AND order_timestamp IS NOT NULL
+GROUP BY 1, 2, 3"""

@@ -225,3 +225,40 @@ RESTAURANT_SCORECARD_SQL = """
 SELECT coalesce(s.restaurant_id, r.restaurant_id) AS restaurant_id, coalesce(s.total_orders, 0) AS total_orders,
        s.total_revenue, coalesce(r.reviews, 0) AS reviews, r.avg_rating
 FROM sales s FULL OUTER JOIN rated r ON s.restaurant_id = r.restaurant_id"""
+
+
+def order_status_mix_by_restaurant(lines: DataFrame) -> DataFrame:
+    """Distinct orders per restaurant and order status, with each status's share
+    of the restaurant's distinct orders, to watch cancellations and refunds.
+
+    Orders are reduced to distinct (restaurant, status, order) first; an order
+    whose copies carry different statuses counts under each of them."""
+    per_status = (
+        lines.where(F.col("restaurant_id").isNotNull())
+        .groupBy("restaurant_id", "order_status")
+        .agg(F.count_distinct("order_id").alias("orders"))
+    )
+    totals = (
+        lines.where(F.col("restaurant_id").isNotNull())
+        .groupBy("restaurant_id")
+        .agg(F.count_distinct("order_id").alias("restaurant_orders"))
+    )
+    return per_status.join(totals, "restaurant_id").select(
+        "restaurant_id",
+        "order_status",
+        "orders",
+        "restaurant_orders",
+        (F.col("orders").cast("double") / F.col("restaurant_orders").cast("double")).alias("share"),
+    )
+
+
+ORDER_STATUS_MIX_BY_RESTAURANT_SQL = """
+, per_status AS (
+    SELECT restaurant_id, order_status, count(DISTINCT order_id) AS orders FROM silver
+    WHERE restaurant_id IS NOT NULL GROUP BY 1, 2
+), totals AS (
+    SELECT restaurant_id, count(DISTINCT order_id) AS restaurant_orders FROM silver
+    WHERE restaurant_id IS NOT NULL GROUP BY 1
+)
+SELECT p.restaurant_id, order_status, orders, restaurant_orders, orders / restaurant_orders AS share
+FROM per_status p JOIN totals t USING (restaurant_id)"""

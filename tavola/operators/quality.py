@@ -320,3 +320,33 @@ UNION ALL SELECT 'unknown_order', count(*) FILTER (WHERE f.order_id IS NULL)
     FROM reviews v LEFT JOIN first_time f ON v.order_id = f.order_id
 UNION ALL SELECT 'before_order', count(*) FILTER (WHERE v.review_timestamp < f.t)
     FROM reviews v LEFT JOIN first_time f ON v.order_id = f.order_id"""
+
+
+def fee_gap_by_order_type(parsed: DataFrame) -> DataFrame:
+    """Per order type: records that give lines with a stated total and at least
+    one subtotal, and the mean, smallest and largest gap between the stated
+    total and the sum of line subtotals (delivery fees add, discounts remove)."""
+    gaps = parsed.where(gives_lines() & F.col("total_amount").isNotNull()).select(
+        "order_type", (F.col("total_amount") - line_revenue(F.col("items"))).alias("gap")
+    )
+    return (
+        gaps.where(F.col("gap").isNotNull())
+        .groupBy("order_type")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.avg("gap").alias("avg_gap"),
+            F.min("gap").alias("min_gap"),
+            F.max("gap").alias("max_gap"),
+        )
+    )
+
+
+FEE_GAP_BY_ORDER_TYPE_SQL = """
+, per_record AS (
+    SELECT "partition", "offset", any_value(order_type) AS order_type, any_value(total_amount) AS total_amount,
+           sum(subtotal) AS line_sum
+    FROM silver GROUP BY 1, 2
+)
+SELECT order_type, count(*) AS messages, avg(total_amount - line_sum) AS avg_gap,
+       min(total_amount - line_sum) AS min_gap, max(total_amount - line_sum) AS max_gap
+FROM per_record WHERE total_amount IS NOT NULL AND line_sum IS NOT NULL GROUP BY 1"""

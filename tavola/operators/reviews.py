@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.sentiment import sentiment_label
+from tavola.functions.time import utc_month_start
 from tavola.schemas import REVIEW_COLUMNS
 
 
@@ -57,3 +58,17 @@ SELECT restaurant_id, count(*) AS orders,
        count(*) FILTER (WHERE order_id IN (SELECT order_id FROM reviews)) AS reviewed_orders,
        count(*) FILTER (WHERE order_id IN (SELECT order_id FROM reviews)) / count(*) AS coverage
 FROM o GROUP BY 1"""
+
+
+def sentiment_trend_by_restaurant(labelled: DataFrame) -> DataFrame:
+    """Monthly (UTC) review rows, rated rows and mean rating per restaurant and
+    sentiment label, from the labelled reviews; reviews without a time are
+    left out."""
+    timed = labelled.where(F.col("review_timestamp").isNotNull())
+    return timed.groupBy(
+        "restaurant_id", utc_month_start(F.col("review_timestamp")).alias("month"), "sentiment"
+    ).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("rating").alias("rated"),
+        F.avg("rating").alias("avg_rating"),
+    )

@@ -402,3 +402,25 @@ def approx_orders_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_order_value_quantiles(_parsed(Inputs(spark, source_dir)))
+
+
+# Further order, menu and review analytics.
+
+
+def item_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return menu.item_revenue_trend(_silver(Inputs(spark, source_dir)))
+
+
+def order_status_mix_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.order_status_mix_by_restaurant(_silver(Inputs(spark, source_dir)))
+
+
+def fee_gap_by_order_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.fee_gap_by_order_type(_parsed(Inputs(spark, source_dir)))
+
+
+def sentiment_trend_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sentiment mix per restaurant, from the stored labelled reviews."""
+    store = fresh_store(spark)
+    labelled = store.replace(label_reviews(spread(Inputs(spark, source_dir).reviews())), "reviews_with_sentiment")
+    return reviews.sentiment_trend_by_restaurant(labelled)

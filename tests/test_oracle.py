@@ -89,6 +89,12 @@ CASES = {
         reference_query(RUNNING_REVENUE_BY_RESTAURANT_SQL),
     ),
     "hourly_windows_stream": (jobs.hourly_windows_stream, reference_query(HOURLY_WINDOWS_SQL)),
+    "item_revenue_trend": (jobs.item_revenue_trend, reference_query(menu.ITEM_REVENUE_TREND_SQL)),
+    "order_status_mix_by_restaurant": (
+        jobs.order_status_mix_by_restaurant,
+        reference_query(orders.ORDER_STATUS_MIX_BY_RESTAURANT_SQL),
+    ),
+    "fee_gap_by_order_type": (jobs.fee_gap_by_order_type, reference_query(quality.FEE_GAP_BY_ORDER_TYPE_SQL)),
 }
 
 

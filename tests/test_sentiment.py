@@ -77,3 +77,11 @@ def test_sentiment_mart_counts_non_null_ids(spark):
     reviews = spark.read.parquet(f"{src}/reviews.parquet")
     expected = {r.restaurant_id: r.n for r in reviews.groupBy("restaurant_id").agg(F.count("review_id").alias("n")).collect()}
     assert per_restaurant == expected
+
+
+def test_sentiment_trend_adds_up_to_timed_reviews(spark):
+    src = data_dir("odd")
+    trend = jobs.sentiment_trend_by_restaurant(spark, src)
+    reviews = spark.read.parquet(f"{src}/reviews.parquet").where(F.col("review_timestamp").isNotNull())
+    assert trend.agg(F.sum("reviews")).first()[0] == reviews.count()
+    assert trend.agg(F.sum("rated")).first()[0] == reviews.where(F.col("rating").isNotNull()).count()
