@@ -59,23 +59,18 @@ class Inputs:
     def reviews(self) -> DataFrame:
         return self.table(REVIEWS)
 
-    def is_single_file(self, name: str) -> bool:
-        files = self.spark.read.parquet(self.path(name)).inputFiles()
-        return len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Read one input table as a file stream of its Parquet files.
 
-        A file stream watches a folder: a table stored as a folder of part files
-        is watched directly, and a table stored as one file is watched through
-        its parent folder with the file's name as a glob filter.
+        A file stream cannot watch a single file by its plain path, so the
+        table is given as a glob that matches exactly its own name
+        (``<name>.[p]arquet``): it resolves to the file itself, or to the
+        folder of part files, and lists nothing else.
         """
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("ignoreMissingFiles", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        if self.is_single_file(name):
-            return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.root)
-        return reader.parquet(self.path(name))
+        return reader.parquet(f"{self.root.rstrip('/')}/{name}.[p]arquet")
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -35,8 +35,12 @@ def test_missing_secret_fails_before_any_step(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "store"))
 
 
-def test_failed_step_is_reported(spark, scratch):
-    run = OrderAnalytics(spark, Inputs(spark, os.path.join(scratch, "missing")), TableStore(spark, os.path.join(scratch, "store")))
+def test_failed_step_stops_the_run(spark, scratch):
+    # An input folder without dimension tables: ingestion finds no records, and
+    # enrichment fails for want of the customer table.
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    run = OrderAnalytics(spark, Inputs(spark, os.path.join(scratch, "missing")), store)
     with pytest.raises(PipelineStepError) as err:
         run.run()
-    assert err.value.step == "bronze_ingest"
+    assert err.value.step == "orders_enriched"
+    assert not os.path.exists(store.location("revenue_by_restaurant"))
