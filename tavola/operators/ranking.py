@@ -46,7 +46,8 @@ def global_rank(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or spark.sparkContext.defaultParallelism
+    # Sized like any other shuffle of this session, which is tuned to the data.
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     staged = (
         ordered.withColumn(_PART, F.spark_partition_id())
