@@ -113,3 +113,6 @@ def reference_query(final_select: str) -> str:
     CTEs over the input views, then ``final_select`` (which may begin with more
     CTEs, introduced by a comma)."""
     return "WITH " + SILVER_LINES_SQL + ENRICHED_LINES_SQL + final_select
+
+ORDERS_ENRICHED_SQL = """
+SELECT * FROM enriched"""

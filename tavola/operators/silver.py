@@ -162,3 +162,8 @@ SELECT "partition", "offset", kafka_timestamp, order_id, timestamp_text AS order
        customer_id, order_type, CAST(json_array_length(items_json) AS INTEGER) AS item_count, total_amount,
        payment_method, order_status, created_at_text
 FROM parsed_orders"""
+
+ORDERS_SILVER_SQL = """
+SELECT order_id, order_timestamp, restaurant_id, customer_id, order_type, item_id, item_name, item_category,
+       quantity, unit_price, subtotal, total_amount, payment_method, order_status, created_at, "offset"
+FROM silver"""

@@ -4,9 +4,11 @@ import math
 
 from pyspark.sql import functions as F
 
-from tavola.functions.time import seconds_between, utc_date, utc_hour
+from tavola.functions.time import iso_timestamp, seconds_between, utc_date, utc_hour
 from tavola.operators.quality import gives_lines
+from tavola.operators.silver import parse_records
 from tavola.plans import jobs
+from tavola.sources.inputs import Inputs
 from tests.conftest import data_dir
 
 SRC = data_dir("sf0.01")
@@ -50,7 +52,7 @@ def rank_ok(values, q, est):
 
 
 def test_order_value_quantiles(spark):
-    parsed = jobs._parsed(jobs.Inputs(spark, SRC))
+    parsed = parse_records(Inputs(spark, SRC).order_topic())
     values = {}
     for r in parsed.where(gives_lines() & F.col("restaurant_id").isNotNull() & F.col("total_amount").isNotNull()).select(
         "restaurant_id", "total_amount"
@@ -66,9 +68,7 @@ def test_order_value_quantiles(spark):
 
 
 def test_ingest_lag_percentiles(spark):
-    parsed = jobs._parsed(jobs.Inputs(spark, SRC))
-    from tavola.functions.time import iso_timestamp
-
+    parsed = parse_records(Inputs(spark, SRC).order_topic())
     timed = parsed.where(F.col("order_id").isNotNull()).withColumn("ts", iso_timestamp(F.col("timestamp")))
     rows = timed.where(F.col("ts").isNotNull()).select(
         utc_date(F.col("kafka_timestamp")).alias("d"), seconds_between(F.col("kafka_timestamp"), F.col("ts")).alias("lag")
