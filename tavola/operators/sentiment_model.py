@@ -3,7 +3,7 @@
 Reviews before a cut-off time with a clear rating (1-2 negative, 4-5 positive)
 train a logistic regression over hashed word and word-pair counts of the
 normalised text (lower case, single spaces), so 'not good' is a feature of its
-own. The fitted pipeline is saved, and later reviews get a probability of
+own. The fitted model is saved, and later reviews get a probability of
 being positive. Training and scoring are Spark ML jobs over the partitions of
 the review table.
 """
@@ -28,7 +28,7 @@ def _cutoff(ts: dt.datetime) -> F.Column:
     return F.timestamp_micros(F.lit(int(ts.timestamp() * 1_000_000)))
 
 
-def sentiment_pipeline(num_features: int = 1 << 18) -> Pipeline:
+def sentiment_estimator(num_features: int = 1 << 18) -> Pipeline:
     return Pipeline(
         stages=[
             SQLTransformer(statement="SELECT *, trim(regexp_replace(lower(review_text), '\\\\s+', ' ')) AS _text FROM __THIS__"),
@@ -57,7 +57,7 @@ def scoring_rows(reviews: DataFrame, cutoff: dt.datetime = TRAINING_CUTOFF) -> D
 def train_sentiment_model(reviews: DataFrame, model_path: str, cutoff: dt.datetime = TRAINING_CUTOFF) -> PipelineModel:
     """Fit the classifier on the training rows and save it to ``model_path``."""
     train = training_rows(reviews, cutoff).select("review_text", "label")
-    model = sentiment_pipeline().fit(train.cache())
+    model = sentiment_estimator().fit(train.cache())
     train.unpersist()
     model.save(model_path)
     return model

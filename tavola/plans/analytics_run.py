@@ -1,5 +1,5 @@
-"""The end-to-end run: ingestion, flattening, enrichment, order marts and
-review sentiment, in dependency order, each writing its table."""
+"""The end-to-end run of all layers: ingestion, flattening, enrichment, order
+marts and review sentiment, in dependency order, each writing its table."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ REPORTED_TABLES = [
 ]
 
 
-class PipelineStepError(RuntimeError):
+class RunStepError(RuntimeError):
     """A step of the run failed; later steps were not started."""
 
     def __init__(self, step: str, cause: BaseException):
@@ -103,14 +103,14 @@ class OrderAnalytics:
 
     def run(self) -> DataFrame:
         """Run all steps in order; a failed step stops the run with
-        ``PipelineStepError``. Returns the row count of each reported table."""
+        ``RunStepError``. Returns the row count of each reported table."""
         if self.topic is not None:
             self.topic.options()  # fails before any step when the secret is missing
         for name, step in self.steps():
             try:
                 step()
             except Exception as e:
-                raise PipelineStepError(name, e) from e
+                raise RunStepError(name, e) from e
         return layer_row_counts(self.store)
 
 

@@ -22,8 +22,8 @@ from tavola.operators import (
     silver,
 )
 from tavola.operators.reviews import label_reviews
-from tavola.plans.pipeline import OrderAnalytics
-from tavola.plans.pipeline import layer_row_counts as pipeline_counts
+from tavola.plans.analytics_run import OrderAnalytics
+from tavola.plans.analytics_run import layer_row_counts as stored_row_counts
 from tavola.sources.inputs import ORDER_TOPIC, REVIEWS, Inputs, spread
 from tavola.sources.store import fresh_store
 from tavola.streaming import layers, stateful
@@ -201,7 +201,7 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of each stored layer table after one complete run from empty."""
     store = fresh_store(spark)
     OrderAnalytics(spark, Inputs(spark, source_dir), store).run()
-    return pipeline_counts(store)
+    return stored_row_counts(store)
 
 
 # Order analytics.

@@ -1,8 +1,9 @@
 """Subscribing to the order topic.
 
-In production the topic is a Kafka-protocol broker (for example an event hub
-namespace with SASL/PLAIN over TLS). Offline, the same record layout is read
-from Parquet files with Spark's file stream source.
+In production the topic is a Kafka-protocol broker reached with SASL/PLAIN
+over TLS (for example a managed cloud event service with a Kafka endpoint).
+Offline, the same record layout is read from Parquet files with Spark's file
+stream source.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ MAX_OFFSETS_PER_TRIGGER = 50_000
 class KafkaTopic:
     """A Kafka-protocol topic reached over SASL/PLAIN with TLS.
 
-    ``secret`` is the connection secret (for an event hub, its connection
-    string); the caller supplies it, for example from a secret store.
+    ``secret`` is the connection secret (for a managed service, typically its
+    connection string, sent with the user name ``$ConnectionString``); the
+    caller supplies it, for example from a secret store.
     """
 
     bootstrap_servers: str

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tavola.plans.pipeline import OrderAnalytics, PipelineStepError
+from tavola.plans.analytics_run import OrderAnalytics, RunStepError
 from tavola.sources.inputs import Inputs
 from tavola.sources.store import TableStore
 from tavola.sources.topic import KafkaTopic
@@ -28,6 +28,7 @@ def test_run_twice_changes_nothing(spark, scratch):
 
 
 def test_missing_secret_fails_before_any_step(spark, scratch):
+    # A made-up broker address; no connection is ever attempted.
     topic = KafkaTopic("broker.example:9093", "orders", secret=None)
     run = OrderAnalytics(spark, Inputs(spark, scratch), TableStore(spark, os.path.join(scratch, "store")), topic=topic)
     with pytest.raises(ValueError):
@@ -40,7 +41,7 @@ def test_failed_step_stops_the_run(spark, scratch):
     # enrichment fails for want of the customer table.
     store = TableStore(spark, os.path.join(scratch, "store"))
     run = OrderAnalytics(spark, Inputs(spark, os.path.join(scratch, "missing")), store)
-    with pytest.raises(PipelineStepError) as err:
+    with pytest.raises(RunStepError) as err:
         run.run()
     assert err.value.step == "orders_enriched"
     assert not os.path.exists(store.location("revenue_by_restaurant"))

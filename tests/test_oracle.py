@@ -8,7 +8,7 @@ import pytest
 from tavola.operators import customers, enrich, marts, menu, monitoring, orders, quality, reviews, silver
 from tavola.operators.enrich import reference_query
 from tavola.plans import jobs
-from tavola.plans.pipeline import LAYER_ROW_COUNTS_SQL
+from tavola.plans.analytics_run import LAYER_ROW_COUNTS_SQL
 from tavola.streaming.layers import BRONZE_INGEST_SQL
 from tavola.streaming.stateful import HOURLY_WINDOWS_SQL, RUNNING_REVENUE_BY_RESTAURANT_SQL
 from tests.compare import diff, duck_rows

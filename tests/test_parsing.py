@@ -57,6 +57,7 @@ def test_numbers_in_text_fields_keep_their_text_and_empty_id_is_kept(spark):
 
 
 def test_unknown_keys_ignored_and_invalid_utf8_replaced(spark):
+    # Deliberately corrupted payload: one byte that is not valid UTF-8.
     payload = b'{"order_id":"A","promo_code":"X","items":[{"item_id":"I1","name":"Pho b\xff"}]}'
     (row,) = lines_of(spark, [payload]).collect()
     assert row.item_name == "Pho b�"
