@@ -37,7 +37,7 @@ def sentiment_estimator(num_features: int = 1 << 18) -> Pipeline:
             SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
             HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features),
             IDF(inputCol="_tf", outputCol="_features"),
-            LogisticRegression(featuresCol="_features", labelCol="label", maxIter=100, regParam=0.01),
+            LogisticRegression(featuresCol="_features", labelCol="label", maxIter=30, regParam=0.01),
         ]
     )
 

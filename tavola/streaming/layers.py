@@ -4,6 +4,7 @@ review labelling, each appending to its own table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tavola.operators.enrich import enrich_lines
 from tavola.operators.reviews import label_reviews
@@ -21,14 +22,14 @@ REVIEWS_LABELLED_STREAM = "reviews_with_sentiment_stream"
 
 def ingest_bronze(
     records: DataFrame, store: TableStore, table: str = BRONZE, spread_partitions: int | None = None
-) -> None:
+) -> StreamingQuery:
     """Append broker records, unparsed and unfiltered, to the bronze table.
 
     ``spread_partitions`` writes each micro-batch as that many files, so later
     layers reading bronze parse in parallel even when the source delivered a
     few large files."""
     raw = spread_stream(records.select(*RECORD_SCHEMA.fieldNames()), spread_partitions)
-    drain_to_table(raw, store.location(table), store.checkpoint(f"bronze_{table}"), store.fmt)
+    return drain_to_table(raw, store.location(table), store.checkpoint(f"bronze_{table}"), store.fmt)
 
 
 def read_bronze_stream(spark: SparkSession, store: TableStore, table: str = BRONZE) -> DataFrame:
