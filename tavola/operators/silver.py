@@ -33,12 +33,17 @@ def lines_from_parsed(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     """Flatten parsed orders into silver lines: drop messages without an order id,
     emit one row per element of items (none for absent, null or empty items; a
     null element gives a row of null item fields), and type the two times."""
+    # The two times are typed once per message, before the explode repeats them.
+    orders = parsed.where(F.col("order_id").isNotNull()).select(
+        "*",
+        iso_timestamp(F.col("timestamp")).alias("_order_timestamp"),
+        iso_timestamp(F.col("created_at")).alias("_created_at"),
+    )
     return (
-        parsed.where(F.col("order_id").isNotNull())
-        .select("*", F.explode("items").alias("item"))
+        orders.select("*", F.explode("items").alias("item"))
         .select(
             "order_id",
-            iso_timestamp(F.col("timestamp")).alias("order_timestamp"),
+            F.col("_order_timestamp").alias("order_timestamp"),
             "restaurant_id",
             "customer_id",
             "order_type",
@@ -51,7 +56,7 @@ def lines_from_parsed(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
             "total_amount",
             "payment_method",
             "order_status",
-            iso_timestamp(F.col("created_at")).alias("created_at"),
+            F.col("_created_at").alias("created_at"),
             "offset",
             *extra,
         )
