@@ -1,9 +1,9 @@
 """Customer behaviour segments by k-means over standardised features.
 
-Spark ML's k-means (k-means|| initialisation) finds the centres; a few Lloyd
-steps then run until no customer changes segment, so the result is a fixed
-point: every customer is nearest to the mean of its own segment. Each step is
-one distributed pass; only the k centres (k x 3 numbers) reach the driver.
+Spark ML's k-means (k-means|| initialisation) finds the centres; Lloyd steps
+then run until the segment means stop moving, so the result is a fixed point:
+every customer is nearest to the mean of its own segment. Each step is one
+distributed pass; only the k centres (k x 3 numbers) reach the driver.
 """
 
 from __future__ import annotations
@@ -43,33 +43,36 @@ def _assign(points: DataFrame, centers: list[list[float]], cols: list[str]) -> D
 
 
 def kmeans_fixed_point(
-    points: DataFrame, k: int = 4, cols: list[str] = FEATURES, seed: int = 7, max_steps: int = 100
+    points: DataFrame, k: int = 4, cols: list[str] = FEATURES, seed: int = 7, max_steps: int = 200
 ) -> DataFrame:
     """Assign each row to one of k segments so that it is nearest to its own
-    segment's mean; adds ``segment`` and ``distance``."""
+    segment's mean; adds ``segment`` and ``distance``.
+
+    Each Lloyd step assigns the points to the current centres and averages
+    them; it depends only on the points (checkpointed once, so lineage stays
+    short) and the k centres, which travel as literals. The loop ends when the
+    means equal the centres they were assigned with."""
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
-    points = points.checkpoint()
+    points = points.checkpoint().cache()
     vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(points)
-    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=100, tol=1e-9).fit(vectors)
+    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=20, tol=1e-4).fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = _assign(points, centers, cols).checkpoint()
     for _ in range(max_steps):
-        means = {r["segment"]: [r[c] for c in cols] for r in assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in cols]).collect()}
+        assigned = _assign(points, centers, cols)
+        rows = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in cols]).collect()
+        means = {r["segment"]: [r[c] for c in cols] for r in rows}
         if len(means) < k:
             # Re-seed an empty segment with the point farthest from its centre.
             far = assigned.orderBy(F.col("distance").desc()).select(*cols).first()
-            for i in range(k):
-                if i not in means:
-                    means[i] = [far[c] for c in cols]
-                    break
-        centers = [means[i] for i in range(k)]
-        moved = _assign(assigned.withColumnRenamed("segment", "_prev").drop("distance"), centers, cols).checkpoint()
-        changed = moved.where(F.col("segment") != F.col("_prev")).limit(1).count()
-        assigned = moved.drop("_prev")
-        if changed == 0 and len({r[0] for r in assigned.select("segment").distinct().collect()}) == k:
+            empty = min(i for i in range(k) if i not in means)
+            means[empty] = [far[c] for c in cols]
+        new_centers = [means[i] for i in range(k)]
+        moved = max(abs(a - b) for old, new in zip(centers, new_centers) for a, b in zip(old, new))
+        centers = new_centers
+        if moved <= 1e-12 and len(rows) == k:
             break
-    return assigned
+    return _assign(points, centers, cols)
 
 
 def customer_segments(recency: DataFrame, k: int = 4) -> DataFrame:
