@@ -30,32 +30,46 @@ def revenue_by_restaurant(enriched: DataFrame) -> DataFrame:
 
 def orders_by_hour(enriched: DataFrame) -> DataFrame:
     """Distinct orders per UTC hour of day over all dates; a null order time
-    forms its own row. Ordered by hour, null first."""
+    forms its own row. Ordered by hour, null first.
+
+    The mart has at most 25 rows, so it is sorted in one task rather than
+    through a sampled range-partitioned sort."""
     return (
         enriched.groupBy(utc_hour(F.col("order_timestamp")).alias("order_hour"))
         .agg(F.count_distinct("order_id").alias("total_orders"))
-        .orderBy(F.col("order_hour").asc_nulls_first())
+        .coalesce(1)
+        .sortWithinPartitions(F.col("order_hour").asc_nulls_first())
     )
 
 
 def customer_order_patterns(enriched: DataFrame) -> DataFrame:
-    """Distinct orders and spend per customer attribute combination, most
-    orders first."""
-    return (
-        enriched.groupBy(*CUSTOMER_GROUP)
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.sum("subtotal").alias("total_spend"),
-        )
-        .orderBy(F.col("total_orders").desc(), *[F.col(c).asc_nulls_first() for c in CUSTOMER_GROUP])
+    """Distinct orders and spend per customer attribute combination.
+
+    The mart grows with the number of customers and readers sort it as they
+    need (``by_orders``), so it is stored without a global sort."""
+    return enriched.groupBy(*CUSTOMER_GROUP).agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        F.sum("subtotal").alias("total_spend"),
     )
 
 
+def customer_order() -> list:
+    """Most distinct orders first, ties broken by the customer columns
+    ascending with nulls first."""
+    return [F.col("total_orders").desc()] + [F.col(c).asc_nulls_first() for c in CUSTOMER_GROUP]
+
+
+def by_orders(patterns: DataFrame) -> DataFrame:
+    """Customers with the most distinct orders first: a distributed sort."""
+    return patterns.orderBy(*customer_order())
+
+
 def top_customers(patterns: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with most distinct orders, ties broken by the customer
-    columns ascending (nulls first), numbered 1..k as customer_rank."""
-    order = [F.col("total_orders").desc()] + [F.col(c).asc_nulls_first() for c in CUSTOMER_GROUP]
-    top = patterns.orderBy(*order).limit(k)
+    columns ascending (nulls first), numbered 1..k as customer_rank. Spark
+    keeps the k best rows per task and merges them, never sorting the mart."""
+    order = customer_order()
+    top = by_orders(patterns).limit(k)
     # The window sees at most k rows, so one task is enough here.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("customer_rank"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tavola.operators import marts
 from tavola.plans import jobs
 from tests.fixtures import write_tables
 
@@ -38,3 +39,9 @@ def test_revenue_ranking_puts_null_revenue_last(spark, scratch):
     src = write_tables(spark, scratch)
     ranked = jobs.restaurant_revenue_ranking(spark, src).orderBy("revenue_rank").collect()
     assert [(r.revenue_rank, r.restaurant_id) for r in ranked] == [(1, "R1"), (2, "R9")]
+
+
+def test_customers_by_orders_sorts_descending_with_id_ties(spark, scratch):
+    src = write_tables(spark, scratch)
+    ordered = marts.by_orders(jobs.customer_order_patterns(spark, src)).collect()
+    assert [r.customer_id for r in ordered] == ["C1", "C2", "C9"]
