@@ -34,6 +34,9 @@ class KafkaTopic:
     secret: str | None
     username: str = "$ConnectionString"
     max_offsets_per_trigger: int = MAX_OFFSETS_PER_TRIGGER
+    # Spark tasks to split the topic's partitions into, so parsing runs on more
+    # cores than the topic has partitions, without a shuffle.
+    min_partitions: int | None = None
 
     def options(self) -> dict[str, str]:
         if not self.secret:
@@ -53,6 +56,7 @@ class KafkaTopic:
             "maxOffsetsPerTrigger": str(self.max_offsets_per_trigger),
             "failOnDataLoss": "false",
             "startingOffsets": "earliest",
+            **({"minPartitions": str(self.min_partitions)} if self.min_partitions else {}),
         }
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
