@@ -10,6 +10,7 @@ from tavola.functions.payload import non_null_quantity_sum
 from tavola.functions.text import label_key
 from tavola.functions.time import utc_week_start
 from tavola.operators.silver import has_lines
+from tavola.session import ensure_checkpoint_dir
 
 
 def _units() -> F.Column:
@@ -76,8 +77,11 @@ def unsold_menu_items(menu_items: DataFrame, lines: DataFrame) -> DataFrame:
     restaurant's line count."""
     keys = ["restaurant_id", "item_id"]
     menu_keys = menu_items.groupBy(*keys).agg(F.count(F.lit(1)).alias("menu_rows"))
-    sold = lines.where(F.col("restaurant_id").isNotNull() & F.col("item_id").isNotNull()).select(*keys).distinct()
-    restaurant_lines = lines.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("restaurant_lines"))
+    # Lines per (restaurant, item) give both the sold keys and, summed, each
+    # restaurant's line count, in one read of the lines.
+    per_key = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    sold = per_key.select(*keys)  # null key parts never equal a menu key
+    restaurant_lines = per_key.groupBy("restaurant_id").agg(F.sum("n").alias("restaurant_lines"))
     return (
         menu_keys.join(sold, keys, "left_anti")
         .join(restaurant_lines, "restaurant_id", "left")
@@ -106,10 +110,14 @@ def item_pairs_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     pairs formed are those inside single baskets only.
     """
     keys = ["restaurant_id", "order_id", "item_id"]
+    ensure_checkpoint_dir(lines.sparkSession)
+    # The baskets feed four branches below; checkpointing them once keeps the
+    # lines (and the parse behind them) from being computed once per branch.
     baskets = (
         lines.where(F.col("order_id").isNotNull() & F.col("restaurant_id").isNotNull() & F.col("item_id").isNotNull())
         .select(*keys)
         .distinct()
+        .checkpoint()
     )
     item_orders = baskets.groupBy("restaurant_id", "item_id").agg(F.count(F.lit(1)).alias("orders_with"))
     frequent = item_orders.where(F.col("orders_with") >= min_orders)

@@ -66,14 +66,18 @@ def daily_revenue_by_restaurant(lines: DataFrame) -> DataFrame:
 def peak_hour_per_restaurant(lines: DataFrame) -> DataFrame:
     """Each restaurant's busiest UTC hour by distinct orders (smallest hour on
     ties), its order count, and the restaurant's distinct orders overall."""
-    timed = lines.where(F.col("restaurant_id").isNotNull() & F.col("order_timestamp").isNotNull())
-    hourly = timed.groupBy("restaurant_id", utc_hour(F.col("order_timestamp")).alias("order_hour")).agg(
-        F.count_distinct("order_id").alias("orders")
+    # Both results come from one set of distinct (restaurant, hour, order), so
+    # the lines are read once and its shuffle is reused.
+    visits = (
+        lines.where(F.col("restaurant_id").isNotNull() & F.col("order_timestamp").isNotNull())
+        .select("restaurant_id", utc_hour(F.col("order_timestamp")).alias("order_hour"), "order_id")
+        .distinct()
     )
+    hourly = visits.groupBy("restaurant_id", "order_hour").agg(F.count(F.lit(1)).alias("orders"))
     peak = hourly.groupBy("restaurant_id").agg(
         F.max(F.struct(F.col("orders"), (-F.col("order_hour")).alias("neg_hour"))).alias("p")
     )
-    totals = timed.groupBy("restaurant_id").agg(F.count_distinct("order_id").alias("total_orders"))
+    totals = visits.groupBy("restaurant_id").agg(F.count_distinct("order_id").alias("total_orders"))
     return peak.join(totals, "restaurant_id").select(
         "restaurant_id",
         (-F.col("p.neg_hour")).cast("int").alias("peak_hour"),
@@ -233,16 +237,11 @@ def order_status_mix_by_restaurant(lines: DataFrame) -> DataFrame:
 
     Orders are reduced to distinct (restaurant, status, order) first; an order
     whose copies carry different statuses counts under each of them."""
-    per_status = (
-        lines.where(F.col("restaurant_id").isNotNull())
-        .groupBy("restaurant_id", "order_status")
-        .agg(F.count_distinct("order_id").alias("orders"))
-    )
-    totals = (
-        lines.where(F.col("restaurant_id").isNotNull())
-        .groupBy("restaurant_id")
-        .agg(F.count_distinct("order_id").alias("restaurant_orders"))
+    statuses = (
+        lines.where(F.col("restaurant_id").isNotNull()).select("restaurant_id", "order_status", "order_id").distinct()
     )
+    per_status = statuses.groupBy("restaurant_id", "order_status").agg(F.count(F.lit(1)).alias("orders"))
+    totals = statuses.groupBy("restaurant_id").agg(F.count_distinct("order_id").alias("restaurant_orders"))
     return per_status.join(totals, "restaurant_id").select(
         "restaurant_id",
         "order_status",
