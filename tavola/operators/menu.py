@@ -74,18 +74,23 @@ def spice_level_mix(enriched: DataFrame) -> DataFrame:
 
 def unsold_menu_items(menu_items: DataFrame, lines: DataFrame) -> DataFrame:
     """Menu keys that no order line names, with their menu row count and the
-    restaurant's line count."""
+    restaurant's line count.
+
+    Menu rows and lines are tagged, unioned and grouped once by (restaurant,
+    item); a restaurant's line count is then a window sum over its keys, which
+    number at most its menu items plus item ids seen on its lines."""
     keys = ["restaurant_id", "item_id"]
-    menu_keys = menu_items.groupBy(*keys).agg(F.count(F.lit(1)).alias("menu_rows"))
-    # Lines per (restaurant, item) give both the sold keys and, summed, each
-    # restaurant's line count, in one read of the lines.
-    per_key = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    sold = per_key.select(*keys)  # null key parts never equal a menu key
-    restaurant_lines = per_key.groupBy("restaurant_id").agg(F.sum("n").alias("restaurant_lines"))
-    return (
-        menu_keys.join(sold, keys, "left_anti")
-        .join(restaurant_lines, "restaurant_id", "left")
-        .select(*keys, "menu_rows", F.coalesce("restaurant_lines", F.lit(0).cast("bigint")).alias("restaurant_lines"))
+    tagged = menu_items.select(*keys, F.lit(1).alias("m"), F.lit(0).alias("l")).unionByName(
+        lines.select(*keys, F.lit(0).alias("m"), F.lit(1).alias("l"))
+    )
+    per_key = tagged.groupBy(*keys).agg(
+        F.sum("m").cast("bigint").alias("menu_rows"), F.sum("l").cast("bigint").alias("key_lines")
+    )
+    with_totals = per_key.withColumn(
+        "restaurant_lines", F.sum("key_lines").over(Window.partitionBy("restaurant_id")).cast("bigint")
+    )
+    return with_totals.where((F.col("menu_rows") > 0) & (F.col("key_lines") == 0)).select(
+        *keys, "menu_rows", "restaurant_lines"
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tavola.operators import marts
+from tavola.operators import menu as menu_ops
 from tavola.plans import jobs
 from tests.fixtures import write_tables
 
@@ -45,3 +46,18 @@ def test_customers_by_orders_sorts_descending_with_id_ties(spark, scratch):
     src = write_tables(spark, scratch)
     ordered = marts.by_orders(jobs.customer_order_patterns(spark, src)).collect()
     assert [r.customer_id for r in ordered] == ["C1", "C2", "C9"]
+
+
+def test_unsold_menu_items(spark):
+    from tavola.schemas import DIM_MENU_ITEMS_SCHEMA
+
+    # Made-up menu: I1 is sold at R1; I7 (twice on the menu) and R5's I1 are not.
+    menu = spark.createDataFrame(
+        [("R1", "I1", True, 1), ("R1", "I7", None, None), ("R1", "I7", None, None), ("R5", "I1", False, 0)],
+        DIM_MENU_ITEMS_SCHEMA,
+    )
+    lines = spark.createDataFrame(
+        [("R1", "I1"), ("R1", "I1"), ("R1", None), (None, "I7")], "restaurant_id string, item_id string"
+    )
+    got = sorted(tuple(r) for r in menu_ops.unsold_menu_items(menu, lines).collect())
+    assert got == [("R1", "I7", 2, 3), ("R5", "I1", 1, 0)]
