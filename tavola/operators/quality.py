@@ -200,11 +200,16 @@ def review_quality_issues(reviews: DataFrame, lines: DataFrame) -> DataFrame:
     """Review rows per data-quality issue; always one row per issue."""
     reviews = reviews.select(*REVIEW_COLUMNS)
     rating = F.col("rating")
-    simple = reviews.agg(
+    first_order_time = lines.groupBy("order_id").agg(F.min("order_timestamp").alias("first_order_time"))
+    # Row-level issues and the two order checks are counted in one pass over
+    # the reviews joined to their order's first time.
+    per_row = reviews.join(first_order_time.withColumn("known", F.lit(True)), "order_id", "left").agg(
         F.count(F.when(F.col("review_id").isNull(), F.lit(1))).alias("null_review_id"),
         F.count(F.when(rating.isNull(), F.lit(1))).alias("missing_rating"),
         F.count(F.when(rating.isNotNull() & ~rating.between(1, 5), F.lit(1))).alias("rating_out_of_range"),
         F.count(F.when(is_blank(F.col("review_text")), F.lit(1))).alias("blank_text"),
+        F.count(F.when(F.col("known").isNull(), F.lit(1))).alias("unknown_order"),
+        F.count(F.when(F.col("review_timestamp") < F.col("first_order_time"), F.lit(1))).alias("before_order"),
     )
     copies = (
         reviews.groupBy(*REVIEW_COLUMNS)
@@ -217,19 +222,7 @@ def review_quality_issues(reviews: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(*REVIEW_COLUMNS)).alias("versions"))
         .agg(F.coalesce(F.sum(F.when(F.col("versions") > 1, F.col("n"))), F.lit(0)).alias("conflicting_review_id"))
     )
-    first_order_time = lines.groupBy("order_id").agg(F.min("order_timestamp").alias("first_order_time"))
-    with_orders = reviews.join(
-        first_order_time.withColumn("known", F.lit(True)), "order_id", "left"
-    ).agg(
-        F.count(F.when(F.col("known").isNull(), F.lit(1))).alias("unknown_order"),
-        F.count(F.when(F.col("review_timestamp") < F.col("first_order_time"), F.lit(1))).alias("before_order"),
-    )
-    return (
-        _issue_rows(simple)
-        .unionByName(_issue_rows(copies))
-        .unionByName(_issue_rows(conflicting))
-        .unionByName(_issue_rows(with_orders))
-    )
+    return _issue_rows(per_row).unionByName(_issue_rows(copies)).unionByName(_issue_rows(conflicting))
 
 
 # Reference SQL (DuckDB) after the parsed-orders, silver and enriched CTEs.
