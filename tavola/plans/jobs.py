@@ -58,16 +58,19 @@ def silver_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrich_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver lines with the customer name and city of every matching customer row."""
     inputs = Inputs(spark, source_dir)
     return enrich.enrich_customers(_silver(inputs), inputs.customers())
 
 
 def enrich_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver lines with the name, city and country of every matching restaurant row."""
     inputs = Inputs(spark, source_dir)
     return enrich.enrich_restaurants(_silver(inputs), inputs.restaurants())
 
 
 def enrich_menu_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver lines with the vegetarian flag and spice level of every matching menu row."""
     inputs = Inputs(spark, source_dir)
     return enrich.enrich_menu_items(_silver(inputs), inputs.menu_items())
 
@@ -78,16 +81,19 @@ def orders_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders, revenue and mean line revenue per restaurant, stored as a replaced mart."""
     mart = marts.revenue_by_restaurant(_enriched(Inputs(spark, source_dir)))
     return fresh_store(spark).replace(mart, "revenue_by_restaurant")
 
 
 def orders_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per UTC hour of day, stored as a replaced mart in hour order."""
     mart = marts.orders_by_hour(_enriched(Inputs(spark, source_dir)))
     return fresh_store(spark).replace(mart, "orders_by_hour")
 
 
 def customer_order_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders and spend per customer, stored as a replaced mart."""
     mart = marts.customer_order_patterns(_enriched(Inputs(spark, source_dir)))
     return fresh_store(spark).replace(mart, "customer_order_patterns")
 
@@ -98,6 +104,7 @@ def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def restaurant_revenue_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every restaurant mart row with its position by revenue, highest first."""
     return marts.restaurant_revenue_ranking(marts.revenue_by_restaurant(_enriched(Inputs(spark, source_dir))))
 
 
@@ -174,17 +181,20 @@ def _silver_stream(spark: SparkSession, inputs: Inputs):
 
 
 def running_revenue_by_restaurant_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line counts and revenue per restaurant kept current as lines stream in."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
     return stateful.running_revenue_by_restaurant(_silver_stream(spark, inputs), store)
 
 
 def distinct_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first delivery of every order, streamed; later copies are dropped."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
     records = spread_stream(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), _cores(spark))
     return stateful.distinct_orders(records, store)
 
 
 def hourly_windows_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and revenue per UTC clock hour of order time, maintained as lines stream in."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
     return stateful.hourly_windows(_silver_stream(spark, inputs), store)
 
@@ -208,42 +218,52 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct restaurants, orders and revenue per restaurant country and city."""
     return orders.revenue_by_city(_enriched(Inputs(spark, source_dir)))
 
 
 def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers, orders and revenue per restaurant country."""
     return orders.revenue_by_country(_enriched(Inputs(spark, source_dir)))
 
 
 def customer_city_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers, orders and revenue per city where customers live."""
     return orders.customer_city_revenue(_enriched(Inputs(spark, source_dir)))
 
 
 def orders_by_hour_per_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders and revenue per restaurant and UTC hour of day."""
     return orders.orders_by_hour_per_restaurant(_silver(Inputs(spark, source_dir)))
 
 
 def orders_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders and revenue per UTC weekday and hour: the weekly demand grid."""
     return orders.orders_by_weekday_hour(_silver(Inputs(spark, source_dir)))
 
 
 def daily_revenue_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, distinct orders and revenue per restaurant and UTC date."""
     return orders.daily_revenue_by_restaurant(_silver(Inputs(spark, source_dir)))
 
 
 def peak_hour_per_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each restaurant's busiest UTC hour by distinct orders."""
     return orders.peak_hour_per_restaurant(_silver(Inputs(spark, source_dir)))
 
 
 def restaurant_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each restaurant's share of all revenue and the cumulative share down the ranking."""
     return orders.restaurant_revenue_share(_silver(Inputs(spark, source_dir)))
 
 
 def revenue_by_order_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, distinct orders and revenue per order type, payment method and status."""
     return orders.revenue_by_order_attributes(_silver(Inputs(spark, source_dir)))
 
 
 def restaurant_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue beside review count and mean rating, per restaurant."""
     inputs = Inputs(spark, source_dir)
     return orders.restaurant_scorecard(_silver(inputs), inputs.reviews())
 
@@ -252,31 +272,38 @@ def restaurant_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def item_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best-selling items of each restaurant by units."""
     return menu.item_popularity(_silver(Inputs(spark, source_dir)))
 
 
 def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, units, distinct orders and revenue per item category."""
     return menu.category_revenue(_silver(Inputs(spark, source_dir)))
 
 
 def vegetarian_share_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each restaurant's enriched lines that are vegetarian."""
     return menu.vegetarian_share_by_restaurant(_enriched(Inputs(spark, source_dir)))
 
 
 def spice_level_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, units, distinct orders and revenue per menu spice level."""
     return menu.spice_level_mix(_enriched(Inputs(spark, source_dir)))
 
 
 def unsold_menu_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Menu items that no order line names, per restaurant."""
     inputs = Inputs(spark, source_dir)
     return menu.unsold_menu_items(inputs.menu_items(), _silver(inputs))
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages and units per number of lines a message gives."""
     return menu.basket_size_distribution(_parsed(Inputs(spark, source_dir)))
 
 
 def item_pairs_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of a restaurant's items bought together in at least three orders."""
     return menu.item_pairs_together(_silver(Inputs(spark, source_dir)))
 
 
@@ -284,22 +311,27 @@ def item_pairs_together(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last order time, distinct orders and restaurants, and spend per customer."""
     return customers.customer_recency(_silver(Inputs(spark, source_dir)))
 
 
 def repeat_customers_per_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each restaurant and how many ordered there more than once."""
     return customers.repeat_customers_per_restaurant(_silver(Inputs(spark, source_dir)))
 
 
 def new_customers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers placing their first order on each UTC date."""
     return customers.new_customers_by_day(_silver(Inputs(spark, source_dir)))
 
 
 def monthly_customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active customers per month since the month of their first order."""
     return customers.monthly_customer_retention(_silver(Inputs(spark, source_dir)))
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four k-means behaviour segments from order frequency, spend and recency."""
     return segments.customer_segments(customers.customer_recency(_silver(Inputs(spark, source_dir))))
 
 
@@ -307,22 +339,27 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def partition_offset_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records, offset range, missing offsets and broker time range per topic partition."""
     return monitoring.partition_offset_summary(Inputs(spark, source_dir).order_topic())
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages that reached the broker more than an hour after their order time."""
     return monitoring.late_arrivals(_parsed(Inputs(spark, source_dir)))
 
 
 def ingest_lag_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate daily percentiles of broker arrival lag."""
     return monitoring.ingest_lag_percentiles(_parsed(Inputs(spark, source_dir)))
 
 
 def ingest_volume_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records, payload bytes, rejected records and null keys per broker hour."""
     return monitoring.ingest_volume_by_hour(spread(Inputs(spark, source_dir).order_topic()))
 
 
 def payload_unknown_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top-level payload keys the order schema does not know, with their records."""
     return monitoring.payload_unknown_keys(spread(Inputs(spark, source_dir).order_topic()))
 
 
@@ -336,33 +373,40 @@ def rejected_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders delivered in more than one message, and whether the copies differ."""
     records = spread(Inputs(spark, source_dir).order_topic())
     return quality.duplicate_deliveries(silver.parse_records(records, keep=("value",)))
 
 
 def invalid_order_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages reaching silver whose order time is missing or unparseable."""
     return quality.invalid_order_timestamps(spread(Inputs(spark, source_dir).order_topic()))
 
 
 def order_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages whose stated total differs from the sum of their line subtotals."""
     return quality.order_total_mismatch(_parsed(Inputs(spark, source_dir)))
 
 
 def line_subtotal_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines whose subtotal differs from quantity times unit price."""
     return quality.line_subtotal_mismatch(_silver(Inputs(spark, source_dir)))
 
 
 def dimension_match_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unmatched and multiply matched silver lines per dimension."""
     inputs = Inputs(spark, source_dir)
     return quality.dimension_match_report(_silver(inputs), inputs.customers(), inputs.restaurants(), inputs.menu_items())
 
 
 def dim_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension keys found on more than one row."""
     inputs = Inputs(spark, source_dir)
     return quality.dim_duplicate_keys(inputs.customers(), inputs.restaurants(), inputs.menu_items())
 
 
 def review_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review rows per data-quality issue."""
     inputs = Inputs(spark, source_dir)
     return quality.review_quality_issues(inputs.reviews(), _silver(inputs))
 
@@ -371,10 +415,12 @@ def review_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rating_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review counts, star distribution and mean rating per restaurant."""
     return reviews.rating_by_restaurant(Inputs(spark, source_dir).reviews())
 
 
 def review_coverage_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each restaurant's orders that some review names."""
     inputs = Inputs(spark, source_dir)
     return reviews.review_coverage_by_restaurant(_silver(inputs), inputs.reviews())
 
@@ -393,14 +439,17 @@ def sentiment_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_orders_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and sketched distinct orders and customers per restaurant."""
     return approx.approx_distinct_orders_by_restaurant(_silver(Inputs(spark, source_dir)))
 
 
 def approx_orders_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketched distinct orders per UTC hour of day."""
     return approx.approx_orders_by_hour(_silver(Inputs(spark, source_dir)))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order totals per restaurant."""
     return approx.approx_order_value_quantiles(_parsed(Inputs(spark, source_dir)))
 
 
@@ -408,14 +457,17 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def item_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly lines, units, orders and revenue per restaurant item."""
     return menu.item_revenue_trend(_silver(Inputs(spark, source_dir)))
 
 
 def order_status_mix_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per restaurant and status, with each status's share."""
     return orders.order_status_mix_by_restaurant(_silver(Inputs(spark, source_dir)))
 
 
 def fee_gap_by_order_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap between stated totals and line subtotals per order type."""
     return quality.fee_gap_by_order_type(_parsed(Inputs(spark, source_dir)))
 
 
