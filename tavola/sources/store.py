@@ -17,6 +17,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +56,12 @@ class TableStore:
         return self.spark.read.schema(df.schema).parquet(f"{loc}/{snapshot}")
 
     def current_snapshot(self, name: str) -> str | None:
-        commits = self.spark.read.schema("snapshot string").json(f"{self.location(name)}/{COMMITS}")
-        return commits.agg(F.max("snapshot")).first()[0]
+        """Name of the newest committed snapshot, or None when there is none."""
+        try:
+            commits = self.spark.read.schema("snapshot string").json(f"{self.location(name)}/{COMMITS}")
+            return commits.agg(F.max("snapshot")).first()[0]
+        except AnalysisException:
+            return None
 
     def read(self, name: str) -> DataFrame:
         """Rows of a snapshot table (its newest committed snapshot)."""

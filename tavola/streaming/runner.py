@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tavola.sources.store import TableStore
+
 
 def drain_to_table(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
     """Append a stream to the table at ``path`` until the available input is
@@ -62,8 +64,38 @@ def spread_stream(stream: DataFrame, partitions: int | None) -> DataFrame:
     return stream.repartition(partitions) if partitions else stream
 
 
-def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
+def latest_per_key(changes: DataFrame, keys: list[str], keep_batch: bool = False) -> DataFrame:
     """The newest row of each key in a change log written by ``drain_updates``."""
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    latest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("v")
+    )
+    kept = values + (["batch_id"] if keep_batch else [])
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in kept])
+
+
+COMPACTED = "__compacted"
+
+
+def current_values(store: TableStore, table: str, keys: list[str], keep_batch: bool = False) -> DataFrame:
+    """Each key's current row: the newest compacted snapshot of the change log
+    plus only the batches written after it.
+
+    Each log file holds one batch, so the filter on the batch id skips older
+    files by their Parquet statistics instead of reading the whole log."""
+    changes = store.read_appended(table)
+    snapshot = store.current_snapshot(table + COMPACTED)
+    if snapshot is not None:
+        base = store.read(table + COMPACTED)
+        upto = base.agg(F.max("batch_id")).first()[0]
+        newer = changes if upto is None else changes.where(F.col("batch_id") > F.lit(upto))
+        changes = base.select(*changes.columns).unionByName(newer)
+    return latest_per_key(changes, keys, keep_batch)
+
+
+def compact_changes(store: TableStore, table: str, keys: list[str]) -> DataFrame:
+    """Write the current row of every key as the change log's new compacted
+    snapshot (one row per key) and return the current rows. Old log files are
+    left in place; readers no longer need them."""
+    compacted = store.replace(current_values(store, table, keys, keep_batch=True), table + COMPACTED)
+    return compacted.drop("batch_id")

@@ -10,7 +10,7 @@ from tavola.functions.payload import line_revenue
 from tavola.functions.time import iso_timestamp
 from tavola.operators.silver import has_lines, parse_records
 from tavola.sources.store import TableStore
-from tavola.streaming.runner import drain_to_table, drain_updates, latest_per_key
+from tavola.streaming.runner import compact_changes, drain_to_table, drain_updates
 
 RUNNING_REVENUE = "running_revenue_by_restaurant"
 DISTINCT_ORDERS = "distinct_orders"
@@ -28,7 +28,7 @@ def running_revenue_by_restaurant(lines: DataFrame, store: TableStore, table: st
         F.count(F.lit(1)).alias("lines"), F.sum("subtotal").alias("total_revenue")
     )
     drain_updates(totals, store.location(table), store.checkpoint(f"running_{table}"), store.fmt)
-    return latest_per_key(store.read_appended(table), ["restaurant_id"])
+    return compact_changes(store, table, ["restaurant_id"])
 
 
 def first_deliveries(records: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def hourly_windows(lines: DataFrame, store: TableStore, table: str = HOURLY_WIND
         )
     )
     drain_updates(windows, store.location(table), store.checkpoint(f"windows_{table}"), store.fmt)
-    return latest_per_key(store.read_appended(table), ["window_start"])
+    return compact_changes(store, table, ["window_start"])
 
 
 # Reference SQL (DuckDB), each the final SELECT after the silver CTE.

@@ -85,3 +85,16 @@ def test_hourly_windows_count_late_lines(spark, scratch):
     windows = stateful.hourly_windows(silver_lines(topic_stream(spark, land)), store)
     got = {r.window_start.hour: (r.lines, r.total_revenue) for r in windows.collect()}
     assert got == {10: (2, 5.0), 9: (1, 2.0)}
+
+
+def test_compacted_view_equals_full_change_log(spark, scratch):
+    from tavola.streaming.runner import COMPACTED, current_values, latest_per_key
+
+    land, store = os.path.join(scratch, "landing"), TableStore(spark, os.path.join(scratch, "store"))
+    payloads = golden_payloads()
+    for batch, (lo, hi) in enumerate(((0, 3), (3, 6), (6, 8))):
+        landing(spark, land, payloads[lo:hi], batch, lo)
+        stateful.running_revenue_by_restaurant(silver_lines(topic_stream(spark, land)), store)
+    assert store.current_snapshot(stateful.RUNNING_REVENUE + COMPACTED) is not None
+    full = latest_per_key(store.read_appended(stateful.RUNNING_REVENUE), ["restaurant_id"])
+    assert not diff(current_values(store, stateful.RUNNING_REVENUE, ["restaurant_id"]).collect(), full.collect())
