@@ -98,9 +98,10 @@ def customer_order_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     return fresh_store(spark).replace(mart, "customer_order_patterns")
 
 
-def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ten customers with the most distinct orders."""
-    return marts.top_customers(marts.customer_order_patterns(_enriched(Inputs(spark, source_dir))), k=10)
+def top_customers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k customers with the most distinct orders (ten by default; fifteen
+    for the longer report)."""
+    return marts.top_customers(marts.customer_order_patterns(_enriched(Inputs(spark, source_dir))), k=k)
 
 
 def restaurant_revenue_ranking(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,3 +61,13 @@ def test_unsold_menu_items(spark):
     )
     got = sorted(tuple(r) for r in menu_ops.unsold_menu_items(menu, lines).collect())
     assert got == [("R1", "I7", 2, 3), ("R5", "I1", 1, 0)]
+
+
+def test_longer_top_customer_report(spark):
+    from tests.conftest import data_dir
+
+    src = data_dir("sf0.01")
+    ten = jobs.top_customers(spark, src).collect()
+    fifteen = jobs.top_customers(spark, src, k=15).collect()
+    assert [r.customer_rank for r in fifteen] == list(range(1, 16))
+    assert [tuple(r) for r in fifteen[:10]] == [tuple(r) for r in sorted(ten, key=lambda r: r.customer_rank)]
