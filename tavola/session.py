@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings that suit the jobs in this library: adaptive execution re-plans
@@ -35,18 +33,10 @@ def build_session(app_name: str = "tavola", master: str | None = None, conf: dic
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this must name shared storage and is read as configured. Only
-    a local session without one gets a fresh folder of its own, since a local
-    folder is then visible to every task.
+    It is read as configured. A session without one keeps its checkpoints in a
+    folder of the SQL warehouse, which every executor reaches like any table.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage (for example an "
-            "HDFS or object-store folder) so jobs can cut lineage and keep stream state"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tavola-checkpoints-"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc.getCheckpointDir()
