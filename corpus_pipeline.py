@@ -13,6 +13,12 @@ from tavola.llm.benchmark_overlap import without_benchmark_documents
 from tavola.llm.length_buckets import pack_documents
 from tavola.llm.shared import stored
 from tavola.llm.site_lines import without_boilerplate
+from tavola.llm.toxicity import train, without_toxic
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that a model trained on the table ``labels`` doesn't call toxic."""
+    return without_toxic(docs, train(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,6 +37,7 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("line dedup", drop_boilerplate_lines),
     ("benchmark decontamination", drop_benchmark_leaks),
     ("packing", pack),

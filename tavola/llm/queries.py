@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from tavola.llm.benchmark_overlap import benchmark_overlap
 from tavola.llm.length_buckets import pack_documents
+from tavola.llm.main_text import extract_main_text
 from tavola.llm.sharding import shard_documents
 from tavola.llm.shared import shared_path
 from tavola.llm.site_lines import without_boilerplate
+from tavola.llm.toxicity import toxicity_scores, train
+from tavola.llm.warc import read_warc, write_warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +49,29 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, folder, "pages"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC and list the records read back."""
+    pages = _table(spark, folder, "pages")
+    path = shared_path(pages, "warc")
+    write_warc(pages, path)
+    number = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    return read_warc(spark, path, payloads=False).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("warc_type").alias("record_type"),
+        number("refers_to").alias("refers_to"), "target_uri",
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never sees the held-out fifth
+    of the labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = toxicity_scores(docs, train(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
