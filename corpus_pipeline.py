@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tavola.llm.benchmark_overlap import without_benchmark_documents
 from tavola.llm.length_buckets import pack_documents
 from tavola.llm.shared import stored
+from tavola.llm.similar_documents import similar_documents
 from tavola.llm.site_lines import without_boilerplate
 from tavola.llm.toxicity import train, without_toxic
 
@@ -26,6 +27,12 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
     return without_boilerplate(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest id."""
+    copies = similar_documents(docs).where("component_id != doc_id")
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     return without_benchmark_documents(docs, spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
@@ -39,6 +46,7 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("line dedup", drop_boilerplate_lines),
+    ("near copies", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_leaks),
     ("packing", pack),
 ]

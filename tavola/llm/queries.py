@@ -11,6 +11,7 @@ from tavola.llm.length_buckets import pack_documents
 from tavola.llm.main_text import extract_main_text
 from tavola.llm.sharding import shard_documents
 from tavola.llm.shared import shared_path
+from tavola.llm.similar_documents import similar_documents
 from tavola.llm.site_lines import without_boilerplate
 from tavola.llm.toxicity import toxicity_scores, train
 from tavola.llm.warc import read_warc, write_warc
@@ -75,3 +76,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scores = toxicity_scores(docs, train(docs, labels.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near copies it belongs to."""
+    return similar_documents(_table(spark, folder, "documents"))
