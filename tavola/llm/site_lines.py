@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tavola.llm.shared import free_name
+from tavola.llm.shared import free_name, stored
 
 
 def _lines(text: Column) -> Column:
@@ -62,7 +62,8 @@ def without_boilerplate(
     and repeated rows stay as they are. With ``counts``, ``n_lines`` and ``n_dropped``
     follow the other columns.
     """
-    found = boilerplate_lines(docs, site, ratio, min_pages)
+    # Stored, its size is known before the join, so a short list spares the texts a shuffle.
+    found = stored(boilerplate_lines(docs, site, ratio, min_pages), "site-lines")
     key, drop, lines, kept = (free_name(docs, x) for x in ("site_key", "site_lines", "all_lines", "kept_lines"))
     joined = docs.withColumn(key, F.coalesce(F.col(site).cast("string"), F.lit(""))).join(
         found.select(F.col("site").alias(key), F.col("lines").alias(drop)), key, "left"
