@@ -28,12 +28,12 @@ from tavola.llm.text_bytes import Texts, mixed, slices, words
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
 TOKEN_BYTES = 6
 MARKS = 16
 ROUNDS = 4
-BLOCK_ROWS = 2000
+BLOCK_ROWS = 1000
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,6 +58,19 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], token[new]
 
 
+def packed_sets(column: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """First row, number of rows and ``shingle_sets`` of about ``PACK_BYTES`` of text
+    at a time. Texts are hashed in smaller slices, whose arrays need little memory."""
+    first, rows, size, parts = 0, 0, 0, []
+    for texts in slices(column):
+        owner, token = shingle_sets(texts, width)
+        parts.append((owner + rows, token))
+        rows, size = rows + len(texts), size + len(texts.data)
+        if size >= PACK_BYTES or first + rows == len(column):
+            yield first, rows, *(np.concatenate(x) for x in zip(*parts, strict=True))
+            first, rows, size, parts = first + rows, 0, 0, []
+
+
 def _narrow(tokens: np.ndarray) -> bytes:
     """The low bytes of each token; its bucket tells the rest of what matters."""
     return np.ascontiguousarray(tokens).view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
@@ -89,16 +102,15 @@ def shared_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for texts in slices(batch.column(1), PACK_BYTES):
-                owner, token = shingle_sets(texts, width)
+            for first, n, owner, token in packed_sets(batch.column(1), width):
                 bucket = (token >> np.uint64(40)).astype(np.int64) * buckets >> 24
                 order = np.argsort(bucket, kind="stable")
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                rows = [(-1 - pack, pack, batch.column(0)[texts.first : texts.first + len(texts)].cast(pa.int64()), np.bincount(owner, minlength=len(texts)), b"")]
+                rows = [(-1 - pack, pack, batch.column(0)[first : first + n].cast(pa.int64()), np.bincount(owner, minlength=n), b"")]
                 for k in range(buckets):
                     own = order[edges[k] : edges[k + 1]]
                     if len(own):
-                        rows.append((k, pack, None, np.bincount(owner[own], minlength=len(texts)), _narrow(token[own])))
+                        rows.append((k, pack, None, np.bincount(owner[own], minlength=n), _narrow(token[own])))
                 pack += 1
                 kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary())
                 columns = [pa.array([x.to_pylist() if isinstance(x, pa.Array) else x for x in column], kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
