@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tavola.llm.benchmark_overlap import benchmark_overlap
 from tavola.llm.length_buckets import pack_documents
 from tavola.llm.main_text import extract_main_text
+from tavola.llm.repeated_passages import without_repeats
 from tavola.llm.sharding import shard_documents
 from tavola.llm.shared import shared_path
 from tavola.llm.similar_documents import similar_documents
@@ -81,3 +82,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
     return similar_documents(_table(spark, folder, "documents"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after removal of 100-byte strings that occurred earlier."""
+    kept = without_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
