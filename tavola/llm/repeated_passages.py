@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.llm.shared import stored
-from tavola.llm.text_bytes import Rolling, Texts, slices
+from tavola.llm.text_bytes import Rolling, Texts, mixed, slices
 
 NAMES = 64
 PACK_BYTES = 4 << 20
@@ -71,7 +71,8 @@ def phrases_of(texts: Texts, width: int) -> Phrases:
     goes_on = np.flatnonzero(same[1:-1] & (short[: len(name) - 1] == name[:-1]))
     inner = np.zeros(len(first), bool)
     inner[np.searchsorted(first, goes_on, "right") - 1] = True
-    return Phrases(first, last, name[first], rolling.spans(first, last + width), inner)
+    # Minima crowd near zero; mixed again, they spread evenly over the buckets.
+    return Phrases(first, last, mixed(name[first]), rolling.spans(first, last + width), inner)
 
 
 def _unpacked(row: pd.Series | dict) -> pa.Array:
@@ -256,10 +257,10 @@ def without_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
             data, own = _phrases(row, width)
             gone = np.flatnonzero(_verdicts(own, found)[0])
             places = _numbers(found, "places")
-            edge = np.zeros(len(data) + 1, np.int64)
+            edge = np.zeros(len(data) + 1, np.int32)
             np.add.at(edge, np.concatenate((own.first[gone], places)), 1)
             np.add.at(edge, np.concatenate((own.last[gone], places)) + width, -1)
-            removed = np.cumsum(edge[:-1]) > 0
+            removed = np.cumsum(edge[:-1], dtype=np.int32) > 0
             for doc_id, a, b in zip(row["ids"], row["bounds"][:-1], row["bounds"][1:], strict=True):
                 off = removed[a:b]
                 n = int(off.sum())

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15 | 5
 CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 LOWER = np.arange(256, dtype=np.uint8)
