@@ -15,6 +15,7 @@ from tavola.llm.shared import shared_path
 from tavola.llm.similar_documents import similar_documents
 from tavola.llm.site_lines import without_boilerplate
 from tavola.llm.toxicity import toxicity_scores, train
+from tavola.llm.vector_search import nearest_vectors
 from tavola.llm.warc import read_warc, write_warc
 
 
@@ -88,3 +89,8 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document after removal of 100-byte strings that occurred earlier."""
     kept = without_repeats(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches for every twentieth vector, among all others."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
