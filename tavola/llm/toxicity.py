@@ -157,7 +157,7 @@ def fit(rows: list[tuple], hashes: np.ndarray, ridge: float, fairness: float, st
     pair = np.repeat(np.arange(len(twins)), [len(a) + len(b) for a, b in twins])
     moved = np.fromiter((k for a, b in twins for k in (*a, *b)), np.int64, len(pair))
     sign = np.fromiter((x for a, b in twins for x in (*[1.0] * len(a), *[-1.0] * len(b))), float, len(pair))
-    weights, bias = np.zeros(m), float(np.log((label.sum() + 1) / (n - label.sum() + 1)))
+    weights, bias = np.zeros(m), float(np.log((label.sum() + 1) / (len(rows) - label.sum() + 1)))
     # A diagonal scale bounds the curvature of each weight.
     longest = np.maximum(1.0, np.bincount(text, minlength=len(rows))) if len(rows) else np.ones(0)
     curve = 0.25 * np.bincount(at, longest[text], m) / n + 2 * ridge
