@@ -12,50 +12,51 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object (not truncated, not an
-    array, scalar or plain text)."""
-    return F.json_object_keys(text).isNotNull()
+# The payload is parsed as the first field of a larger object. Its last field is
+# only reached if the payload before it is one complete JSON value.
+_WHOLE = T.StructType([T.StructField("order", ORDER_SCHEMA), T.StructField("complete", T.IntegerType())])
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+_TEXT_FIELDS = [f.name for f in ORDER_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+_ITEMS = ORDER_SCHEMA["items"].dataType
 
 
-# The order schema plus a column where the parser keeps the text of records it
-# could not read cleanly (malformed JSON, or a field of the wrong JSON type).
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(ORDER_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
+def _text_only(value: Column, name: str, text: Column) -> Column:
+    """The field's value, or null where the payload has a boolean, an object or an
+    array. The parser hands these over as text, so only values that look like one
+    are looked up in the payload."""
+    suspect = value.rlike(r"^(true|false|[\[{].*)")
+    return F.when(suspect & text.rlike(rf'"{name}"\s*:\s*[^\s"]'), F.lit(None)).otherwise(value)
 
 
-def parse_payload(value: Column) -> Column:
-    """The record value parsed once against the order schema, plus
-    ``_corrupt_record`` holding the text of records the parser could not read
-    cleanly (malformed JSON, or a field of the wrong JSON type)."""
-    return F.from_json(payload_text(value), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-
-
-def checked_order(parsed: Column, value: Column) -> Column:
-    """The parsed order struct with ``is_object`` set to true, or null when the
-    payload is not one complete JSON object.
-
-    Only records the parser flagged are checked again: the parser alone returns
-    the fields it read before a cut, and gives arrays and scalars a struct of
-    nulls. ``parsed`` should be a column reference to the result of
-    ``parse_payload``, so that the parse itself is not repeated."""
-    clean = parsed[_CORRUPT].isNull() | is_json_object(payload_text(value))
-    return F.when(clean, parsed.dropFields(_CORRUPT).withField("is_object", F.lit(True)))
+def _all_items(items: Column, text: Column) -> Column:
+    """The items array. An element that is no object makes the parser give up the
+    whole array; then the elements are read one by one and only that one is null."""
+    lost = items.isNull() & text.rlike(r'"items"\s*:\s*\[')
+    return F.when(lost, F.try_variant_get(F.try_parse_json(text), "$.items", _ITEMS.simpleString())).otherwise(items)
 
 
 def parse_order(records: DataFrame, keep: list) -> DataFrame:
-    """``keep`` columns of each record plus its checked order struct ``o``.
+    """``keep`` columns of each record plus its order struct ``o``, with
+    ``is_object`` set to true.
 
     Filter on the expanded fields only above a generator (as
     ``silver.parse_records`` does): a filter placed directly on ``o`` would be
     pushed below this projection with a copy of the parse in it.
 
-    Null, empty, truncated or non-object payloads give a null struct. Keys
-    match case-sensitively and unknown keys are ignored. A field whose JSON
-    type does not fit the schema is null on its own; a JSON number in a text
-    field keeps its text."""
-    parsed = records.select(*keep, "value", parse_payload(F.col("value")).alias("_parsed"))
-    return parsed.select(*keep, checked_order(F.col("_parsed"), F.col("value")).alias("o"))
+    A payload that is not exactly one JSON object gives a null struct. Keys match
+    case-sensitively and unknown keys are ignored. A field whose JSON type does not
+    fit the schema is null on its own; a JSON number in a text field keeps its
+    text."""
+    texts = records.select(*keep, payload_text(F.col("value")).alias("_text"))
+    whole = F.from_json(F.concat(F.lit('{"order":'), "_text", F.lit(',"complete":1}')), _WHOLE, _STRICT)
+    parsed = texts.select(*keep, "_text", whole.alias("_whole"))
+    order, text = F.col("_whole.order"), F.col("_text")
+    fields = [
+        (_text_only(order[f.name], f.name, text) if f.name in _TEXT_FIELDS else _all_items(order[f.name], text) if f.name == "items" else order[f.name]).alias(f.name)
+        for f in ORDER_SCHEMA.fields
+    ]
+    found = order.isNotNull() & F.col("_whole.complete").isNotNull()
+    return parsed.select(*keep, F.when(found, F.struct(*fields, F.lit(True).alias("is_object"))).alias("o"))
 
 
 def item_count(items: Column) -> Column:

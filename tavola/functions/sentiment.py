@@ -92,8 +92,8 @@ def _negation_pattern(lex: Lexicon) -> str:
 
 
 def normalized_text(text: Column) -> Column:
-    """Lower-cased text with runs of white space collapsed to one space."""
-    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+    """Lower-cased text with straight apostrophes and single spaces."""
+    return F.trim(F.regexp_replace(F.translate(F.lower(text), "\u2018\u2019\u02bc", "'''"), r"\s+", " "))
 
 
 def _tokens(text: Column, lexicon: Lexicon) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 # Accepted order-time text: YYYY-MM-DDThh:mm:ss, optional fraction, optional Z
 # or +hh:mm / -hh:mm offset. Text without a zone is a UTC wall time.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000

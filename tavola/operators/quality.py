@@ -55,7 +55,7 @@ def duplicate_deliveries(parsed: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
-            F.count_distinct("value").alias("distinct_payloads"),
+            F.count_distinct(F.sha2("value", 256)).alias("distinct_payloads"),
             F.min("kafka_timestamp").alias("first_broker_time"),
             F.max("kafka_timestamp").alias("last_broker_time"),
         )
@@ -76,7 +76,8 @@ def invalid_order_timestamps(records: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "order_id",
-        F.when(F.schema_of_variant(field) == "STRING", F.col("timestamp")).alias("timestamp_text"),
+        # A payload with a repeated key has no variant; its text is taken as parsed.
+        F.when(F.coalesce(F.schema_of_variant(field) == "STRING", F.lit(True)), F.col("timestamp")).alias("timestamp_text"),
     )
 
 
@@ -129,23 +130,20 @@ def dimension_match_report(
     joined = lines.select("customer_id", "restaurant_id", "item_id")
     for dim_counts, keys in counts.values():
         joined = joined.join(dim_counts, keys, "left")
-    per_dim = joined.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("dimension"), F.coalesce(F.col(col), F.lit(0)).alias("matches"))
-                    for name, col in (("customers", "c_n"), ("restaurants", "r_n"), ("menu_items", "m_n"))
-                ]
-            )
-        ).alias("d")
-    ).select("d.*")
-    m = F.col("matches")
-    return per_dim.groupBy("dimension").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(m == 0, F.lit(1))).alias("unmatched_lines"),
-        F.count(F.when(m >= 2, F.lit(1))).alias("multi_match_lines"),
-        F.coalesce(F.sum(F.when(m >= 2, m - 1)), F.lit(0)).cast("bigint").alias("extra_rows"),
+    # One row of totals first, so that there are three rows even without lines.
+    totals = joined.agg(
+        *[
+            F.struct(
+                F.lit(name).alias("dimension"),
+                F.count(F.lit(1)).alias("lines"),
+                F.count(F.when(F.coalesce(F.col(n), F.lit(0)) == 0, F.lit(1))).alias("unmatched_lines"),
+                F.count(F.when(F.col(n) >= 2, F.lit(1))).alias("multi_match_lines"),
+                F.coalesce(F.sum(F.when(F.col(n) >= 2, F.col(n) - 1)), F.lit(0)).cast("bigint").alias("extra_rows"),
+            ).alias(name)
+            for name, n in (("customers", "c_n"), ("restaurants", "r_n"), ("menu_items", "m_n"))
+        ]
     )
+    return totals.select(F.inline(F.array(*counts)))
 
 
 def _duplicate_keys(df: DataFrame, dimension: str, key_1: str, key_2: str | None) -> DataFrame:

@@ -17,6 +17,8 @@ from tavola.operators.customers import segment_features
 from tavola.session import ensure_checkpoint_dir
 
 FEATURES = ["f1", "f2", "f3"]
+# Means that move by no more than this count as settled.
+SETTLED = 1e-9
 
 
 def standardise(features: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
@@ -43,7 +45,7 @@ def _assign(points: DataFrame, centers: list[list[float]], cols: list[str]) -> D
 
 
 def kmeans_fixed_point(
-    points: DataFrame, k: int = 4, cols: list[str] = FEATURES, seed: int = 7, max_steps: int = 200
+    points: DataFrame, k: int = 4, cols: list[str] = FEATURES, seed: int = 7, max_steps: int = 1000
 ) -> DataFrame:
     """Assign each row to one of k segments so that it is nearest to its own
     segment's mean; adds ``segment`` and ``distance``.
@@ -51,13 +53,15 @@ def kmeans_fixed_point(
     Each Lloyd step assigns the points to the current centres and averages
     them; it depends only on the points (checkpointed once, so lineage stays
     short) and the k centres, which travel as literals. The loop ends when the
-    means equal the centres they were assigned with."""
+    means equal the centres they were assigned with, to ``SETTLED``; means that never
+    settle raise an error."""
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
     points = points.checkpoint().cache()
     vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=20, tol=1e-4).fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
+    moved = float("inf")
     for _ in range(max_steps):
         assigned = _assign(points, centers, cols)
         rows = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in cols]).collect()
@@ -70,9 +74,11 @@ def kmeans_fixed_point(
         new_centers = [means[i] for i in range(k)]
         moved = max(abs(a - b) for old, new in zip(centers, new_centers) for a, b in zip(old, new))
         centers = new_centers
-        if moved <= 1e-12 and len(rows) == k:
-            break
-    return _assign(points, centers, cols)
+        if moved <= SETTLED and len(rows) == k:
+            points.unpersist()
+            return _assign(points, centers, cols)
+    points.unpersist()
+    raise RuntimeError(f"the segment means still move by {moved} after {max_steps} steps")
 
 
 def customer_segments(recency: DataFrame, k: int = 4) -> DataFrame:

@@ -14,7 +14,7 @@ from tavola.operators.reviews import label_reviews
 from tavola.sources.inputs import ORDER_TOPIC, Inputs, spread
 from tavola.sources.store import TableStore
 from tavola.sources.topic import KafkaTopic
-from tavola.streaming.layers import BRONZE, SILVER, ingest_bronze, silver_from_bronze
+from tavola.streaming.layers import BRONZE, SILVER, ingest_bronze, ingest_bronze_files, silver_from_bronze
 
 ENRICHED = "orders_enriched"
 REVENUE_BY_RESTAURANT = "revenue_by_restaurant"
@@ -56,22 +56,17 @@ class OrderAnalytics:
     inputs: Inputs
     store: TableStore
     topic: KafkaTopic | None = None
-    max_files_per_trigger: int = 1
 
-    def _records(self) -> DataFrame:
+    def _ingest(self) -> None:
         if self.topic is not None:
-            return self.topic.read_stream(self.spark)
-        return self.inputs.stream(ORDER_TOPIC, self.max_files_per_trigger)
-
-    def _spread(self) -> int | None:
-        # A broker source is split by its own minPartitions option; files are
-        # spread so that bronze is written as enough files to parse in parallel.
-        return None if self.topic is not None else self.spark.sparkContext.defaultParallelism
+            ingest_bronze(self.topic.read_stream(self.spark), self.store)
+        else:
+            ingest_bronze_files(self.inputs.stream(ORDER_TOPIC), self.store)
 
     def steps(self):
         s = self.store
         return [
-            ("bronze_ingest", lambda: ingest_bronze(self._records(), s, spread_partitions=self._spread())),
+            ("bronze_ingest", self._ingest),
             ("orders_silver", lambda: silver_from_bronze(self.spark, s)),
             (
                 ENRICHED,

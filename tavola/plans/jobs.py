@@ -27,7 +27,6 @@ from tavola.plans.analytics_run import layer_row_counts as stored_row_counts
 from tavola.sources.inputs import ORDER_TOPIC, REVIEWS, Inputs, spread
 from tavola.sources.store import fresh_store
 from tavola.streaming import layers, stateful
-from tavola.streaming.runner import spread_stream
 
 
 def _silver(inputs: Inputs) -> DataFrame:
@@ -130,14 +129,14 @@ def sentiment_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Broker records streamed into the append-only bronze table."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
-    layers.ingest_bronze(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store, spread_partitions=_cores(spark))
+    layers.ingest_bronze_files(inputs.stream(ORDER_TOPIC), store)
     return store.read_appended(layers.BRONZE)
 
 
 def orders_silver_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze ingestion, then bronze rows streamed into the silver table."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
-    layers.ingest_bronze(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store, spread_partitions=_cores(spark))
+    layers.ingest_bronze_files(inputs.stream(ORDER_TOPIC), store)
     layers.silver_from_bronze(spark, store)
     return store.read_appended(layers.SILVER)
 
@@ -145,7 +144,7 @@ def orders_silver_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_silver_direct(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver lines streamed straight from the topic by a second consumer."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
-    layers.silver_from_topic(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store, spread_partitions=_cores(spark))
+    layers.silver_from_topic(inputs.stream(ORDER_TOPIC), store)
     return store.read_appended(layers.SILVER_DIRECT)
 
 
@@ -153,7 +152,7 @@ def orders_enriched_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver lines enriched as they stream in, appended to an enriched table."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
     layers.silver_from_topic(
-        inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), store, layers.SILVER, spread_partitions=_cores(spark)
+        inputs.stream(ORDER_TOPIC), store, layers.SILVER
     )
     layers.enrich_stream(
         layers.read_silver_stream(spark, store),
@@ -168,36 +167,32 @@ def orders_enriched_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_labels_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews labelled as they arrive, appended to the labelled review table."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
-    layers.label_review_stream(inputs.stream(REVIEWS, max_files_per_trigger=1), store, spread_partitions=_cores(spark))
+    layers.label_review_stream(inputs.stream(REVIEWS), store)
     return store.read_appended(layers.REVIEWS_LABELLED_STREAM)
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
-def _silver_stream(spark: SparkSession, inputs: Inputs):
-    records = spread_stream(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), _cores(spark))
+def _silver_stream(inputs: Inputs) -> DataFrame:
+    records = inputs.stream(ORDER_TOPIC)
     return silver.silver_lines(records)
 
 
 def running_revenue_by_restaurant_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line counts and revenue per restaurant kept current as lines stream in."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
-    return stateful.running_revenue_by_restaurant(_silver_stream(spark, inputs), store)
+    return stateful.running_revenue_by_restaurant(_silver_stream(inputs), store)
 
 
 def distinct_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first delivery of every order, streamed; later copies are dropped."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
-    records = spread_stream(inputs.stream(ORDER_TOPIC, max_files_per_trigger=1), _cores(spark))
+    records = inputs.stream(ORDER_TOPIC)
     return stateful.distinct_orders(records, store)
 
 
 def hourly_windows_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and revenue per UTC clock hour of order time, maintained as lines stream in."""
     inputs, store = Inputs(spark, source_dir), fresh_store(spark)
-    return stateful.hourly_windows(_silver_stream(spark, inputs), store)
+    return stateful.hourly_windows(_silver_stream(inputs), store)
 
 
 # The end-to-end run.

@@ -59,17 +59,18 @@ class Inputs:
     def reviews(self) -> DataFrame:
         return self.table(REVIEWS)
 
-    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, name: str, max_bytes_per_trigger: int = 10 << 30) -> DataFrame:
         """Read one input table as a file stream of its Parquet files.
 
         A file stream cannot watch a single file by its plain path, so the
         table is given as a glob that matches exactly its own name
         (``<name>.[p]arquet``): it resolves to the file itself, or to the
         folder of part files, and lists nothing else.
+        A micro-batch takes files of up to ``max_bytes_per_trigger``; size it to what
+        the cluster works through at once.
         """
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("ignoreMissingFiles", "true")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
         return reader.parquet(f"{self.root.rstrip('/')}/{name}.[p]arquet")
 
 

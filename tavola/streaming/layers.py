@@ -11,7 +11,10 @@ from tavola.operators.reviews import label_reviews
 from tavola.operators.silver import silver_lines
 from tavola.schemas import RECORD_SCHEMA, SILVER_COLUMNS
 from tavola.sources.store import TableStore
-from tavola.streaming.runner import drain_to_table, spread_stream
+from tavola.streaming.runner import drain_to_table
+
+# The most records that one micro-batch of bronze ingestion takes.
+MAX_RECORDS = 50_000
 
 BRONZE = "orders_raw"
 SILVER = "orders_silver"
@@ -20,16 +23,22 @@ ENRICHED_STREAM = "orders_enriched_stream"
 REVIEWS_LABELLED_STREAM = "reviews_with_sentiment_stream"
 
 
-def ingest_bronze(
-    records: DataFrame, store: TableStore, table: str = BRONZE, spread_partitions: int | None = None
-) -> StreamingQuery:
-    """Append broker records, unparsed and unfiltered, to the bronze table.
+def ingest_bronze(records: DataFrame, store: TableStore, table: str = BRONZE) -> StreamingQuery:
+    """Append broker records, unparsed and unfiltered, to the bronze table."""
+    raw = records.select(*RECORD_SCHEMA.fieldNames())
+    return drain_to_table(raw, store.location(table), store.checkpoint(f"bronze_{table}"), store.fmt, MAX_RECORDS)
+
+
+def ingest_bronze_files(records: DataFrame, store: TableStore, table: str = BRONZE) -> StreamingQuery:
+    """``ingest_bronze`` for a topic that is read from files.
 
-    ``spread_partitions`` writes each micro-batch as that many files, so later
-    layers reading bronze parse in parallel even when the source delivered a
-    few large files."""
-    raw = spread_stream(records.select(*RECORD_SCHEMA.fieldNames()), spread_partitions)
-    return drain_to_table(raw, store.location(table), store.checkpoint(f"bronze_{table}"), store.fmt)
+    A file source can't count records, so they first land in files of at most
+    ``MAX_RECORDS``, which bronze then takes one at a time: no micro-batch holds more.
+    """
+    landing = f"{table}_landing"
+    ingest_bronze(records, store, landing)
+    reader = records.sparkSession.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", "1")
+    return ingest_bronze(reader.format(store.fmt).load(store.location(landing)), store, table)
 
 
 def read_bronze_stream(spark: SparkSession, store: TableStore, table: str = BRONZE) -> DataFrame:
@@ -44,11 +53,11 @@ def silver_from_bronze(spark: SparkSession, store: TableStore, bronze: str = BRO
 
 
 def silver_from_topic(
-    records: DataFrame, store: TableStore, table: str = SILVER_DIRECT, spread_partitions: int | None = None
+    records: DataFrame, store: TableStore, table: str = SILVER_DIRECT
 ) -> None:
     """Flatten broker records straight into a silver table, as a consumer of the
     topic beside bronze ingestion with progress of its own."""
-    lines = silver_lines(spread_stream(records, spread_partitions))
+    lines = silver_lines(records)
     drain_to_table(lines, store.location(table), store.checkpoint(f"silver_{table}_from_topic"), store.fmt)
 
 
@@ -72,10 +81,10 @@ def enrich_stream(
 
 
 def label_review_stream(
-    reviews: DataFrame, store: TableStore, table: str = REVIEWS_LABELLED_STREAM, spread_partitions: int | None = None
+    reviews: DataFrame, store: TableStore, table: str = REVIEWS_LABELLED_STREAM
 ) -> None:
     """Label arriving reviews and append them to the labelled review table."""
-    drain_to_table(label_reviews(spread_stream(reviews, spread_partitions)), store.location(table), store.checkpoint(f"label_{table}"), store.fmt)
+    drain_to_table(label_reviews(reviews), store.location(table), store.checkpoint(f"label_{table}"), store.fmt)
 
 
 # Reference SQL (DuckDB): bronze holds every record of the topic unchanged.

@@ -11,14 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tavola.sources.store import TableStore
 
 
-def drain_to_table(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
+def drain_to_table(
+    stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", max_records_per_file: int = 0
+) -> StreamingQuery:
     """Append a stream to the table at ``path`` until the available input is
     processed, then stop. The file sink's metadata log and the checkpoint make
-    each micro-batch land exactly once across restarts."""
+    each micro-batch land exactly once across restarts. A limit of 0 records for
+    each file means none."""
     query = (
         stream.writeStream.format(fmt)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
+        .option("maxRecordsPerFile", max_records_per_file)
         .trigger(availableNow=True)
         .start(path)
     )
@@ -55,15 +59,6 @@ def _drain_foreach(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
     return query
 
 
-def spread_stream(stream: DataFrame, partitions: int | None) -> DataFrame:
-    """Spread each micro-batch over ``partitions`` tasks (no change when None).
-
-    Useful for file sources whose files are few and large; a Kafka source
-    should use its ``minPartitions`` option instead, which splits topic
-    partitions into more tasks without a shuffle."""
-    return stream.repartition(partitions) if partitions else stream
-
-
 def latest_per_key(changes: DataFrame, keys: list[str], keep_batch: bool = False) -> DataFrame:
     """The newest row of each key in a change log written by ``drain_updates``."""
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]

@@ -16,10 +16,6 @@ RUNNING_REVENUE = "running_revenue_by_restaurant"
 DISTINCT_ORDERS = "distinct_orders"
 HOURLY_WINDOWS = "hourly_windows"
 
-# Lines may reach the broker up to three days after their order time; the
-# watermark trails the newest order time by a day more so they still count.
-LATE_LINE_ALLOWANCE = "4 days"
-
 
 def running_revenue_by_restaurant(lines: DataFrame, store: TableStore, table: str = RUNNING_REVENUE) -> DataFrame:
     """Keep line counts and revenue per restaurant up to date as lines stream in;
@@ -55,10 +51,10 @@ def distinct_orders(records: DataFrame, store: TableStore, table: str = DISTINCT
 
 def hourly_windows(lines: DataFrame, store: TableStore, table: str = HOURLY_WINDOWS) -> DataFrame:
     """Lines and revenue per UTC clock hour of order time, maintained as lines
-    arrive; state of a window is dropped once the watermark passes it."""
+    arrive. A line counts however late it comes: the state is one small row for each
+    hour, so no watermark has to drop any."""
     windows = (
         lines.where(F.col("order_timestamp").isNotNull())
-        .withWatermark("order_timestamp", LATE_LINE_ALLOWANCE)
         .groupBy(F.window("order_timestamp", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("subtotal").alias("total_revenue"))
         .select(
