@@ -11,6 +11,7 @@ from tavola.operators import (
     approx,
     customers,
     enrich,
+    journeys,
     marts,
     menu,
     monitoring,
@@ -122,6 +123,22 @@ def sentiment_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.replace(marts.sentiment_by_restaurant(labelled), "sentiment_by_restaurant")
 
 
+def order_funnel_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per status path, to see where orders get stuck or lost."""
+    inputs = Inputs(spark, source_dir)
+    return journeys.order_funnel_by_status(_silver(inputs), inputs.table("order_status_changes"))
+
+
+def basket_affinity_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confidence and lift of item pairs, to find dishes that sell each other."""
+    return journeys.basket_affinity_lift(_silver(Inputs(spark, source_dir)))
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What customers spend in their first 30, 60 and 90 days, by cohort."""
+    return journeys.customer_lifetime_value(_silver(Inputs(spark, source_dir)))
+
+
 # Streaming jobs. Each drains the available input into a fresh store and
 # returns the resulting table.
 
