@@ -13,9 +13,11 @@ def payload_text(value: Column) -> Column:
 
 
 # The payload is parsed as the first field of a larger object. Its last field is
-# only reached if the payload before it is one complete JSON value.
-_WHOLE = T.StructType([T.StructField("order", ORDER_SCHEMA), T.StructField("complete", T.IntegerType())])
-_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+# only reached if no text follows the payload's own end.
+_WHOLE = T.StructType(
+    [T.StructField("order", ORDER_SCHEMA), T.StructField("complete", T.IntegerType()), T.StructField("flagged", T.StringType())]
+)
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flagged"}
 _TEXT_FIELDS = [f.name for f in ORDER_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 _ITEMS = ORDER_SCHEMA["items"].dataType
 
@@ -55,7 +57,10 @@ def parse_order(records: DataFrame, keep: list) -> DataFrame:
         (_text_only(order[f.name], f.name, text) if f.name in _TEXT_FIELDS else _all_items(order[f.name], text) if f.name == "items" else order[f.name]).alias(f.name)
         for f in ORDER_SCHEMA.fields
     ]
-    found = order.isNotNull() & F.col("_whole.complete").isNotNull()
+    # After a number that is cut off, the parser goes on at the wrong level. It flags
+    # such records, and those with a mistyped field; only these are looked at again.
+    sound = F.col("_whole.flagged").isNull() | F.json_object_keys(text).isNotNull()
+    found = order.isNotNull() & F.col("_whole.complete").isNotNull() & sound
     return parsed.select(*keep, F.when(found, F.struct(*fields, F.lit(True).alias("is_object"))).alias("o"))
 
 

@@ -23,7 +23,7 @@ def records(spark, payloads):
     return spark.createDataFrame(records_rows(payloads), RECORD_SCHEMA)
 
 
-@pytest.mark.parametrize("payload", [ORDER + b" trailing", ORDER + ORDER, ORDER + b"}", ORDER.replace(b'"', b"'")])
+@pytest.mark.parametrize("payload", [ORDER + b" trailing", ORDER + ORDER, ORDER + b"}", ORDER.replace(b'"', b"'"), ORDER[: ORDER.index(b"3.0") + 2]])
 def test_payloads_that_are_not_exactly_one_object(spark, payload):
     topic = records(spark, [payload])
     assert silver.silver_lines(topic).count() == 0
