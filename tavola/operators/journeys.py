@@ -1,12 +1,13 @@
-"""How orders, baskets and customers develop: status paths, dishes that sell each
-other, and what customers spend in their first months."""
+"""How orders, baskets and customers develop: status paths, delivery times, dishes
+that sell each other, and what customers spend in their first months."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tavola.functions.time import utc_month_start
+from tavola.functions.text import label_key
+from tavola.functions.time import seconds_between, utc_month_start
 from tavola.operators.menu import item_pairs_together
 from tavola.session import ensure_checkpoint_dir
 
@@ -34,6 +35,55 @@ def order_funnel_by_status(lines: DataFrame, changes: DataFrame) -> DataFrame:
     return found.groupBy(F.array_join(moves, " > ").alias("status_path")).agg(F.count(F.lit(1)).alias("orders"))
 
 
+def delivery_time_by_restaurant(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Minutes from placing an order to its first delivery, per restaurant: their mean,
+    median and 90th percentile. Orders without one of the times, or delivered before
+    they were placed, are left out.
+
+    The exact percentiles come from counts per value. Ranks are summed over whole
+    minutes first and then inside each minute, so no task sorts all orders of a
+    restaurant."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    placed = (
+        lines.where(F.col("restaurant_id").isNotNull() & (F.col("order_id") != ""))
+        .groupBy("restaurant_id", "order_id")
+        .agg(F.min("order_timestamp").alias("placed"))
+    )
+    delivered = (
+        changes.where(label_key(F.col("new_status")) == "delivered").groupBy("order_id").agg(F.min("changed_at").alias("delivered"))
+    )
+    values = (
+        placed.join(delivered, "order_id")
+        .where(F.col("delivered") >= F.col("placed"))
+        .select("restaurant_id", (seconds_between(F.col("delivered"), F.col("placed")) / 60).alias("minutes"))
+        .groupBy("restaurant_id", F.floor("minutes").alias("minute"), "minutes")
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .checkpoint()
+    )
+    restaurant = Window.partitionBy("restaurant_id")
+    up_to_minute = restaurant.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        values.groupBy("restaurant_id", "minute")
+        .agg(F.sum("orders").alias("n"))
+        .select(
+            "restaurant_id",
+            "minute",
+            F.coalesce(F.sum("n").over(up_to_minute), F.lit(0)).alias("before"),
+            F.sum("n").over(restaurant).alias("total"),
+        )
+    )
+    inside = Window.partitionBy("restaurant_id", "minute").orderBy("minutes")
+    ranked = values.withColumn("upto", F.sum("orders").over(inside)).join(before, ["restaurant_id", "minute"])
+    no_longer = (F.col("before") + F.col("upto")) * 100
+    reaches = lambda percent: F.min(F.when(no_longer >= F.col("total") * percent, F.col("minutes")))
+    return ranked.groupBy("restaurant_id").agg(
+        F.sum("orders").alias("delivered_orders"),
+        (F.sum(F.col("minutes") * F.col("orders")) / F.sum("orders")).alias("avg_minutes"),
+        reaches(50).alias("median_minutes"),
+        reaches(90).alias("p90_minutes"),
+    )
+
+
 def basket_affinity_lift(lines: DataFrame) -> DataFrame:
     """Confidence and lift of the item pairs that a restaurant sells together."""
     per_restaurant = (

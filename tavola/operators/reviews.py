@@ -19,6 +19,23 @@ def label_reviews(reviews: DataFrame, labeller: Callable[[Column], Column] = sen
     return reviews.select(*REVIEW_COLUMNS, labeller(F.col("review_text")).alias("sentiment"))
 
 
+def review_words_by_restaurant(reviews: DataFrame) -> DataFrame:
+    """Every word of a restaurant's reviews, with the number of reviews that use it and
+    how those rate the restaurant. A word is a longest run of letters with their
+    combining marks, in lower case; a review counts once for each of its words."""
+    words = F.regexp_extract_all(F.lower("review_text"), F.lit(r"(\p{L}[\p{L}\p{M}]*)"))
+    return (
+        reviews.select("restaurant_id", "rating", F.explode(F.array_distinct(words)).alias("word"))
+        .groupBy("restaurant_id", "word")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count_if(F.col("rating").isin(1, 2)).alias("low_reviews"),
+            F.count_if(F.col("rating").isin(4, 5)).alias("high_reviews"),
+            F.avg("rating").alias("avg_rating"),
+        )
+    )
+
+
 def rating_by_restaurant(reviews: DataFrame) -> DataFrame:
     """Review rows, rated rows, the star distribution and the mean rating per
     restaurant (ratings outside 1-5 count in rated and the mean only)."""

@@ -5,6 +5,8 @@ store under the session's checkpoint folder and return the stored rows."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tavola.operators import (
@@ -16,6 +18,7 @@ from tavola.operators import (
     menu,
     monitoring,
     orders,
+    outlook,
     quality,
     reviews,
     segments,
@@ -139,6 +142,30 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.customer_lifetime_value(_silver(Inputs(spark, source_dir)))
 
 
+def delivery_time_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each restaurant's orders take from being placed to being delivered."""
+    inputs = Inputs(spark, source_dir)
+    return journeys.delivery_time_by_restaurant(_silver(inputs), inputs.table("order_status_changes"))
+
+
+def daily_order_forecast(
+    spark: SparkSession,
+    source_dir: str,
+    first_training_day: dt.date = dt.date(2026, 1, 1),
+    first_day: dt.date = dt.date(2026, 6, 1),
+) -> DataFrame:
+    """Orders to expect per restaurant on each of 30 days, beside the actual ones, to
+    plan staff and stock."""
+    return outlook.daily_order_forecast(_silver(Inputs(spark, source_dir)), first_training_day, first_day)
+
+
+def restaurant_recommendations(
+    spark: SparkSession, source_dir: str, end: dt.datetime = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Five restaurants that each customer hasn't ordered from before ``end``."""
+    return outlook.restaurant_recommendations(_silver(Inputs(spark, source_dir)), end)
+
+
 # Streaming jobs. Each drains the available input into a fresh store and
 # returns the resulting table.
 
@@ -432,6 +459,11 @@ def rating_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews.rating_by_restaurant(Inputs(spark, source_dir).reviews())
 
 
+def review_words_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The words of each restaurant's reviews and the ratings that go with them."""
+    return reviews.review_words_by_restaurant(spread(Inputs(spark, source_dir).reviews()))
+
+
 def review_coverage_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each restaurant's orders that some review names."""
     inputs = Inputs(spark, source_dir)
