@@ -109,6 +109,13 @@ class OrderAnalytics:
         return layer_row_counts(self.store)
 
 
+def publish_tables(store: TableStore) -> list[str]:
+    """Make the reported tables of a store readable by name; returns the names."""
+    for name, appended in REPORTED_TABLES:
+        store.publish(name, appended)
+    return [name for name, _ in REPORTED_TABLES]
+
+
 def layer_row_counts(store: TableStore) -> DataFrame:
     """One (table_name, total_rows) row per reported table of a store."""
     counts = [

@@ -1,7 +1,9 @@
 """One job per result table. Each takes a SparkSession and the folder holding
 the input tables, builds the result with the library's transforms and returns
-it as a DataFrame. Jobs whose result is a stored table write it to a fresh
-store under the session's checkpoint folder and return the stored rows."""
+it as a DataFrame. Jobs whose result is a stored table write it to ``store`` and
+return the stored rows; the next run on the same store replaces the table, or
+resumes the stream. Without a store they use a fresh one under the session's
+checkpoint folder."""
 
 from __future__ import annotations
 
@@ -19,18 +21,20 @@ from tavola.operators import (
     monitoring,
     orders,
     outlook,
+    profile,
     quality,
+    recovery,
     reviews,
     segments,
     sentiment_model,
     silver,
 )
 from tavola.operators.reviews import label_reviews
-from tavola.plans.analytics_run import OrderAnalytics
+from tavola.plans.analytics_run import OrderAnalytics, publish_tables
 from tavola.plans.analytics_run import layer_row_counts as stored_row_counts
-from tavola.sources.inputs import ORDER_TOPIC, REVIEWS, Inputs, spread
-from tavola.sources.store import fresh_store
-from tavola.streaming import layers, stateful
+from tavola.sources.inputs import ORDER_TOPIC, REVIEWS, STATUS_CHANGES, Inputs, spread
+from tavola.sources.store import TableStore, fresh_store
+from tavola.streaming import layers, order_state, stateful
 
 
 def _silver(inputs: Inputs) -> DataFrame:
@@ -78,27 +82,27 @@ def enrich_menu_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrich.enrich_menu_items(_silver(inputs), inputs.menu_items())
 
 
-def orders_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+def orders_enriched(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Enriched order lines, stored as a replaced snapshot table."""
-    return fresh_store(spark).replace(_enriched(Inputs(spark, source_dir)), "orders_enriched")
+    return (store or fresh_store(spark)).replace(_enriched(Inputs(spark, source_dir)), "orders_enriched")
 
 
-def revenue_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_by_restaurant(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Distinct orders, revenue and mean line revenue per restaurant, stored as a replaced mart."""
     mart = marts.revenue_by_restaurant(_enriched(Inputs(spark, source_dir)))
-    return fresh_store(spark).replace(mart, "revenue_by_restaurant")
+    return (store or fresh_store(spark)).replace(mart, "revenue_by_restaurant")
 
 
-def orders_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+def orders_by_hour(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Distinct orders per UTC hour of day, stored as a replaced mart in hour order."""
     mart = marts.orders_by_hour(_enriched(Inputs(spark, source_dir)))
-    return fresh_store(spark).replace(mart, "orders_by_hour")
+    return (store or fresh_store(spark)).replace(mart, "orders_by_hour")
 
 
-def customer_order_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_order_patterns(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Distinct orders and spend per customer, stored as a replaced mart."""
     mart = marts.customer_order_patterns(_enriched(Inputs(spark, source_dir)))
-    return fresh_store(spark).replace(mart, "customer_order_patterns")
+    return (store or fresh_store(spark)).replace(mart, "customer_order_patterns")
 
 
 def top_customers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
@@ -112,16 +116,16 @@ def restaurant_revenue_ranking(spark: SparkSession, source_dir: str) -> DataFram
     return marts.restaurant_revenue_ranking(marts.revenue_by_restaurant(_enriched(Inputs(spark, source_dir))))
 
 
-def reviews_with_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+def reviews_with_sentiment(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Reviews with a lexicon sentiment label, stored as a replaced table."""
     labelled = label_reviews(spread(Inputs(spark, source_dir).reviews()))
-    return fresh_store(spark).replace(labelled, "reviews_with_sentiment")
+    return (store or fresh_store(spark)).replace(labelled, "reviews_with_sentiment")
 
 
-def sentiment_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+def sentiment_by_restaurant(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Sentiment mart, summarised from the stored labelled reviews so every
     review is labelled once per run."""
-    store = fresh_store(spark)
+    store = store or fresh_store(spark)
     labelled = store.replace(label_reviews(spread(Inputs(spark, source_dir).reviews())), "reviews_with_sentiment")
     return store.replace(marts.sentiment_by_restaurant(labelled), "sentiment_by_restaurant")
 
@@ -129,7 +133,7 @@ def sentiment_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_funnel_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per status path, to see where orders get stuck or lost."""
     inputs = Inputs(spark, source_dir)
-    return journeys.order_funnel_by_status(_silver(inputs), inputs.table("order_status_changes"))
+    return journeys.order_funnel_by_status(_silver(inputs), inputs.status_changes())
 
 
 def basket_affinity_lift(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +149,7 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_time_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long each restaurant's orders take from being placed to being delivered."""
     inputs = Inputs(spark, source_dir)
-    return journeys.delivery_time_by_restaurant(_silver(inputs), inputs.table("order_status_changes"))
+    return journeys.delivery_time_by_restaurant(_silver(inputs), inputs.status_changes())
 
 
 def daily_order_forecast(
@@ -170,31 +174,31 @@ def restaurant_recommendations(
 # returns the resulting table.
 
 
-def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Broker records streamed into the append-only bronze table."""
-    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    inputs, store = Inputs(spark, source_dir), store or fresh_store(spark)
     layers.ingest_bronze_files(inputs.stream(ORDER_TOPIC), store)
     return store.read_appended(layers.BRONZE)
 
 
-def orders_silver_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def orders_silver_stream(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Bronze ingestion, then bronze rows streamed into the silver table."""
-    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    inputs, store = Inputs(spark, source_dir), store or fresh_store(spark)
     layers.ingest_bronze_files(inputs.stream(ORDER_TOPIC), store)
     layers.silver_from_bronze(spark, store)
     return store.read_appended(layers.SILVER)
 
 
-def orders_silver_direct(spark: SparkSession, source_dir: str) -> DataFrame:
+def orders_silver_direct(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Silver lines streamed straight from the topic by a second consumer."""
-    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    inputs, store = Inputs(spark, source_dir), store or fresh_store(spark)
     layers.silver_from_topic(inputs.stream(ORDER_TOPIC), store)
     return store.read_appended(layers.SILVER_DIRECT)
 
 
-def orders_enriched_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def orders_enriched_stream(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Silver lines enriched as they stream in, appended to an enriched table."""
-    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    inputs, store = Inputs(spark, source_dir), store or fresh_store(spark)
     layers.silver_from_topic(
         inputs.stream(ORDER_TOPIC), store, layers.SILVER
     )
@@ -208,9 +212,9 @@ def orders_enriched_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read_appended(layers.ENRICHED_STREAM)
 
 
-def review_labels_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def review_labels_stream(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Reviews labelled as they arrive, appended to the labelled review table."""
-    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    inputs, store = Inputs(spark, source_dir), store or fresh_store(spark)
     layers.label_review_stream(inputs.stream(REVIEWS), store)
     return store.read_appended(layers.REVIEWS_LABELLED_STREAM)
 
@@ -220,40 +224,55 @@ def _silver_stream(inputs: Inputs) -> DataFrame:
     return silver.silver_lines(records)
 
 
-def running_revenue_by_restaurant_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def running_revenue_by_restaurant_stream(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Line counts and revenue per restaurant kept current as lines stream in."""
-    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    inputs, store = Inputs(spark, source_dir), store or fresh_store(spark)
     return stateful.running_revenue_by_restaurant(_silver_stream(inputs), store)
 
 
-def distinct_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def distinct_orders_stream(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """The first delivery of every order, streamed; later copies are dropped."""
-    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    inputs, store = Inputs(spark, source_dir), store or fresh_store(spark)
     records = inputs.stream(ORDER_TOPIC)
     return stateful.distinct_orders(records, store)
 
 
-def hourly_windows_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_windows_stream(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Lines and revenue per UTC clock hour of order time, maintained as lines stream in."""
-    inputs, store = Inputs(spark, source_dir), fresh_store(spark)
+    inputs, store = Inputs(spark, source_dir), store or fresh_store(spark)
     return stateful.hourly_windows(_silver_stream(inputs), store)
 
 
+def order_current_state_stream(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """One row per order with its newest message and latest status, kept up to date as
+    both stream in."""
+    inputs, store = Inputs(spark, source_dir), store or fresh_store(spark)
+    return order_state.order_current_state(inputs.stream(ORDER_TOPIC), inputs.stream(STATUS_CHANGES), store)
+
+
 # The end-to-end run.
 
 
-def order_analytics_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_analytics_run(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Run every layer in order into a fresh store; rows per written table."""
-    return OrderAnalytics(spark, Inputs(spark, source_dir), fresh_store(spark)).run()
+    return OrderAnalytics(spark, Inputs(spark, source_dir), store or fresh_store(spark)).run()
 
 
-def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def layer_row_counts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Row count of each stored layer table after one complete run from empty."""
-    store = fresh_store(spark)
+    store = store or fresh_store(spark)
     OrderAnalytics(spark, Inputs(spark, source_dir), store).run()
     return stored_row_counts(store)
 
 
+def published_tables_profile(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Run every layer, make its tables readable by name in SQL, and count the rows,
+    nulls and distinct values of each of their columns."""
+    store = store or fresh_store(spark)
+    OrderAnalytics(spark, Inputs(spark, source_dir), store).run()
+    return profile.profile_tables({name: spark.table(name) for name in publish_tables(store)}, not_counted=("sentiment",))
+
+
 # Order analytics.
 
 
@@ -406,10 +425,17 @@ def payload_unknown_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 # Data quality.
 
 
-def rejected_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+def rejected_messages(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Every record that yields no silver line, stored as a quarantine table."""
     rejected = quality.rejected_messages(spread(Inputs(spark, source_dir).order_topic()))
-    return fresh_store(spark).replace(rejected, "rejected_messages")
+    return (store or fresh_store(spark)).replace(rejected, "rejected_messages")
+
+
+def recovered_order_lines(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Lines of rejected messages that only have the wrong shape, stored as a table that
+    can be added to the silver lines."""
+    lines = recovery.recovered_order_lines(spread(Inputs(spark, source_dir).order_topic()))
+    return (store or fresh_store(spark)).replace(lines, "recovered_order_lines")
 
 
 def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -470,10 +496,10 @@ def review_coverage_by_restaurant(spark: SparkSession, source_dir: str) -> DataF
     return reviews.review_coverage_by_restaurant(_silver(inputs), inputs.reviews())
 
 
-def sentiment_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
+def sentiment_model_training(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Fit the rating-trained classifier, store it, and store its predictions
     for the later reviews."""
-    store = fresh_store(spark)
+    store = store or fresh_store(spark)
     review_rows = Inputs(spark, source_dir).reviews()
     model = sentiment_model.train_sentiment_model(review_rows, store.location("sentiment_model"))
     predictions = sentiment_model.predict_sentiment(model, review_rows)
@@ -516,8 +542,8 @@ def fee_gap_by_order_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.fee_gap_by_order_type(_parsed(Inputs(spark, source_dir)))
 
 
-def sentiment_trend_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+def sentiment_trend_by_restaurant(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Monthly sentiment mix per restaurant, from the stored labelled reviews."""
-    store = fresh_store(spark)
+    store = store or fresh_store(spark)
     labelled = store.replace(label_reviews(spread(Inputs(spark, source_dir).reviews())), "reviews_with_sentiment")
     return reviews.sentiment_trend_by_restaurant(labelled)

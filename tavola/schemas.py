@@ -15,6 +15,15 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+STATUS_CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("new_status", T.StringType()),
+        T.StructField("changed_at", T.TimestampType()),
+    ]
+)
+
 ITEM_SCHEMA = T.StructType(
     [
         T.StructField("item_id", T.StringType()),

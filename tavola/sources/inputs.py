@@ -1,5 +1,5 @@
-"""The input tables: the order topic and the customer, restaurant, menu and
-review tables, each stored as Parquet named ``<name>.parquet`` under one folder
+"""The input tables: the order topic, the orders' status changes and the customer,
+restaurant, menu and review tables, each stored as Parquet named ``<name>.parquet`` under one folder
 (a single file or a folder of part files)."""
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from tavola.schemas import (
     DIM_RESTAURANTS_SCHEMA,
     RECORD_SCHEMA,
     REVIEW_SCHEMA,
+    STATUS_CHANGE_SCHEMA,
 )
 
 ORDER_TOPIC = "order_topic"
+STATUS_CHANGES = "order_status_changes"
 DIM_CUSTOMERS = "dim_customers"
 DIM_RESTAURANTS = "dim_restaurants"
 DIM_MENU_ITEMS = "dim_menu_items"
@@ -24,6 +26,7 @@ REVIEWS = "reviews"
 
 SCHEMAS = {
     ORDER_TOPIC: RECORD_SCHEMA,
+    STATUS_CHANGES: STATUS_CHANGE_SCHEMA,
     DIM_CUSTOMERS: DIM_CUSTOMERS_SCHEMA,
     DIM_RESTAURANTS: DIM_RESTAURANTS_SCHEMA,
     DIM_MENU_ITEMS: DIM_MENU_ITEMS_SCHEMA,
@@ -47,6 +50,9 @@ class Inputs:
     def order_topic(self) -> DataFrame:
         return self.table(ORDER_TOPIC)
 
+    def status_changes(self) -> DataFrame:
+        return self.table(STATUS_CHANGES)
+
     def customers(self) -> DataFrame:
         return self.table(DIM_CUSTOMERS)
 

@@ -9,13 +9,15 @@ instead each run writes a new snapshot folder and only then appends its name to
 the table's commit log. Readers take the newest committed snapshot, so they see
 either the old table or the new one, never a partial one. With
 ``fmt="delta"`` the table format's own atomic overwrite is used instead.
+
+``publish`` gives a table a name in the session's catalog, for users of SQL.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +34,23 @@ def _stamp() -> str:
 
 @dataclass(frozen=True)
 class TableStore:
+    """Layer tables under the folder ``root``.
+
+    ``keep`` is the number of snapshots to keep of each replaced table (all if None).
+    Older ones are removed as soon as a new one is committed, but only those that this
+    store object wrote itself: ``old_snapshots`` lists those of earlier runs, for the
+    clean-up rules of the storage. A DataFrame over a removed snapshot can't be read
+    any more, so keep as many as the longest reader needs."""
+
     spark: SparkSession
     root: str
     fmt: str = "parquet"
+    keep: int | None = None
+    _written: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def __post_init__(self):
+        if self.keep is not None and self.keep < 1:
+            raise ValueError("a store keeps at least one snapshot of each table")
 
     def location(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -53,8 +69,33 @@ class TableStore:
         df.write.parquet(f"{loc}/{snapshot}")
         commit = self.spark.range(1).select(F.lit(snapshot).alias("snapshot"))
         commit.write.mode("append").json(f"{loc}/{COMMITS}")
+        self._written.setdefault(name, []).append(snapshot)
+        self._remove_old(name)
         return self.spark.read.schema(df.schema).parquet(f"{loc}/{snapshot}")
 
+    def _remove_old(self, name: str) -> None:
+        written = self._written[name]
+        while self.keep is not None and len(written) > self.keep:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location(name)}/{written.pop(0)}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def old_snapshots(self, name: str, keep: int) -> list[str]:
+        """Paths of all committed snapshots but the ``keep`` newest, oldest first; some may
+        be removed already."""
+        commits = self.spark.read.schema("snapshot string").json(f"{self.location(name)}/{COMMITS}")
+        names = [r["snapshot"] for r in commits.orderBy("snapshot").collect()]
+        return [f"{self.location(name)}/{x}" for x in names[: max(len(names) - keep, 0)]]
+
+    def publish(self, name: str, appended: bool) -> None:
+        """Make the table readable in SQL under its name, in the current database.
+
+        The name is a view of the table's files: of the newest snapshot, or of all
+        committed batches of an appended table. Publish a replaced table after each run."""
+        folder = self.location(name)
+        if self.fmt == "parquet" and not appended:
+            folder += f"/{self.current_snapshot(name)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM {self.fmt}.`{folder}`")
+
     def current_snapshot(self, name: str) -> str | None:
         """Name of the newest committed snapshot, or None when there is none."""
         try:
