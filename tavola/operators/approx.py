@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.time import utc_hour
-from tavola.operators.quality import gives_lines
+from tavola.operators.silver import gives_lines
 
 # Sketch sizes (log2 of buckets). The relative standard error is about
 # 1.04 / sqrt(2 ** lg_k): 0.8% at 14 and 0.4% at 16, so five standard errors

@@ -16,10 +16,13 @@ def customer_recency(lines: DataFrame) -> DataFrame:
     restaurants, and spend over all lines (re-deliveries included)."""
     return (
         lines.where(F.col("customer_id").isNotNull())
+        # One row for each order, as two distinct counts multiply the rows.
+        .groupBy("customer_id", "restaurant_id", "order_id")
+        .agg(F.min("order_timestamp").alias("first"), F.max("order_timestamp").alias("last"), F.sum("subtotal").alias("subtotal"))
         .groupBy("customer_id")
         .agg(
-            F.min("order_timestamp").alias("first_order_at"),
-            F.max("order_timestamp").alias("last_order_at"),
+            F.min("first").alias("first_order_at"),
+            F.max("last").alias("last_order_at"),
             F.count_distinct("order_id").alias("total_orders"),
             F.count_distinct("restaurant_id").alias("restaurants"),
             F.sum("subtotal").alias("total_spend"),

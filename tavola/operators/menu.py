@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tavola.functions.payload import non_null_quantity_sum
 from tavola.functions.text import label_key
 from tavola.functions.time import utc_week_start
-from tavola.operators.silver import has_lines
+from tavola.operators.silver import gives_lines
 from tavola.session import ensure_checkpoint_dir
 
 
@@ -98,7 +98,7 @@ def basket_size_distribution(parsed: DataFrame) -> DataFrame:
     """Messages and units per number of lines a message gives (re-deliveries
     count once per delivery). Computed from the items arrays, with no explode."""
     return (
-        has_lines(parsed)
+        parsed.where(gives_lines())
         .select(F.size("items").alias("basket_size"), non_null_quantity_sum(F.col("items")).alias("units"))
         .groupBy("basket_size")
         .agg(F.count(F.lit(1)).alias("messages"), F.sum("units").alias("units"))

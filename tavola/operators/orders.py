@@ -21,28 +21,28 @@ def _orders_and_revenue():
     return [F.count_distinct("order_id").alias("total_orders"), F.sum("subtotal").alias("total_revenue")]
 
 
-def revenue_by_city(enriched: DataFrame) -> DataFrame:
-    """Distinct orders, restaurants and revenue per (country, restaurant city),
-    compared trimmed and case-insensitively."""
-    return enriched.groupBy(
-        label_key(F.col("country")).alias("country"), label_key(F.col("restaurant_city")).alias("restaurant_city")
-    ).agg(
-        F.count_distinct("restaurant_id").alias("restaurants"),
-        *_orders_and_revenue(),
+def _revenue_by_place(enriched: DataFrame, places: list[str], counted: str, name: str) -> DataFrame:
+    """Orders, revenue and distinct values of ``counted`` per place, compared trimmed and
+    case-insensitively. Two distinct counts multiply the rows, so the lines become one
+    row for each order first."""
+    per_order = enriched.groupBy(*[label_key(F.col(x)).alias(x) for x in places], counted, "order_id").agg(
+        F.sum("subtotal").alias("subtotal")
     )
+    return per_order.groupBy(*places).agg(F.count_distinct(counted).alias(name), *_orders_and_revenue())
+
+
+def revenue_by_city(enriched: DataFrame) -> DataFrame:
+    """Distinct orders, restaurants and revenue per (country, restaurant city)."""
+    return _revenue_by_place(enriched, ["country", "restaurant_city"], "restaurant_id", "restaurants")
 
 
 def revenue_by_country(enriched: DataFrame) -> DataFrame:
-    return enriched.groupBy(label_key(F.col("country")).alias("country")).agg(
-        F.count_distinct("customer_id").alias("customers"), *_orders_and_revenue()
-    )
+    return _revenue_by_place(enriched, ["country"], "customer_id", "customers")
 
 
 def customer_city_revenue(enriched: DataFrame) -> DataFrame:
     """Distinct customers, orders and revenue by the city customers live in."""
-    return enriched.groupBy(label_key(F.col("customer_city")).alias("customer_city")).agg(
-        F.count_distinct("customer_id").alias("customers"), *_orders_and_revenue()
-    )
+    return _revenue_by_place(enriched, ["customer_city"], "customer_id", "customers")
 
 
 def orders_by_hour_per_restaurant(lines: DataFrame) -> DataFrame:

@@ -10,20 +10,13 @@ from pyspark.sql import functions as F
 from tavola.functions.payload import line_revenue, payload_text
 from tavola.functions.text import is_blank
 from tavola.functions.time import iso_timestamp
-from tavola.operators.silver import parse_records
+from tavola.operators.silver import gives_lines, parse_records
 from tavola.schemas import REVIEW_COLUMNS
 
 # Money differences up to half a cent are rounding, not mismatches.
 MONEY_TOLERANCE = 0.005
 
 
-def gives_lines(order_id: Column | None = None, items: Column | None = None) -> Column:
-    """True when a parsed record yields at least one silver line."""
-    order_id = F.col("order_id") if order_id is None else order_id
-    items = F.col("items") if items is None else items
-    return order_id.isNotNull() & F.coalesce(F.size(items) > 0, F.lit(False))
-
-
 def rejection_reason(value: Column, is_object: Column, order_id: Column, items: Column) -> Column:
     """Why a parsed record yields no silver line (the first reason that
     applies), or null when it yields lines."""

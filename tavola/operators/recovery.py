@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.payload import payload_text
-from tavola.operators.quality import gives_lines
-from tavola.operators.silver import lines_from_parsed, parse_records
+from tavola.operators.silver import gives_lines, lines_from_parsed, parse_records
 from tavola.schemas import ORDER_KEYS, SILVER_COLUMNS
 from tavola.session import ensure_checkpoint_dir
 

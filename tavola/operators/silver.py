@@ -7,7 +7,7 @@ each runs as one narrow stage with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.payload import item_count, parse_order
@@ -89,9 +89,9 @@ def orders_parsed(records: DataFrame) -> DataFrame:
     )
 
 
-def has_lines(parsed: DataFrame) -> DataFrame:
-    """Parsed records that give at least one silver line."""
-    return parsed.where(F.col("order_id").isNotNull() & F.coalesce(F.size(F.col("items")) > 0, F.lit(False)))
+def gives_lines() -> Column:
+    """True when a parsed record yields at least one silver line."""
+    return F.col("order_id").isNotNull() & F.coalesce(F.size("items") > 0, F.lit(False))
 
 
 # Reference SQL (DuckDB) for the silver lines, as common table expressions over

@@ -8,6 +8,7 @@ checkpoint folder."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -501,7 +502,7 @@ def sentiment_model_training(spark: SparkSession, source_dir: str, store: TableS
     for the later reviews."""
     store = store or fresh_store(spark)
     review_rows = Inputs(spark, source_dir).reviews()
-    model = sentiment_model.train_sentiment_model(review_rows, store.location("sentiment_model"))
+    model = sentiment_model.train_sentiment_model(review_rows, store.location(f"sentiment_model-{uuid.uuid4().hex}"))
     predictions = sentiment_model.predict_sentiment(model, review_rows)
     return store.replace(predictions, "review_sentiment_predictions")
 

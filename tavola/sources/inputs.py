@@ -80,16 +80,13 @@ class Inputs:
         return reader.parquet(f"{self.root.rstrip('/')}/{name}.[p]arquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the
-    cluster's parallelism) before expensive per-row work such as parsing.
-
-    A table stored as a few large files arrives in a few scan partitions,
-    which would leave most cores idle. When the scan already has enough
-    partitions (the normal case for a large table) this returns the input
-    unchanged and adds no shuffle.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
+# Session setting: tasks that parse a table read in batch. Set it where tables are
+# stored as fewer files than there are cores; without it, nothing is shuffled.
+PARSE_TASKS = "spark.tavola.parseTasks"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """The rows dealt to ``PARSE_TASKS`` tasks, for expensive work on each row such as
+    parsing; as they are read if that isn't set."""
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tavola.functions.payload import line_revenue
 from tavola.functions.text import is_blank, label_key
 from tavola.functions.time import iso_timestamp
-from tavola.operators.silver import has_lines, parse_records
+from tavola.operators.silver import gives_lines, parse_records
 from tavola.sources.store import TableStore
 from tavola.streaming.runner import compact_changes, drain_updates
 
@@ -19,7 +19,7 @@ ORDER_STATE = "order_current_state"
 def order_events(records: DataFrame, changes: DataFrame) -> DataFrame:
     """Both streams as one, by order id. Each row fills ``message`` or ``change``, which
     start with what makes one newer than another."""
-    parsed = has_lines(parse_records(records)).where(F.col("order_id") != "")
+    parsed = parse_records(records).where(gives_lines() & (F.col("order_id") != ""))
     message = F.struct(
         "kafka_timestamp",
         "partition",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.payload import line_revenue
 from tavola.functions.time import iso_timestamp
-from tavola.operators.silver import has_lines, parse_records
+from tavola.operators.silver import gives_lines, parse_records
 from tavola.sources.store import TableStore
 from tavola.streaming.runner import compact_changes, drain_to_table, drain_updates
 
@@ -31,7 +31,7 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     """One row per distinct non-empty order id among records that give lines:
     the first delivery, with its line count and revenue. Re-delivered copies are
     dropped however late they arrive, so the seen ids stay in the state store."""
-    parsed = has_lines(parse_records(records, keep=()))
+    parsed = parse_records(records, keep=()).where(gives_lines())
     orders = parsed.where(F.col("order_id") != "").select(
         "order_id",
         iso_timestamp(F.col("timestamp")).alias("order_timestamp"),

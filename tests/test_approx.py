@@ -5,8 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from tavola.functions.time import iso_timestamp, seconds_between, utc_date, utc_hour
-from tavola.operators.quality import gives_lines
-from tavola.operators.silver import parse_records
+from tavola.operators.silver import gives_lines, parse_records
 from tavola.plans import jobs
 from tavola.sources.inputs import Inputs
 from tests.conftest import data_dir

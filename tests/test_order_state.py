@@ -6,8 +6,7 @@ import os
 import pytest
 
 from tavola.functions.payload import line_revenue
-from tavola.operators.quality import gives_lines
-from tavola.operators.silver import parse_records
+from tavola.operators.silver import gives_lines, parse_records
 from tavola.plans import jobs
 from tavola.schemas import RECORD_SCHEMA, STATUS_CHANGE_SCHEMA
 from tavola.sources.store import TableStore
