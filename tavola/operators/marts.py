@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.time import utc_hour
-from tavola.operators.ranking import global_rank
+from tavola.operators.ranking import global_rank, money_order
 
 RESTAURANT_GROUP = ["restaurant_id", "restaurant_name", "restaurant_city", "country"]
 CUSTOMER_GROUP = ["customer_id", "customer_name", "customer_city"]
@@ -83,7 +83,7 @@ def restaurant_revenue_ranking(revenue: DataFrame) -> DataFrame:
     """Every row of the restaurant revenue mart with its 1-based position by
     revenue descending (null last), ties broken by the group columns ascending
     with nulls first."""
-    order = [F.col("total_revenue").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in RESTAURANT_GROUP]
+    order = [money_order(F.col("total_revenue")).desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in RESTAURANT_GROUP]
     ranked = global_rank(revenue, order, "revenue_rank")
     return ranked.select(
         "revenue_rank", *RESTAURANT_GROUP, "total_orders", "total_revenue", "avg_item_revenue"
@@ -126,7 +126,7 @@ FROM ({CUSTOMER_ORDER_PATTERNS_SQL}) p
 QUALIFY customer_rank <= 10"""
 
 RESTAURANT_REVENUE_RANKING_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, restaurant_id ASC NULLS FIRST,
+SELECT CAST(row_number() OVER (ORDER BY round(total_revenue, 6) DESC NULLS LAST, restaurant_id ASC NULLS FIRST,
            restaurant_name ASC NULLS FIRST, restaurant_city ASC NULLS FIRST, country ASC NULLS FIRST)
            AS INTEGER) AS revenue_rank,
        restaurant_id, restaurant_name, restaurant_city, country, total_orders, total_revenue, avg_item_revenue

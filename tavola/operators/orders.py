@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.text import label_key
 from tavola.functions.time import utc_date, utc_hour, utc_weekday
-from tavola.operators.ranking import global_rank
+from tavola.operators.ranking import global_rank, money_order
 from tavola.session import ensure_checkpoint_dir
 
 
@@ -103,7 +103,7 @@ def restaurant_revenue_share(lines: DataFrame) -> DataFrame:
     )
     ranked = global_rank(
         shared,
-        [F.col("revenue").desc(), F.col("restaurant_id").asc()],
+        [money_order(F.col("revenue")).desc(), F.col("restaurant_id").asc()],
         "revenue_rank",
         running_sum=("share", "cumulative_share"),
     )
@@ -206,8 +206,8 @@ RESTAURANT_REVENUE_SHARE_SQL = """
     SELECT restaurant_id, revenue, revenue / sum(revenue) OVER () AS share FROM rev
 )
 SELECT restaurant_id, revenue, share,
-       CAST(row_number() OVER (ORDER BY revenue DESC, restaurant_id) AS INTEGER) AS revenue_rank,
-       sum(share) OVER (ORDER BY revenue DESC, restaurant_id ROWS UNBOUNDED PRECEDING) AS cumulative_share
+       CAST(row_number() OVER (ORDER BY round(revenue, 6) DESC, restaurant_id) AS INTEGER) AS revenue_rank,
+       sum(share) OVER (ORDER BY round(revenue, 6) DESC, restaurant_id ROWS UNBOUNDED PRECEDING) AS cumulative_share
 FROM shares"""
 
 REVENUE_BY_ORDER_ATTRIBUTES_SQL = """

@@ -20,6 +20,12 @@ _PART = "__range_part"
 _POS = "__range_pos"
 
 
+def money_order(total: Column) -> Column:
+    """A sum of money to sort by. The last digits of a sum of doubles depend on the order
+    of its terms, so equal sums would otherwise not always tie."""
+    return F.round(total, 6)
+
+
 def _offsets_map(values: dict[int, float | int], cast: str) -> Column:
     if not values:
         return F.create_map().cast(f"map<int,{cast}>")

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tavola.operators.marts import restaurant_revenue_ranking
 from tavola.operators.ranking import global_rank
 
 
@@ -21,3 +22,14 @@ def test_rank_and_running_sum_match_sorting(spark):
     for row, (_, v) in zip(got, expected):
         running += v or 0.0
         assert abs(row.cum - running) < 1e-9
+
+
+def test_equal_revenue_ties_whatever_the_order_of_summing(spark):
+    rows = [("R1", "B", 0.1 + 0.2 + 0.3), ("R1", "A", 0.3 + 0.2 + 0.1)]
+    assert rows[0][2] != rows[1][2]
+    columns = "restaurant_id string, restaurant_name string, total_revenue double"
+    marts_rows = spark.createDataFrame(rows, columns).selectExpr(
+        "*", "'X' AS restaurant_city", "'Y' AS country", "1L AS total_orders", "0.2D AS avg_item_revenue"
+    )
+    ranked = restaurant_revenue_ranking(marts_rows).collect()
+    assert {r.restaurant_name: r.revenue_rank for r in ranked} == {"A": 1, "B": 2}
