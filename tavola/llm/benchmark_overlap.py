@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tavola.llm.shared import free_name
+from tavola.llm.shared import free_name, stored
 from tavola.llm.text_bytes import LOWER, Texts, slices, words
 
 # Word bytes: digits, a-z (and A-Z, which are lower-cased) and all non-ASCII.
@@ -108,6 +109,22 @@ def _merged(spans: str) -> str:
     )
 
 
+def passage_sets(
+    docs: DataFrame, benchmark: DataFrame, width: int, whole_windows_only: bool, broadcast_bytes: int
+) -> Iterator[tuple[Broadcast, int]]:
+    """The benchmark's passages in parts of about ``broadcast_bytes`` of text, each with
+    the number of parts."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = -(-total // broadcast_bytes) or 1
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    for part in range(parts):
+        own = PassageSet([(r.item_id, r.text) for r in items.where(F.col("part") == part).collect()], width)
+        if whole_windows_only:
+            own.windows = {k: v for k, v in own.windows.items() if k == width}
+        yield docs.sparkSession.sparkContext.broadcast(own), parts
+
+
 def benchmark_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -125,16 +142,8 @@ def benchmark_overlap(
     ``items`` (sorted item ids). Null or empty texts have no words and no hits;
     items with a null id or no words take no part; other columns are ignored.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-total // broadcast_bytes) or 1
-    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
-    context, out = docs.sparkSession.sparkContext, None
-    for part in range(parts):
-        own = PassageSet([(r.item_id, r.text) for r in items.where(F.col("part") == part).collect()], width)
-        if whole_windows_only:
-            own.windows = {k: v for k, v in own.windows.items() if k == width}
-        passages = context.broadcast(own)
+    out = None
+    for passages, parts in passage_sets(docs, benchmark, width, whole_windows_only, broadcast_bytes):
 
         def scan(batches: Iterator[pa.RecordBatch], passages=passages) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -162,17 +171,30 @@ def benchmark_overlap(
     )
 
 
-def without_benchmark_documents(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """``docs`` without the documents that hold ``width`` consecutive words of a
+def without_benchmark_documents(docs: DataFrame, benchmark: DataFrame, width: int = 10, broadcast_bytes: int = 16 << 20) -> DataFrame:
+    """``docs`` without the rows whose text holds ``width`` consecutive words of a
     benchmark item. Items of fewer words decide nothing here: they are too short
-    to tell a leak from ordinary text."""
-    leaks = benchmark_overlap(docs, benchmark, width, whole_windows_only=True).where("size(items) > 0")
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    to tell a leak from ordinary text. Each row is judged where it is read, so nothing
+    is shuffled, and rows without an id are judged too."""
+    at = docs.columns.index("text")
+    for part, (passages, parts) in enumerate(passage_sets(docs, benchmark, width, True, broadcast_bytes), 1):
+
+        def keep(batches: Iterator[pa.RecordBatch], passages=passages) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for texts in slices(batch.column(at)):
+                    clean = [not items for _, _, items in passages.value.scan(texts)]
+                    yield batch.slice(texts.first, len(texts)).filter(pa.array(clean, pa.bool_()))
+
+        kept = docs.mapInArrow(keep, docs.schema)
+        # Stored between parts, so that a task holds one part of the benchmark at a time.
+        docs = kept if part == parts else stored(kept, "clean")
+    return docs
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """``docs`` with the hit words cut out of ``text``; everything else stays."""
-    leaks = benchmark_overlap(docs, benchmark, width, whole_windows_only=True).where("size(items) > 0")
+    """``docs`` with the hit words cut out of ``text``; everything else stays. Rows
+    with a null id stay as they are; repeated rows are each cut."""
+    leaks = benchmark_overlap(docs, benchmark, width, whole_windows_only=True).where("size(items) > 0").dropDuplicates(["doc_id"])
     hit = free_name(docs, "hit_spans")
     cut = F.expr(
         f"array_join(transform(sequence(0, size({hit})), i -> substring(text, "

@@ -243,7 +243,8 @@ def without_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     are judged on the input and never cross documents. Returns ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept`` (the remaining bytes; a
     cut may fall inside a character). Null and empty texts have no bytes; rows with a
-    null id are left out; other columns are ignored.
+    null id are left out; of repeated rows, one counts as the earliest; other columns are
+    ignored.
     """
     packed = packs(docs)
     total = packed.agg(F.sum(F.element_at("bounds", -1))).first()[0] or 0

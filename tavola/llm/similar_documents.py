@@ -260,7 +260,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     intersection of their sets is at least ``percent`` hundredths of the union. Returns
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
     Null, empty and blank texts have no n-grams and link with nothing; rows with a null
-    id are left out; other columns are ignored.
+    id are left out; repeated rows each give a row; other columns are ignored.
     """
     rows = stored(shared_shingles(docs, width, percent), "shingles")
     may = rows.where("tokens is not null")
@@ -273,5 +273,5 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     sets = stored(may.join(copies, "doc_id", "left_anti"), "sets")
     found = components(links(sets, percent))
     named = copies.join(found, copies["first"] == found["node"], "left").select("doc_id", F.coalesce("component", "first").alias("component_id"))
-    named = named.union(found)
+    named = named.union(found).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return rows.select("doc_id", "n_shingles").join(named, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -217,6 +217,14 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without those that score ``threshold`` or more."""
-    toxic = toxicity_scores(docs, model).where(F.col("score") >= threshold)
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text scores above ``threshold``; a model that saw no
+    labels removes nothing. Each row is judged where it is read, so nothing is shuffled,
+    and rows without an id are judged too."""
+    known, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column(at)):
+                yield batch.slice(texts.first, len(texts)).filter(pa.array(known.value.score(texts) <= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
