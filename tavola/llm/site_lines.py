@@ -2,8 +2,8 @@
 
 For each site, the pages that hold a line are counted and divided by the site's
 pages. Lines above a ratio are boilerplate there, while the same line on another
-site may stay. Pages with the same text count as one, so a copied article is not
-taken for boilerplate.
+site may stay. Copies and near copies of a page count as one, so a copied article is
+not taken for boilerplate.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.llm.shared import free_name, stored
+from tavola.llm.similar_documents import similar_documents
 
 
 def _lines(text: Column) -> Column:
@@ -24,34 +25,38 @@ def _key(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """Per site (column ``site``), the hashes of its boilerplate lines.
 
     A line is boilerplate when at least ``min_pages`` pages of the site hold it and
-    their share of the site's pages exceeds ``ratio``. A site has at most (mean
+    their share of the site's pages exceeds ``ratio``. Pages that are near copies of
+    each other (see ``similar_documents``) hold it once. A site has at most (mean
     lines of a page) / ``ratio`` such lines, so its list is short however many
     pages it has.
     """
     pages = docs.where("text is not null").select(
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
-        F.xxhash64("text").alias("page"),
+        "text",
         F.array_distinct(F.filter(F.transform(_lines(F.col("text")), _key), lambda x: x.isNotNull())).alias("lines"),
     )
     # Null stands for the page itself, so one pass counts pages and lines.
-    rows = pages.select("site", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line"))
+    rows = pages.select("site", F.xxhash64("text").alias("page"), F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line"))
     counts = rows.distinct().groupBy("site", "line").count()
     totals = counts.where("line is null").select("site", F.col("count").alias("pages"))
-    return (
-        counts.where((F.col("count") >= min_pages) & F.col("line").isNotNull())
-        .join(totals, "site")
-        .where(F.col("count") > ratio * F.col("pages"))
-        .groupBy("site")
-        .agg(F.collect_list("line").alias("lines"))
-    )
+    often = (F.col("count") >= min_pages) & (F.col("count") > ratio * F.col("pages"))
+    repeated = counts.where((F.col("count") >= min_pages) & F.col("line").isNotNull()).join(totals, "site").where(often)
+    repeated = stored(repeated.groupBy("site", "pages").agg(F.collect_list("line").alias("repeated")), "repeated-lines")
+    # Only pages with such lines have to be compared to find the copies among them.
+    holders = pages.join(repeated, "site").withColumn("lines", F.array_intersect("lines", "repeated")).where("size(lines) > 0")
+    holders = stored(holders.select(F.monotonically_increasing_id().alias("doc_id"), "site", "pages", "text", "lines"), "line-holders")
+    articles = similar_documents(holders.select("doc_id", "text")).select("doc_id", "component_id")
+    held = holders.select("doc_id", "site", "pages", F.explode("lines").alias("line")).join(articles, "doc_id")
+    held = held.select("site", "pages", "line", "component_id").distinct().groupBy("site", "pages", "line").count()
+    return held.where(often).groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 
 def without_boilerplate(
-    docs: DataFrame, site: str = "source", ratio: float = 0.05, min_pages: int = 5, max_loss: float = 0.5, counts: bool = False
+    docs: DataFrame, site: str = "source", ratio: float = 0.01, min_pages: int = 5, max_loss: float = 0.5, counts: bool = False
 ) -> DataFrame:
     """``docs`` with the boilerplate lines of each site removed from ``text``.
 

@@ -126,6 +126,18 @@ def test_site_lines(spark, nothing):
     assert without_boilerplate(nothing).count() == 0
 
 
+def test_rare_site_lines_go_and_near_copies_stay(spark):
+    # All texts are made up for this test.
+    rng = random.Random(8)
+    line = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    article = [line(15) for _ in range(8)]
+    own = {k: line(60) for k in range(400)}
+    rows = [(k, f"Site head\n{x}\nSite foot" if k < 12 else x, "s", 1, "t", "site") for k, x in own.items()]
+    rows += [(400 + k, "\n".join(article[: k % 8] + [f"edit{k} {article[k % 8]}"] + article[k % 8 + 1 :]), "s", 1, "t", "site") for k in range(40)]
+    got = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == own | {r[0]: r[1] for r in rows if r[0] >= 400}
+
+
 def test_sharding(spark, docs, texts, nothing, scratch):
     rows = shard_documents(docs, 4, map_path=f"{scratch}/map").collect()
     assert {r.doc_id: r.size for r in rows} == {k: len(t.encode()) + 8 for k, t in texts.items()}
