@@ -56,13 +56,11 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.01
 
 
 def without_boilerplate(
-    docs: DataFrame, site: str = "source", ratio: float = 0.01, min_pages: int = 5, max_loss: float = 0.5, counts: bool = False
+    docs: DataFrame, site: str = "source", ratio: float = 0.01, min_pages: int = 5, counts: bool = False
 ) -> DataFrame:
     """``docs`` with the boilerplate lines of each site removed from ``text``.
 
-    A page that would lose more than ``max_loss`` of its characters stays whole: it
-    is a near copy of other pages rather than a page with boilerplate on it, and
-    which copy to keep is another step's decision. Blank lines are never counted or
+    They go whatever share of a page they make up. Blank lines are never counted or
     removed. Pages without a site form one site; null and empty texts, other columns
     and repeated rows stay as they are. With ``counts``, ``n_lines`` and ``n_dropped``
     follow the other columns.
@@ -77,10 +75,7 @@ def without_boilerplate(
     cut = joined.withColumn(lines, _lines(F.col("text"))).withColumn(
         kept, F.when(F.col(drop).isNull(), F.col(lines)).otherwise(F.filter(F.col(lines), stays))
     )
-    text = F.array_join(kept, "\n")
-    whole = F.length(text) < (1 - max_loss) * F.length("text")
-    cut = cut.withColumn(kept, F.when(whole, F.col(lines)).otherwise(F.col(kept)))
-    out = cut.withColumn("text", F.when(F.size(kept) < F.size(lines), text).otherwise(F.col("text")))
+    out = cut.withColumn("text", F.when(F.size(kept) < F.size(lines), F.array_join(kept, "\n")).otherwise(F.col("text")))
     more = [
         F.greatest(F.size(lines), F.lit(0)).alias("n_lines"),
         F.greatest(F.size(lines) - F.size(kept), F.lit(0)).alias("n_dropped"),

@@ -138,6 +138,12 @@ def test_rare_site_lines_go_and_near_copies_stay(spark):
     assert got == own | {r[0]: r[1] for r in rows if r[0] >= 400}
 
 
+def test_pages_that_are_mostly_site_lines_lose_them(spark):
+    rows = [(k, f"Home and news and sport and weather\nStory {k} of {k * k}.\nAll about this site", "s", 1, "t", "site") for k in range(20)]
+    got = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {k: f"Story {k} of {k * k}." for k in range(20)}
+
+
 def test_sharding(spark, docs, texts, nothing, scratch):
     rows = shard_documents(docs, 4, map_path=f"{scratch}/map").collect()
     assert {r.doc_id: r.size for r in rows} == {k: len(t.encode()) + 8 for k, t in texts.items()}
