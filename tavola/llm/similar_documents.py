@@ -216,6 +216,33 @@ def opened(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[rows_of], "b": label})[ids[rows_of] != label]
 
 
+def dealt(groups: DataFrame, visits: DataFrame, block_rows: int) -> DataFrame:
+    """Where documents are compared: ``doc_id``, ``host``, ``block``, ``guests``, ``member``.
+
+    ``groups`` has ``doc_id`` and ``group``; ``visits`` has ``group`` and the ``host``
+    group it visits. Members and visitors of a host are dealt into blocks of about
+    ``block_rows``. Each ``host``, ``block`` and ``guests`` holds one block of members
+    and at most one of visitors, however large a group is or however many visit it.
+    """
+    sizes = groups.groupBy("group").agg(F.count("*").alias("n"))
+    count = lambda n: F.ceil(n / block_rows).cast("int")
+    visitors = visits.join(sizes, "group").groupBy("host").agg(count(F.sum("n")).alias("guest_blocks"))
+    blocks = sizes.select(F.col("group").alias("host"), count(F.col("n")).alias("blocks")).join(visitors, "host", "left")
+    blocks = blocks.withColumn("guest_blocks", F.greatest(F.coalesce("guest_blocks", F.lit(1)), F.lit(1)))
+    block = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    at_home = groups.withColumnRenamed("group", "host").join(blocks, "host").withColumn("own", block("blocks"))
+    away = groups.join(visits, "group").join(blocks, "host").withColumn("guests", block("guest_blocks"))
+    # Blocks of other groups count from 0; a later block of the host itself is -1 - its number.
+    later = F.transform(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k > F.col("own")), lambda k: -1 - k)
+    meets = F.concat(F.sequence(F.lit(0), F.col("guest_blocks") - 1), later)
+    before = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k < F.col("own"))
+    return (
+        at_home.select("doc_id", "host", F.col("own").alias("block"), F.explode(meets).alias("guests"), F.lit(True).alias("member"))
+        .union(at_home.select("doc_id", "host", F.explode(before), -1 - F.col("own"), F.lit(False)))
+        .union(away.select("doc_id", "host", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "guests", F.lit(False)))
+    )
+
+
 def links(sets: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Enough links between ``sets`` (``doc_id``, ``n_shingles``, ``tokens``, ``marks``)
     to connect all that hang together."""
@@ -230,26 +257,14 @@ def links(sets: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> DataFr
     sized = meets.join(sizes, "group").join(sizes.toDF("other", "n_other"), "other")
     # The smaller group visits the larger one.
     larger = F.col("n") >= F.col("n_other")
-    visits = sized.select(F.when(larger, F.col("other")).otherwise(F.col("group")).alias("group"), F.when(larger, F.col("group")).otherwise(F.col("other")).alias("host"))
-    blocks = sizes.select(F.col("group").alias("host"), F.ceil(F.col("n") / block_rows).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    at_home = groups.withColumn("host", F.col("group")).join(blocks, "host")
-    # A member also visits the blocks behind its own.
-    places = (
-        at_home.select("doc_id", "host", block.alias("own"), F.explode(F.sequence(block, F.col("blocks") - 1)).alias("block"))
-        .select("doc_id", "host", "block", (F.col("own") == F.col("block")).alias("member"))
-        .union(
-            groups.join(visits, "group").join(blocks, "host")
-            .select("doc_id", "host", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(False))
-        )
-    )
+    visits = stored(sized.select(F.when(larger, F.col("other")).otherwise(F.col("group")).alias("group"), F.when(larger, F.col("group")).otherwise(F.col("other")).alias("host")), "visits")
     alone = sizes.where("n = 1").select(F.col("group").alias("host")).join(visits.select("host").distinct(), "host", "left_anti")
-    rows = places.join(alone, "host", "left_anti").join(sets.select("doc_id", "n_shingles", "tokens"), "doc_id")
+    rows = dealt(groups, visits, block_rows).join(alone, "host", "left_anti").join(sets.select("doc_id", "n_shingles", "tokens"), "doc_id")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return opened(rows, percent) if rows["member"].any() else pd.DataFrame({"a": [], "b": []})
 
-    return rows.groupBy("host", "block").applyInPandas(compare, "a long, b long")
+    return rows.groupBy("host", "block", "guests").applyInPandas(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tavola.llm import main_text as pages
 from tavola.llm.benchmark_overlap import benchmark_overlap, without_benchmark_documents, without_benchmark_passages
+from tavola.llm.components import components
 from tavola.llm.length_buckets import best_boundaries, pack_documents
 from tavola.llm.repeated_passages import without_repeats
 from tavola.llm.sharding import SlotMap, balanced, grown, shard_documents
-from tavola.llm.similar_documents import similar_documents
+from tavola.llm.similar_documents import dealt, links, shared_shingles, similar_documents
 from tavola.llm.site_lines import without_boilerplate
 from tavola.llm.toxicity import toxicity_scores, train, without_toxic
 from tavola.llm.vector_search import nearest_vectors
@@ -74,6 +75,23 @@ def test_similar_documents(docs, texts, nothing):
     assert similar_documents(nothing).count() == 0
 
 
+def test_large_groups_are_compared_in_blocks(spark):
+    groups = spark.createDataFrame([(k, 0 if k < 200 else k) for k in range(500)], "doc_id long, group long")
+    visits = spark.createDataFrame([(k, 0) for k in range(200, 500)], "group long, host long")
+    tasks, met = {}, set()
+    for r in dealt(groups, visits, 50).where("host = 0").collect():
+        tasks.setdefault((r.block, r.guests), []).append((r.doc_id, r.member))
+    for rows in tasks.values():
+        assert len(rows) < 150
+        met |= {(min(a, b), max(a, b)) for a, member in rows if member for b, _ in rows}
+    assert met >= {(a, b) for a in range(200) for b in range(a, 500)}
+    # Near copies of one made-up text, compared in blocks of 4.
+    text = [f"w{k}" for k in range(100)]
+    near = [(k, " ".join([*text[: 3 * k], f"new{k}", *text[3 * k + 1 :]])) for k in range(30)]
+    sets = shared_shingles(spark.createDataFrame(near, "doc_id long, text string"), 5, 75).where("tokens is not null")
+    assert {tuple(r) for r in components(links(sets, 75, 4)).collect()} == {(k, 0) for k in range(30)}
+
+
 def test_without_repeats(docs, texts, nothing):
     seen, expected = set(), {}
     for k, text in sorted(texts.items()):
