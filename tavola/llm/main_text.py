@@ -24,6 +24,13 @@ ASIDE_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|masthead|"
     r"cookies?|consent|notices?|popup|modal|newsletter|subscribe|login|share|sharing|social|related|comments?|comment-\w+|disqus_thread)(?=$|[\s_-])"
 )
+# Parts of a class that tell how an element is laid out rather than what it is.
+LAYOUT = re.compile(r"(?i)(?:^|[_-])(?:has|no|with|without)[_-]")
+# Parts of a page that some pages wrap around the article; their h1 may name the site.
+AROUND = frozenset("nav header footer aside dialog".split())
+ARTICLE = re.compile(r"<article(?=[\s/>])")
+MAIN = re.compile(r"<main(?=[\s/>])")
+MAIN_OR_TITLE = re.compile(r"<(?:main|h1)(?=[\s/>])")
 # Elements that stay inside a line; all others begin a new one.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup td th time tt u var wbr".split()
@@ -39,7 +46,26 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ("html", "body", "article", "main"):
         return False
-    return any(ASIDE_NAMES.search("".join(x)) for x in NAMES.findall(attributes))
+    return any(_names_aside("".join(x).split()) for x in NAMES.findall(attributes))
+
+
+def _names_aside(names: list[str]) -> bool:
+    """The first name says what an element is; further ones often say what stands
+    beside it ("content right-sidebar"), so they count only as a whole."""
+    if names and not LAYOUT.search(names[0]) and ASIDE_NAMES.search(names[0]):
+        return True
+    return any(ASIDE_NAMES.fullmatch(x) for x in names[1:])
+
+
+def _holds_article(lower: str, name: str, at: int, end: int) -> bool:
+    """Whether an element holds the page's main part, title or first article. Later
+    articles may be comments or teasers."""
+    if name in ASIDE and name not in AROUND and name != "form":
+        return False
+    if (MAIN if name in AROUND else MAIN_OR_TITLE).search(lower, at, end):
+        return True
+    inside = ARTICLE.search(lower, at, end)
+    return bool(inside) and not ARTICLE.search(lower, 0, at)
 
 
 def text_lines(page: str) -> list[str | None]:
@@ -67,7 +93,7 @@ def text_lines(page: str) -> list[str | None]:
         if not closes and name not in VOID and _is_aside(name, attributes, in_article):
             lower = lower or page.lower()
             end = _end_of(lower, name, at)
-            if end:
+            if end and not _holds_article(lower, name, at, end):
                 end_line()
                 lines.extend([None] * max(1, len(re.findall(r"<(?:p|li|div|tr|h\d)\b", lower[at:end]))))
                 at = end

@@ -276,3 +276,15 @@ def test_main_text():
     assert pages.main_text(page) == f"A & B\n\nFirst part goes on {'and on ' * 20}".strip() + "\n\nLast."
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<p></p>") == ""
     assert pages.main_text("<nav>never closed<p>Short text.") == "never closed\n\nShort text."
+
+
+def test_main_text_inside_layout_wrappers():
+    text = "A long story is told here. " * 8
+    for names in ("content right-sidebar", "layout has-sidebar", "post no-comments", "has-sidebar"):
+        assert pages.main_text(f"<div class='{names}'><p>{text}</p></div>") == text.strip()
+    for wrapper in ("div class=sidebar", "form", "div id=nav-page"):
+        for part in ("article", "main", "h1"):
+            page = f"<{wrapper}><{part}>Title</{part}><p>{text}</p></{wrapper.split()[0]}>"
+            assert pages.main_text(page) == f"Title\n\n{text.strip()}"
+    comments = f"<div class='widget comments'><article>{text}</article></div>"
+    assert pages.main_text(f"<article><p>{text}</p></article>{comments}") == text.strip()
