@@ -3,6 +3,7 @@
 The markup is stripped to lines of text, one for each block of the page. Menus,
 adverts and the like leave lines without a length. Where the text length summed over
 a few lines surges, the article begins; where it dives to nothing, the article ends.
+An article or main element that holds such text is kept with all its lines.
 """
 
 from __future__ import annotations
@@ -68,17 +69,18 @@ def _holds_article(lower: str, name: str, at: int, end: int) -> bool:
     return bool(inside) and not ARTICLE.search(lower, 0, at)
 
 
-def text_lines(page: str) -> list[str | None]:
+def text_lines(page: str) -> list[tuple[str | None, int]]:
     """The page's text by blocks, each on one line; None for a block of a part
-    that holds no article text."""
-    lines: list[str | None] = []
+    that holds no article text. With each line comes the number of the outermost
+    article or main element around it, 0 outside these."""
+    lines: list[tuple[str | None, int]] = []
     own: list[str] = []
-    at, in_article, lower = 0, False, None
+    at, depth, articles, lower = 0, 0, 0, None
 
     def end_line() -> None:
         if own:
             if line := " ".join(html.unescape("".join(own)).split()):
-                lines.append(line)
+                lines.append((line, articles if depth else 0))
             own.clear()
 
     while token := TOKEN.search(page, at):
@@ -89,13 +91,15 @@ def text_lines(page: str) -> list[str | None]:
             continue
         closes, attributes = bool(token[1] or token[4]), token[3] or token[6] or ""
         if name in ("article", "main"):
-            in_article = not closes
-        if not closes and name not in VOID and _is_aside(name, attributes, in_article):
+            end_line()
+            articles += not closes and not depth
+            depth = max(0, depth - 1) if closes else depth + 1
+        if not closes and name not in VOID and _is_aside(name, attributes, depth > 0):
             lower = lower or page.lower()
             end = _end_of(lower, name, at)
             if end and not _holds_article(lower, name, at, end):
                 end_line()
-                lines.extend([None] * max(1, len(re.findall(r"<(?:p|li|div|tr|h\d)\b", lower[at:end]))))
+                lines.extend([(None, 0)] * max(1, len(re.findall(r"<(?:p|li|div|tr|h\d)\b", lower[at:end]))))
                 at = end
                 continue
         if name not in INLINE:
@@ -126,9 +130,12 @@ def main_text(page: str | None, window: int = WINDOW_LINES, surge: int = SURGE)
     The lengths of ``window`` lines are summed from each line on. Text is kept from
     a line where the sum exceeds ``surge`` to where it is 0 again. If it never
     surges, as on a page with one short sentence, the stretch with the most text is
-    kept. Null, empty and text-free pages give an empty text.
+    kept. Where kept text lies in an article or main element, all text of that element
+    is kept, however short its lines and whatever part between them was left out. Null,
+    empty and text-free pages give an empty text.
     """
-    lines = text_lines(page or "")
+    found = text_lines(page or "")
+    lines = [line for line, _ in found]
     lengths = [len(x or "") for x in lines]
     stretches, begin = [], None
     for k in range(len(lines) + 1):
@@ -142,8 +149,9 @@ def main_text(page: str | None, window: int = WINDOW_LINES, surge: int = SURGE)
                 begin = None
     if not any(x[0] for x in stretches):
         stretches = [max(stretches)] if stretches else []
-    kept = [line for surged, _, start, end in stretches if surged or len(stretches) == 1 for line in lines[-start:end] if line]
-    return "\n\n".join(kept)
+    kept = {k for surged, _, start, end in stretches if surged or len(stretches) == 1 for k in range(-start, end)}
+    articles = {found[k][1] for k in kept} - {0}
+    return "\n\n".join(line for k, (line, article) in enumerate(found) if line and (k in kept or article in articles))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

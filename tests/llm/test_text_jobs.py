@@ -288,3 +288,12 @@ def test_main_text_inside_layout_wrappers():
             assert pages.main_text(page) == f"Title\n\n{text.strip()}"
     comments = f"<div class='widget comments'><article>{text}</article></div>"
     assert pages.main_text(f"<article><p>{text}</p></article>{comments}") == text.strip()
+
+
+def test_main_text_keeps_short_lines_of_an_article():
+    text = "A long story is told here. " * 8
+    skipped = f"<nav>{'<li>Part</li>' * 5}</nav>"
+    for name in ("article", "main"):
+        page = f"<p>Welcome</p>{skipped}<{name}><h1>Short title</h1>{skipped}<p>{text}</p>{skipped}<p>The end.</p></{name}>{skipped}<p>Imprint</p>"
+        assert pages.main_text(page) == f"Short title\n\n{text.strip()}\n\nThe end."
+    assert pages.main_text(f"<article><h1>Title</h1>{skipped}<p>Short text.</p></article>") == "Title\n\nShort text."
