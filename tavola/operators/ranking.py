@@ -42,10 +42,12 @@ def global_rank(
     rank_col: str,
     running_sum: tuple[str, str] | None = None,
     num_partitions: int | None = None,
+    rank_type: str = "int",
 ) -> DataFrame:
     """Add ``rank_col`` = 1-based position under ``order`` (which must be a total
     order for ranks to be unique), and optionally ``running_sum = (source, name)``:
-    the sum of ``source`` over this and all earlier rows.
+    the sum of ``source`` over this and all earlier rows. Tables that may hold over two
+    billion rows need ``rank_type="long"``.
 
     The range-partitioned rows are checkpointed so the per-partition counts and
     the final numbering read the same partitions.
@@ -72,7 +74,7 @@ def global_rank(
     out = staged.withColumn(
         rank_col,
         (F.element_at(_offsets_map(dict(zip(parts, counts)), "bigint"), F.col(_PART)) + F.col(_POS) + 1).cast(
-            "int"
+            rank_type
         ),
     )
     if running_sum:
