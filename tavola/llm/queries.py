@@ -14,6 +14,7 @@ from tavola.llm.sharding import shard_documents
 from tavola.llm.shared import shared_path
 from tavola.llm.similar_documents import similar_documents
 from tavola.llm.site_lines import without_boilerplate
+from tavola.llm.target_sampling import resample
 from tavola.llm.toxicity import toxicity_scores, train
 from tavola.llm.vector_search import nearest_vectors
 from tavola.llm.warc import read_warc, write_warc
@@ -94,3 +95,10 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches for every twentieth vector, among all others."""
     return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its likeness to the benchmark, and the rank of the quarter drawn
+    by it."""
+    found = resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
