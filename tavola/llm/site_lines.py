@@ -3,7 +3,8 @@
 For each site, the pages that hold a line are counted and divided by the site's
 pages. Lines above a ratio are boilerplate there, while the same line on another
 site may stay. Copies and near copies of a page count as one, so a copied article is
-not taken for boilerplate.
+not taken for boilerplate. Pages are compared by the lines of their own, as a long menu
+would make different stories look alike.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from tavola.llm.shared import free_name, stored
 from tavola.llm.similar_documents import similar_documents
 
+END_WORDS = 4
+OWN_WORDS = 5
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -25,30 +29,47 @@ def _key(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
+def _ends(line: Column) -> Column:
+    """Hashes of a line's first and last words. An edited copy of a line keeps one of them."""
+    plain = F.btrim(line, F.lit(" \t\r"))
+    return F.array(*[F.xxhash64(F.lit(k), F.substring_index(plain, " ", k)) for k in (END_WORDS, -END_WORDS)])
+
+
+def _own_text(text: Column, repeated: Column, ends: Column) -> Column:
+    """A page's lines that are neither repeated ones nor edited copies of these; the whole
+    text if they hold fewer than ``OWN_WORDS`` words."""
+    own = F.filter(_lines(text), lambda x: _key(x).isNotNull() & ~F.array_contains(repeated, _key(x)) & ~F.arrays_overlap(ends, _ends(x)))
+    joined = F.array_join(own, "\n")
+    return F.when(F.size(F.split(F.btrim(joined), r"\s+")) >= OWN_WORDS, joined).otherwise(text)
+
+
 def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """Per site (column ``site``), the hashes of its boilerplate lines.
 
     A line is boilerplate when at least ``min_pages`` pages of the site hold it and
     their share of the site's pages exceeds ``ratio``. Pages that are near copies of
-    each other (see ``similar_documents``) hold it once. A site has at most (mean
+    each other (see ``similar_documents``) by the lines of their own hold it once; a page
+    without such lines is compared as a whole. A site has at most (mean
     lines of a page) / ``ratio`` such lines, so its list is short however many
     pages it has.
     """
     pages = docs.where("text is not null").select(
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
         "text",
-        F.array_distinct(F.filter(F.transform(_lines(F.col("text")), _key), lambda x: x.isNotNull())).alias("lines"),
+        F.array_distinct(F.filter(F.transform(_lines(F.col("text")), lambda x: F.struct(_key(x).alias("line"), _ends(x).alias("ends"))), lambda x: x["line"].isNotNull())).alias("lines"),
     )
     # Null stands for the page itself, so one pass counts pages and lines.
-    rows = pages.select("site", F.xxhash64("text").alias("page"), F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line"))
-    counts = rows.distinct().groupBy("site", "line").count()
+    itself = F.array(F.struct(F.lit(None).cast("long").alias("line"), F.lit(None).cast("array<long>").alias("ends")))
+    rows = pages.select("site", F.xxhash64("text").alias("page"), F.inline(F.concat(itself, "lines")))
+    counts = rows.distinct().groupBy("site", "line", "ends").count()
     totals = counts.where("line is null").select("site", F.col("count").alias("pages"))
     often = (F.col("count") >= min_pages) & (F.col("count") > ratio * F.col("pages"))
     repeated = counts.where((F.col("count") >= min_pages) & F.col("line").isNotNull()).join(totals, "site").where(often)
-    repeated = stored(repeated.groupBy("site", "pages").agg(F.collect_list("line").alias("repeated")), "repeated-lines")
+    repeated = stored(repeated.groupBy("site", "pages").agg(F.collect_list("line").alias("repeated"), F.flatten(F.collect_list("ends")).alias("ends")), "repeated-lines")
     # Only pages with such lines have to be compared to find the copies among them.
-    holders = pages.join(repeated, "site").withColumn("lines", F.array_intersect("lines", "repeated")).where("size(lines) > 0")
-    holders = stored(holders.select(F.monotonically_increasing_id().alias("doc_id"), "site", "pages", "text", "lines"), "line-holders")
+    holders = pages.join(repeated, "site").withColumn("lines", F.array_intersect("lines.line", "repeated")).where("size(lines) > 0")
+    own = _own_text(F.col("text"), F.col("repeated"), F.col("ends")).alias("text")
+    holders = stored(holders.select(F.monotonically_increasing_id().alias("doc_id"), "site", "pages", own, "lines"), "line-holders")
     articles = similar_documents(holders.select("doc_id", "text")).select("doc_id", "component_id")
     held = holders.select("doc_id", "site", "pages", F.explode("lines").alias("line")).join(articles, "doc_id")
     held = held.select("site", "pages", "line", "component_id").distinct().groupBy("site", "pages", "line").count()

@@ -156,6 +156,22 @@ def test_rare_site_lines_go_and_near_copies_stay(spark):
     assert got == own | {r[0]: r[1] for r in rows if r[0] >= 400}
 
 
+def test_long_menus_go_and_the_stories_beside_them_stay(spark):
+    # All texts are made up for this test.
+    rng = random.Random(9)
+    line = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    menu, article = [line(8) for _ in range(40)], [line(15) for _ in range(8)]
+    stories = {k: line(25) for k in range(200)}
+    copies = {200 + k: [*article[: k % 8], article[k % 8].replace(" ", f" edit{k} ", 1), *article[k % 8 + 1 :]] for k in range(30)}
+    rows = [(k, "\n".join([*menu, x]), "s", 1, "t", "site") for k, x in stories.items()]
+    rows += [(k, "\n".join([*menu, *x]), "s", 1, "t", "site") for k, x in copies.items()]
+    cut = without_boilerplate(spark.createDataFrame(rows, DOCS))
+    got = {r.doc_id: r.text for r in cut.collect()}
+    assert got == stories | {k: "\n".join(x) for k, x in copies.items()}
+    groups = {r.doc_id: r.component_id for r in similar_documents(cut).collect()}
+    assert all(groups[k] == k for k in stories)
+
+
 def test_pages_that_are_mostly_site_lines_lose_them(spark):
     rows = [(k, f"Home and news and sport and weather\nStory {k} of {k * k}.\nAll about this site", "s", 1, "t", "site") for k in range(20)]
     got = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
