@@ -3,8 +3,8 @@
 Inner products become distances by one more component that gives all candidates the
 same length. The distance of every candidate to each pivot is computed once. For a
 query, the largest difference between its own and a candidate's pivot distances is a
-lower bound of their distance. Candidates are evaluated in the order of their bounds,
-until the next bound lies beyond the k-th best distance, so the result is exact.
+lower bound of their distance. Candidates with the lowest bounds are evaluated first, and
+then only those whose bound isn't beyond the k-th best distance, so the result is exact.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ PIVOT_SAMPLE = 2048
 QUERY_ROWS = 1024
 CANDIDATE_ROWS = 16_384
 SLACK = 1e-3
+# Candidates evaluated first, for each one wanted; queries that share a matrix product.
+FIRST = 4
+TOGETHER = 64
 
 
 def quantised(vector: Column, scale: int = 64) -> Column:
@@ -54,26 +57,36 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0.0, (a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T))
 
 
-def best_in_block(query: np.ndarray, own: int, bounds: np.ndarray, ids: np.ndarray, vectors: np.ndarray, longest: float, k: int) -> np.ndarray:
-    """Places of a query's ``k`` best candidates, ties to the smaller id."""
-    order = np.argsort(bounds)
-    places, scores, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 4 * k
-    square = query @ query + longest
-    while at < len(order):
-        if len(scores) == k:
-            # No farther candidate can reach the k-th score.
-            reach = np.sqrt(max(0.0, square - 2 * scores[-1])) * (1 + 1e-6) + SLACK
-            if bounds[order[at]] > reach:
-                break
-            step = min(step * 2, max(1, int(np.searchsorted(bounds[order[at : at + 2 * step]], reach, "right"))))
-        new = order[at : at + step]
-        at += len(new)
-        new = new[ids[new] != own]
-        places, scores = np.concatenate((places, new)), np.concatenate((scores, vectors[new] @ query))
-        first = np.lexsort((ids[places], -scores))[:k]
-        places, scores = places[first], scores[first]
-        step = max(step, 4 * k)
-    return places
+def highest(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` highest scores in order, ties to the smaller id."""
+    may = np.arange(len(scores))
+    if len(scores) > k:
+        may = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])
+    return may[np.lexsort((ids[may], -scores[may]))[:k]]
+
+
+def best_in_block(
+    queries: np.ndarray, own: np.ndarray, bounds: np.ndarray, ids: np.ndarray, vectors: np.ndarray, longest: float, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and scores of the ``k`` best candidates of each query, ties to the smaller id.
+
+    The candidates with the lowest bounds show how near the k-th best is at least; those
+    with bounds beyond that are done with. All others are scored in one product."""
+    may = np.ones(bounds.shape, bool)
+    if bounds.shape[1] > FIRST * k:
+        for query, own_id, bound, open_ in zip(queries, own, bounds, may, strict=True):
+            near = np.argpartition(bound, FIRST * k)[: FIRST * k]
+            near = near[ids[near] != own_id]
+            if len(near) >= k:
+                least = np.partition(vectors[near] @ query, len(near) - k)[len(near) - k]
+                reach = np.sqrt(max(0.0, query @ query + longest - 2 * least)) * (1 + 1e-6) + SLACK
+                np.less_equal(bound, reach, out=open_)
+    held = np.flatnonzero(may.any(0))
+    scores = queries @ vectors[held].T
+    for own_id, open_, score in zip(own, may, scores, strict=True):
+        rows = np.flatnonzero(open_[held] & (ids[held] != own_id))
+        best = rows[highest(score[rows], ids[held[rows]], k)]
+        yield held[best], score[best]
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
@@ -119,13 +132,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, scale: in
         far = np.ascontiguousarray(np.frombuffer(b"".join(rows["far"]), np.float32).reshape(len(rows), -1)[~asks].T)
         held, held_ids, out = v[~asks], ids[~asks], []
         own_far = distances(np.hstack([v[asks], np.zeros((asks.sum(), 1))]), pivots).astype(np.float32)
-        for own, query, near in zip(ids[asks], v[asks], own_far, strict=True):
-            bounds = np.zeros(len(held), np.float32)
-            for column, x in zip(far, near, strict=True):
-                np.maximum(bounds, np.abs(column - x), out=bounds)
-            best = best_in_block(query, own, bounds, held_ids, held, longest, k)
-            out.append(pd.DataFrame({"query_id": own, "vec_id": held_ids[best], "score": (held[best] @ query).astype(np.int64)}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        own, asked = ids[asks], v[asks]
+        for first in range(0, len(own), TOGETHER):
+            part = slice(first, first + TOGETHER)
+            bounds = np.zeros((len(own[part]), len(held)), np.float32)
+            for bound, near in zip(bounds, own_far[part], strict=True):
+                for column, x in zip(far, near, strict=True):
+                    np.maximum(bound, np.abs(column - x), out=bound)
+            best = best_in_block(asked[part], own[part], bounds, held_ids, held, longest, k)
+            for query_id, (places, scores) in zip(own[part], best, strict=True):
+                out.append((np.full(len(places), query_id), held_ids[places], scores.astype(np.int64)))
+        columns = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [[], [], []]
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
     found = candidates.unionByName(queries).groupBy("query_block", "block").applyInPandas(search, result)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
