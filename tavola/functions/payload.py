@@ -18,23 +18,51 @@ _WHOLE = T.StructType(
     [T.StructField("order", ORDER_SCHEMA), T.StructField("complete", T.IntegerType()), T.StructField("flagged", T.StringType())]
 )
 _STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flagged"}
-_TEXT_FIELDS = [f.name for f in ORDER_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-_ITEMS = ORDER_SCHEMA["items"].dataType
+_ITEM_SCHEMA = ORDER_SCHEMA["items"].dataType.elementType
 
+# What the parser makes of a boolean, an object, an array, or a number that may have
+# been written differently, where text was expected.
+_SUSPECT = r"(?m)^(true|false|-?0|[\[{].*|-?\d+(\.\d+(E-?\d+)?|E-?\d+))$"
+_MISFITS = ("boolean", "array<string>", "struct<_:string>")
 
-def _text_only(value: Column, name: str, text: Column) -> Column:
-    """The field's value, or null where the payload has a boolean, an object or an
-    array. The parser hands these over as text, so only values that look like one
-    are looked up in the payload."""
-    suspect = value.rlike(r"^(true|false|[\[{].*)")
-    return F.when(suspect & text.rlike(rf'"{name}"\s*:\s*[^\s"]'), F.lit(None)).otherwise(value)
 
+def _text_fields(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
 
-def _all_items(items: Column, text: Column) -> Column:
-    """The items array. An element that is no object makes the parser give up the
-    whole array; then the elements are read one by one and only that one is null."""
-    lost = items.isNull() & text.rlike(r'"items"\s*:\s*\[')
-    return F.when(lost, F.try_variant_get(F.try_parse_json(text), "$.items", _ITEMS.simpleString())).otherwise(items)
+
+def _careful_sql(json: str, schema: T.StructType) -> str:
+    """SQL that parses the object ``json`` so that its text fields are null where it has a
+    boolean, an array or an object, and written as in the payload (column ``_text``) where it
+    has a number. The elements of ``items`` are parsed one by one.
+
+    It is text, as a session parses text faster than it takes so many column calls."""
+    names = _text_fields(schema)
+    kinds = [", ".join(f"{x} {kind}" for x in names) for kind in (*_MISFITS, "double")]
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    parses = [f"from_json({json}, '{columns}', map({_OPTIONS_SQL})) AS sent"]
+    parses += [f"from_json({json}, '{kind}') AS k{k}" for k, kind in enumerate(kinds)]
+
+    def field(x: str) -> str:
+        if x == "items":
+            return _ITEMS_SQL
+        if x not in names:
+            return f"o.sent.{x}"
+        misfit = " OR ".join(f"o.k{k}.{x} IS NOT NULL" for k in range(len(_MISFITS)))
+        written = rf"""regexp_extract_all(_text, r'"{x}"\s*:\s*(-?\d[\d.eE+-]*)', 1)"""
+        number = f"get(filter({written}, w -> try_cast(w AS double) = o.k{len(_MISFITS)}.{x}), 0)"
+        return f"CASE WHEN NOT ({misfit}) THEN coalesce({number}, o.sent.{x}) END"
+
+    fields = ", ".join(f"{field(x)} AS {x}" for x in schema.names)
+    # The array gives the parsed object a name, so that it is parsed once for all fields.
+    return f"get(transform(array(struct({', '.join(parses)})), o -> CASE WHEN o.sent IS NOT NULL THEN struct({fields}) END), 0)"
+
+
+_OPTIONS_SQL = ", ".join(f"'{k}', '{v}'" for k, v in _STRICT.items())
+# Elements of the items array that are no object are null; null if items is no array.
+# Quotes inside a JSON string are escaped, so only a real object occurs as it is.
+_ITEMS_SQL = f"""transform(from_json(_text, 'items array<string>').items, i ->
+    CASE WHEN startswith(i, '{{') AND contains(from_json(_text, 'items string').items, i) THEN {_careful_sql("i", _ITEM_SCHEMA)} END)"""
+_ORDER_SQL = _careful_sql("_text", ORDER_SCHEMA)
 
 
 def parse_order(records: DataFrame, keep: list) -> DataFrame:
@@ -48,20 +76,26 @@ def parse_order(records: DataFrame, keep: list) -> DataFrame:
     A payload that is not exactly one JSON object gives a null struct. Keys match
     case-sensitively and unknown keys are ignored. A field whose JSON type does not
     fit the schema is null on its own; a JSON number in a text field keeps its
-    text."""
+    text.
+
+    Ordinary payloads are parsed once. Those that lost their items, or have text that may
+    not have been text, are looked at again field by field."""
     texts = records.select(*keep, payload_text(F.col("value")).alias("_text"))
     whole = F.from_json(F.concat(F.lit('{"order":'), "_text", F.lit(',"complete":1}')), _WHOLE, _STRICT)
     parsed = texts.select(*keep, "_text", whole.alias("_whole"))
     order, text = F.col("_whole.order"), F.col("_text")
-    fields = [
-        (_text_only(order[f.name], f.name, text) if f.name in _TEXT_FIELDS else _all_items(order[f.name], text) if f.name == "items" else order[f.name]).alias(f.name)
-        for f in ORDER_SCHEMA.fields
-    ]
+    shown = [order[x] for x in _text_fields(ORDER_SCHEMA)] + [order["items"][x] for x in _text_fields(_ITEM_SCHEMA)]
+    suspect = F.concat_ws("\n", *shown).rlike(_SUSPECT)
     # After a number that is cut off, the parser goes on at the wrong level. It flags
     # such records, and those with a mistyped field; only these are looked at again.
     sound = F.col("_whole.flagged").isNull() | F.json_object_keys(text).isNotNull()
     found = order.isNotNull() & F.col("_whole.complete").isNotNull() & sound
-    return parsed.select(*keep, F.when(found, F.struct(*fields, F.lit(True).alias("is_object"))).alias("o"))
+    typed = F.when(found, F.when(suspect, F.expr(_ORDER_SQL)).otherwise(order))
+    typed = parsed.select(*keep, "_text", typed.alias("_order"))
+    order = F.col("_order")
+    items = F.when(order["items"].isNull(), F.expr(_ITEMS_SQL)).otherwise(order["items"])
+    fields = [(items if x == "items" else order[x]).alias(x) for x in ORDER_SCHEMA.names]
+    return typed.select(*keep, F.when(order.isNotNull(), F.struct(*fields, F.lit(True).alias("is_object"))).alias("o"))
 
 
 def item_count(items: Column) -> Column:

@@ -13,8 +13,10 @@ from tavola.schemas import RECORD_SCHEMA, SILVER_COLUMNS
 from tavola.sources.store import TableStore
 from tavola.streaming.runner import drain_to_table
 
-# The most records that one micro-batch of bronze ingestion takes.
+# The most records that one micro-batch of bronze ingestion takes, and the files that
+# these are spread over so that many tasks can share the batch.
 MAX_RECORDS = 50_000
+BATCH_FILES = 50
 
 BRONZE = "orders_raw"
 SILVER = "orders_silver"
@@ -32,12 +34,13 @@ def ingest_bronze(records: DataFrame, store: TableStore, table: str = BRONZE) ->
 def ingest_bronze_files(records: DataFrame, store: TableStore, table: str = BRONZE) -> StreamingQuery:
     """``ingest_bronze`` for a topic that is read from files.
 
-    A file source can't count records, so they first land in files of at most
-    ``MAX_RECORDS``, which bronze then takes one at a time: no micro-batch holds more.
+    A file source can't count records, so they first land in small files, of which bronze
+    takes ``BATCH_FILES`` at a time: together, these hold ``MAX_RECORDS`` at most.
     """
     landing = f"{table}_landing"
-    ingest_bronze(records, store, landing)
-    reader = records.sparkSession.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", "1")
+    raw = records.select(*RECORD_SCHEMA.fieldNames())
+    drain_to_table(raw, store.location(landing), store.checkpoint(f"bronze_{landing}"), store.fmt, MAX_RECORDS // BATCH_FILES)
+    reader = records.sparkSession.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", str(BATCH_FILES))
     return ingest_bronze(reader.format(store.fmt).load(store.location(landing)), store, table)
 
 

@@ -88,7 +88,22 @@ def test_bronze_batches_hold_at_most_the_cap(spark, scratch):
         query = layers.ingest_bronze_files(Inputs(spark, source).stream("order_topic"), store)
         batches.append([p["numInputRows"] for p in query.recentProgress if p["numInputRows"]])
     assert len(batches[0]) == 2 and max(batches[0]) <= layers.MAX_RECORDS and batches[1] == []
-    assert store.read_appended(layers.BRONZE).count() == sum(batches[0]) == Inputs(spark, source).order_topic().count()
+    bronze = store.read_appended(layers.BRONZE)
+    assert bronze.count() == sum(batches[0]) == Inputs(spark, source).order_topic().count()
+    # Each task writes a file: the full batch ran in as many tasks as there are cores.
+    files = bronze.groupBy(F.input_file_name()).count()
+    assert files.count() > min(8, spark.sparkContext.defaultParallelism)
+
+
+def test_bronze_resumes_after_a_second_delivery(spark, scratch):
+    topic = spark.read.parquet(f"{data_dir('sf0.01')}/order_topic.parquet")
+    source, store = Inputs(spark, f"{scratch}/in"), TableStore(spark, f"{scratch}/store")
+    halves = [topic.where("offset % 2 = 0"), topic.where("offset % 2 = 1")]
+    for half in [*halves, topic.limit(0)]:
+        half.write.mode("append").parquet(source.path("order_topic"))
+        layers.ingest_bronze_files(source.stream("order_topic"), store)
+    bronze = store.read_appended(layers.BRONZE)
+    assert bronze.exceptAll(topic).count() == 0 and topic.exceptAll(bronze).count() == 0
 
 
 def test_segments_that_never_settle_raise(spark):
