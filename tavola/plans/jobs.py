@@ -35,7 +35,7 @@ from tavola.plans.analytics_run import OrderAnalytics, publish_tables
 from tavola.plans.analytics_run import layer_row_counts as stored_row_counts
 from tavola.sources.inputs import ORDER_TOPIC, REVIEWS, STATUS_CHANGES, Inputs, spread
 from tavola.sources.store import TableStore, fresh_store
-from tavola.streaming import layers, order_state, stateful
+from tavola.streaming import incremental_marts, layers, order_state, stateful
 
 
 def _silver(inputs: Inputs) -> DataFrame:
@@ -251,6 +251,16 @@ def order_current_state_stream(spark: SparkSession, source_dir: str, store: Tabl
     return order_state.order_current_state(inputs.stream(ORDER_TOPIC), inputs.stream(STATUS_CHANGES), store)
 
 
+def order_marts_incremental(spark: SparkSession, source_dir: str, store: TableStore | None = None, topic_dir: str | None = None) -> DataFrame:
+    """The three order marts after counting the order messages that no earlier run on the
+    same store has counted. ``topic_dir`` is the folder of the topic if it isn't the one of the
+    dimensions."""
+    inputs, store = Inputs(spark, source_dir), store or fresh_store(spark)
+    incremental_marts.count_new_lines(Inputs(spark, topic_dir or source_dir).stream(ORDER_TOPIC), store)
+    incremental_marts.refresh_marts(store, inputs.customers(), inputs.restaurants(), inputs.menu_items())
+    return incremental_marts.mart_rows(store)
+
+
 # The end-to-end run.
 
 

@@ -7,7 +7,8 @@ as a whole on every run. A plain Parquet overwrite deletes the old files before
 writing the new ones, so a failed run would leave a missing or partial table;
 instead each run writes a new snapshot folder and only then appends its name to
 the table's commit log. Readers take the newest committed snapshot, so they see
-either the old table or the new one, never a partial one. With
+either the old table or the new one, never a partial one. Tables of parts (``put_part``)
+grow by one part at a time in the same way. With
 ``fmt="delta"`` the table format's own atomic overwrite is used instead.
 
 ``publish`` gives a table a name in the session's catalog, for users of SQL.
@@ -79,6 +80,23 @@ class TableStore:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location(name)}/{written.pop(0)}")
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
+    def put_part(self, df: DataFrame, name: str, part: int) -> None:
+        """Store ``df`` as one part of a table; a part stored again replaces itself."""
+        folder = f"part-{_stamp()}"
+        df.write.format(self.fmt).save(f"{self.location(name)}/{folder}")
+        commit = self.spark.range(1).select(F.lit(part).cast("long").alias("part"), F.lit(folder).alias("folder"))
+        commit.write.mode("append").json(f"{self.location(name)}/{COMMITS}")
+
+    def read_parts(self, name: str, schema: str) -> DataFrame:
+        """Rows of all parts of a table; an empty table if there are none yet."""
+        try:
+            commits = self.spark.read.schema("part long, folder string").json(f"{self.location(name)}/{COMMITS}")
+            newest = commits.groupBy("part").agg(F.max("folder").alias("folder")).collect()
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.location(name)}/{r['folder']}" for r in newest]
+        return self.spark.read.format(self.fmt).schema(schema).load(paths)
+
     def old_snapshots(self, name: str, keep: int) -> list[str]:
         """Paths of all committed snapshots but the ``keep`` newest, oldest first; some may
         be removed already."""

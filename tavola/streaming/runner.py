@@ -44,10 +44,12 @@ def drain_updates(
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.format(fmt).mode("append").save(path)
 
-    return _drain_foreach(stream, append_batch, checkpoint)
+    return drain_batches(stream, append_batch, checkpoint)
 
 
-def _drain_foreach(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+def drain_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Call ``fn`` with the rows and the id of every micro-batch of the available input,
+    then stop. After a stop in the middle, the last batch comes again under the same id."""
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
