@@ -29,6 +29,7 @@ from tavola.operators import (
     segments,
     sentiment_model,
     silver,
+    timelines,
 )
 from tavola.operators.reviews import label_reviews
 from tavola.plans.analytics_run import OrderAnalytics, publish_tables
@@ -153,6 +154,33 @@ def delivery_time_by_restaurant(spark: SparkSession, source_dir: str) -> DataFra
     return journeys.delivery_time_by_restaurant(_silver(inputs), inputs.status_changes())
 
 
+def review_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews with the status their order had when they were written."""
+    inputs = Inputs(spark, source_dir)
+    return timelines.review_order_status(inputs.reviews(), _silver(inputs), inputs.status_changes())
+
+
+def customer_ordering_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that customers place shortly after one another, and what they add up to."""
+    return timelines.customer_ordering_sessions(_silver(Inputs(spark, source_dir)))
+
+
+def days_to_next_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After how many days customers order again, with those still waiting."""
+    return timelines.days_to_next_order(_silver(Inputs(spark, source_dir)))
+
+
+def kitchen_load_by_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most orders that each restaurant had open at the same time, and when."""
+    inputs = Inputs(spark, source_dir)
+    return timelines.kitchen_load_by_restaurant(_silver(inputs), inputs.status_changes())
+
+
+def unusual_hours_per_restaurant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours with far more or fewer orders than the restaurant usually has then."""
+    return timelines.unusual_hours_per_restaurant(_silver(Inputs(spark, source_dir)))
+
+
 def daily_order_forecast(
     spark: SparkSession,
     source_dir: str,

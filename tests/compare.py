@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-PROJECT_TABLES = ["order_topic", "dim_customers", "dim_restaurants", "dim_menu_items", "reviews"]
+PROJECT_TABLES = ["order_topic", "order_status_changes", "dim_customers", "dim_restaurants", "dim_menu_items", "reviews"]
 
 
 def duck_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:

@@ -5,7 +5,7 @@ independent of Spark's parser."""
 
 import pytest
 
-from tavola.operators import customers, enrich, marts, menu, monitoring, orders, quality, reviews, silver
+from tavola.operators import customers, enrich, marts, menu, monitoring, orders, quality, reviews, silver, timelines
 from tavola.operators.enrich import reference_query
 from tavola.plans import jobs
 from tavola.plans.analytics_run import LAYER_ROW_COUNTS_SQL
@@ -94,6 +94,11 @@ CASES = {
         jobs.order_status_mix_by_restaurant,
         reference_query(orders.ORDER_STATUS_MIX_BY_RESTAURANT_SQL),
     ),
+    "review_order_status": (jobs.review_order_status, reference_query(timelines.REVIEW_ORDER_STATUS_SQL)),
+    "customer_ordering_sessions": (jobs.customer_ordering_sessions, reference_query(timelines.CUSTOMER_ORDERING_SESSIONS_SQL)),
+    "days_to_next_order": (jobs.days_to_next_order, reference_query(timelines.DAYS_TO_NEXT_ORDER_SQL)),
+    "kitchen_load_by_restaurant": (jobs.kitchen_load_by_restaurant, reference_query(timelines.KITCHEN_LOAD_BY_RESTAURANT_SQL)),
+    "unusual_hours_per_restaurant": (jobs.unusual_hours_per_restaurant, reference_query(timelines.UNUSUAL_HOURS_PER_RESTAURANT_SQL)),
     "fee_gap_by_order_type": (jobs.fee_gap_by_order_type, reference_query(quality.FEE_GAP_BY_ORDER_TYPE_SQL)),
 }
 
