@@ -11,13 +11,16 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tavola.operators import (
     approx,
+    catalogue,
     customers,
     enrich,
     journeys,
     marts,
+    matching,
     menu,
     monitoring,
     orders,
@@ -36,7 +39,7 @@ from tavola.plans.analytics_run import OrderAnalytics, publish_tables
 from tavola.plans.analytics_run import layer_row_counts as stored_row_counts
 from tavola.sources.inputs import ORDER_TOPIC, REVIEWS, STATUS_CHANGES, Inputs, spread
 from tavola.sources.store import TableStore, fresh_store
-from tavola.streaming import incremental_marts, layers, order_state, stateful
+from tavola.streaming import incremental_marts, layers, order_state, overdue, stateful
 
 
 def _silver(inputs: Inputs) -> DataFrame:
@@ -181,6 +184,29 @@ def unusual_hours_per_restaurant(spark: SparkSession, source_dir: str) -> DataFr
     return timelines.unusual_hours_per_restaurant(_silver(Inputs(spark, source_dir)))
 
 
+def same_person_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of customer ids that likely belong to the same person."""
+    return matching.same_person_customers(Inputs(spark, source_dir).customers())
+
+
+def customers_gained_and_lost(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Customers gained, lost and kept between any two months, from a stored summary of each
+    day that answers the same for other periods."""
+    by_day = (store or fresh_store(spark)).replace(matching.customers_by_day(_silver(Inputs(spark, source_dir))), "customers_by_day")
+    return matching.customers_gained_and_lost(by_day, F.trunc("day", "month"))
+
+
+def menu_catalogue(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The complete menu with names, categories and latest prices, stored as a replaced table."""
+    inputs = Inputs(spark, source_dir)
+    return (store or fresh_store(spark)).replace(catalogue.menu_catalogue(_silver(inputs), inputs.menu_items()), "menu_catalogue")
+
+
+def item_sets_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of three or more dishes that guests order together, for set menus."""
+    return catalogue.item_sets_together(_silver(Inputs(spark, source_dir)))
+
+
 def daily_order_forecast(
     spark: SparkSession,
     source_dir: str,
@@ -279,6 +305,13 @@ def order_current_state_stream(spark: SparkSession, source_dir: str, store: Tabl
     return order_state.order_current_state(inputs.stream(ORDER_TOPIC), inputs.stream(STATUS_CHANGES), store)
 
 
+def overdue_orders_stream(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Orders still open two hours after they were placed, found as messages and status
+    changes stream in."""
+    inputs, store = Inputs(spark, source_dir), store or fresh_store(spark)
+    return overdue.overdue_orders(inputs.stream(ORDER_TOPIC), inputs.stream(STATUS_CHANGES), store)
+
+
 def order_marts_incremental(spark: SparkSession, source_dir: str, store: TableStore | None = None, topic_dir: str | None = None) -> DataFrame:
     """The three order marts after counting the order messages that no earlier run on the
     same store has counted. ``topic_dir`` is the folder of the topic if it isn't the one of the

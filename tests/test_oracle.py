@@ -10,6 +10,7 @@ from tavola.operators.enrich import reference_query
 from tavola.plans import jobs
 from tavola.plans.analytics_run import LAYER_ROW_COUNTS_SQL
 from tavola.streaming.layers import BRONZE_INGEST_SQL
+from tavola.streaming.overdue import OVERDUE_ORDERS_SQL
 from tavola.streaming.stateful import HOURLY_WINDOWS_SQL, RUNNING_REVENUE_BY_RESTAURANT_SQL
 from tests.compare import diff, duck_rows
 from tests.conftest import data_dir
@@ -94,6 +95,7 @@ CASES = {
         jobs.order_status_mix_by_restaurant,
         reference_query(orders.ORDER_STATUS_MIX_BY_RESTAURANT_SQL),
     ),
+    "overdue_orders_stream": (jobs.overdue_orders_stream, reference_query(OVERDUE_ORDERS_SQL)),
     "review_order_status": (jobs.review_order_status, reference_query(timelines.REVIEW_ORDER_STATUS_SQL)),
     "customer_ordering_sessions": (jobs.customer_ordering_sessions, reference_query(timelines.CUSTOMER_ORDERING_SESSIONS_SQL)),
     "days_to_next_order": (jobs.days_to_next_order, reference_query(timelines.DAYS_TO_NEXT_ORDER_SQL)),
