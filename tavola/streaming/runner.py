@@ -72,27 +72,35 @@ def latest_per_key(changes: DataFrame, keys: list[str], keep_batch: bool = False
 
 
 COMPACTED = "__compacted"
+# New rows of a change log, as a share of its snapshot, that make a new snapshot worth writing.
+COMPACT_SHARE = 0.25
 
 
 def current_values(store: TableStore, table: str, keys: list[str], keep_batch: bool = False) -> DataFrame:
     """Each key's current row: the newest compacted snapshot of the change log
-    plus only the batches written after it.
+    plus only the batches written after it."""
+    return latest_per_key(_since_snapshot(store, table)[0], keys, keep_batch)
+
+
+def _since_snapshot(store: TableStore, table: str) -> tuple[DataFrame, bool]:
+    """Rows that hold the current values of a change log, and whether so many came after its
+    snapshot that a new one is due.
 
     Each log file holds one batch, so the filter on the batch id skips older
     files by their Parquet statistics instead of reading the whole log."""
     changes = store.read_appended(table)
-    snapshot = store.current_snapshot(table + COMPACTED)
-    if snapshot is not None:
-        base = store.read(table + COMPACTED)
-        upto = base.agg(F.max("batch_id")).first()[0]
-        newer = changes if upto is None else changes.where(F.col("batch_id") > F.lit(upto))
-        changes = base.select(*changes.columns).unionByName(newer)
-    return latest_per_key(changes, keys, keep_batch)
+    if store.current_snapshot(table + COMPACTED) is None:
+        return changes, True
+    base = store.read(table + COMPACTED)
+    rows, upto = base.agg(F.count(F.lit(1)), F.max("batch_id")).first()
+    newer = changes if upto is None else changes.where(F.col("batch_id") > F.lit(upto))
+    return base.select(*changes.columns).unionByName(newer), newer.count() > COMPACT_SHARE * rows
 
 
 def compact_changes(store: TableStore, table: str, keys: list[str]) -> DataFrame:
-    """Write the current row of every key as the change log's new compacted
-    snapshot (one row per key) and return the current rows. Old log files are
-    left in place; readers no longer need them."""
-    compacted = store.replace(current_values(store, table, keys, keep_batch=True), table + COMPACTED)
-    return compacted.drop("batch_id")
+    """The current row of every key. They become the change log's new compacted snapshot
+    when enough has changed; otherwise a run writes nothing but its changes. Old log files
+    are left in place; readers no longer need them."""
+    changes, due = _since_snapshot(store, table)
+    current = latest_per_key(changes, keys, keep_batch=True)
+    return (store.replace(current, table + COMPACTED) if due else current).drop("batch_id")
