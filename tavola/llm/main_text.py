@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,6 +38,8 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup td th time tt u var wbr".split()
 )
 SPACED = frozenset(("br", "td", "th", "img"))
+# Leaves all other letters alone, some of which would become two and move what follows.
+ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
 NAMES = re.compile(r"""(?i)(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
@@ -95,7 +98,7 @@ def text_lines(page: str) -> list[tuple[str | None, int]]:
             articles += not closes and not depth
             depth = max(0, depth - 1) if closes else depth + 1
         if not closes and name not in VOID and _is_aside(name, attributes, depth > 0):
-            lower = lower or page.lower()
+            lower = lower or page.translate(ASCII_LOWER)
             end = _end_of(lower, name, at)
             if end and not _holds_article(lower, name, at, end):
                 end_line()

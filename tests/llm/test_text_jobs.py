@@ -306,6 +306,12 @@ def test_main_text_inside_layout_wrappers():
     assert pages.main_text(f"<article><p>{text}</p></article>{comments}") == text.strip()
 
 
+def test_letters_that_grow_in_lower_case_do_not_move_the_menu():
+    text = "A long story is told here. " * 8 + "İ" * 40
+    page = f"<article><p>{text}</p><NAV><li>Home</li><li>News</li></NAV><p>The end.</p></article>"
+    assert pages.main_text(page) == f"{text}\n\nThe end."
+
+
 def test_main_text_keeps_short_lines_of_an_article():
     text = "A long story is told here. " * 8
     skipped = f"<nav>{'<li>Part</li>' * 5}</nav>"
