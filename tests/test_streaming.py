@@ -98,3 +98,17 @@ def test_compacted_view_equals_full_change_log(spark, scratch):
     assert store.current_snapshot(stateful.RUNNING_REVENUE + COMPACTED) is not None
     full = latest_per_key(store.read_appended(stateful.RUNNING_REVENUE), ["restaurant_id"])
     assert not diff(current_values(store, stateful.RUNNING_REVENUE, ["restaurant_id"]).collect(), full.collect())
+
+
+def test_a_small_change_writes_no_new_snapshot(spark, scratch):
+    from tavola.streaming.runner import COMPACTED
+
+    land, store = os.path.join(scratch, "landing"), TableStore(spark, os.path.join(scratch, "store"))
+    orders = [order(f"O{k}", "2024-03-05T10:10:00Z", f"R{k}", "C1", [("I1", 1.0)]) for k in range(8)]
+    seen = []
+    for batch, payloads in enumerate((orders, orders[:1], orders)):
+        landing(spark, land, payloads, batch, 10 * batch)
+        totals = stateful.running_revenue_by_restaurant(silver_lines(topic_stream(spark, land)), store)
+        seen.append((store.current_snapshot(stateful.RUNNING_REVENUE + COMPACTED), {r.restaurant_id: r.lines for r in totals.collect()}))
+    assert seen[0][0] == seen[1][0] != seen[2][0]
+    assert [x["R0"] for _, x in seen] == [1, 2, 3] and [x["R7"] for _, x in seen] == [1, 1, 2]
