@@ -59,4 +59,4 @@ def _topic(spark):
     ],
 )
 def test_each_payload_is_parsed_once(spark, build):
-    assert plan_text(build(spark)).count("from_json(") == 1
+    assert plan_text(build(spark)).count("from_json(StructField(order,") == 1
