@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import html
 import re
-import string
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,50 +28,110 @@ ASIDE_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|masthead|"
     r"cookies?|consent|notices?|popup|modal|newsletter|subscribe|login|share|sharing|social|related|comments?|comment-\w+|disqus_thread)(?=$|[\s_-])"
 )
+# Beginnings that mark an advert in any of an element's names.
+ADVERT_NAMES = re.compile(r"(?i)(?:ads?|advert\w*|sponsor\w*|promo\w*)(?=$|[_-])")
+# Beginnings that mark lists of links ("related-posts") but also chapters of an article
+# ("related-work", "social-history").
+TOPIC_NAMES = re.compile(r"(?i)(?:related|social|menu)[_-]")
+# Lists of links have more than this share of their text in links.
+LINK_SHARE = 0.2
 # Parts of a class that tell how an element is laid out rather than what it is.
-LAYOUT = re.compile(r"(?i)(?:^|[_-])(?:has|no|with|without)[_-]")
+LAYOUT = re.compile(r"(?i)(?:^|[_-])(?:has|no|with|without)[_-]|[_-]free$")
 # Parts of a page that some pages wrap around the article; their h1 may name the site.
 AROUND = frozenset("nav header footer aside dialog".split())
-ARTICLE = re.compile(r"<article(?=[\s/>])")
-MAIN = re.compile(r"<main(?=[\s/>])")
-MAIN_OR_TITLE = re.compile(r"<(?:main|h1)(?=[\s/>])")
 # Elements that stay inside a line; all others begin a new one.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup td th time tt u var wbr".split()
 )
 SPACED = frozenset(("br", "td", "th", "img"))
-# Leaves all other letters alone, some of which would become two and move what follows.
-ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+BLOCKS = frozenset("p li div tr h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
+# A tag ends at the first > outside quotes, or at the first one if its quotes don't match.
+TOKEN = re.compile(r"""<!--.*?-->|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
+RAW_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])", re.I | re.A) for name in ("script", "style")}
 NAMES = re.compile(r"""(?i)(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in ASIDE or name == "header" and not in_article:
-        return True
-    if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    return any(_names_aside("".join(x).split()) for x in NAMES.findall(attributes))
-
-
-def _names_aside(names: list[str]) -> bool:
+class Tag(NamedTuple):
+    """A tag or comment (without a name), and the text lengths up to it: all, and in links."""
+
+    start: int
+    end: int
+    closes: bool
+    name: str
+    attributes: str
+    text: int
+    linked: int
+
+
+class Markup:
+    """The tags of a page, and for each element the number of the tag that ends it."""
+
+    def __init__(self, page: str):
+        self.tags: list[Tag] = []
+        self.ends: dict[int, int] = {}
+        self.places: dict[str, list[int]] = {"article": [], "main": [], "h1": []}
+        opened: dict[str, list[int]] = defaultdict(list)
+        raw_ends = dict(RAW_ENDS)
+        # Ends a comment or tag that the page leaves open.
+        whole = page + "-->"
+        at = text = linked = 0
+        while token := TOKEN.search(whole, at):
+            closes, name = bool(token[1] or token[4]), (token[2] or token[5] or "").lower()
+            text += token.start() - at
+            linked += token.start() - at if opened["a"] else 0
+            number, at = len(self.tags), token.end()
+            self.tags.append(Tag(token.start(), at, closes, name, token[3] or token[6] or "", text, linked))
+            if closes:
+                if opened[name]:
+                    self.ends[opened[name].pop()] = number
+            elif name and name not in VOID:
+                if name == "a":
+                    opened[name].clear()
+                opened[name].append(number)
+                if name in self.places:
+                    self.places[name].append(number)
+                if name in raw_ends:
+                    if end := raw_ends[name].search(whole, at):
+                        at = end.start()
+                    else:
+                        del raw_ends[name]
+
+    def _holds(self, name: str, first: int, last: int) -> bool:
+        places = self.places[name]
+        k = bisect_right(places, first)
+        return k < len(places) and places[k] < last
+
+    def holds_article(self, first: int, last: int) -> bool:
+        """Whether an element holds the page's main part, title or first article. Later
+        articles may be comments or teasers."""
+        name = self.tags[first].name
+        if name in ASIDE and name not in AROUND and name != "form":
+            return False
+        if self._holds("main", first, last) or name not in AROUND and self._holds("h1", first, last):
+            return True
+        return self._holds("article", first, last) and self.places["article"][0] > first
+
+    def is_aside(self, first: int, last: int, in_article: bool) -> bool:
+        """Whether the element between two tags holds no article text."""
+        tag = self.tags[first]
+        if tag.name in ASIDE or tag.name == "header" and not in_article:
+            return not self.holds_article(first, last)
+        if not tag.attributes or tag.name in ("html", "body", "article", "main"):
+            return False
+        length, linked = self.tags[last].text - tag.text, self.tags[last].linked - tag.linked
+        prose = in_article and length > SURGE and linked <= LINK_SHARE * length
+        names = ("".join(x).split() for x in NAMES.findall(tag.attributes))
+        return any(_names_aside(x, prose) for x in names) and not self.holds_article(first, last)
+
+
+def _names_aside(names: list[str], prose: bool) -> bool:
     """The first name says what an element is; further ones often say what stands
-    beside it ("content right-sidebar"), so they count only as a whole."""
-    if names and not LAYOUT.search(names[0]) and ASIDE_NAMES.search(names[0]):
+    beside it ("content right-sidebar"), so they count only as a whole or for adverts.
+    Prose in an article may have its topic as a name."""
+    if names and not LAYOUT.search(names[0]) and ASIDE_NAMES.search(names[0]) and not (prose and TOPIC_NAMES.match(names[0])):
         return True
-    return any(ASIDE_NAMES.fullmatch(x) for x in names[1:])
-
-
-def _holds_article(lower: str, name: str, at: int, end: int) -> bool:
-    """Whether an element holds the page's main part, title or first article. Later
-    articles may be comments or teasers."""
-    if name in ASIDE and name not in AROUND and name != "form":
-        return False
-    if (MAIN if name in AROUND else MAIN_OR_TITLE).search(lower, at, end):
-        return True
-    inside = ARTICLE.search(lower, at, end)
-    return bool(inside) and not ARTICLE.search(lower, 0, at)
+    return any(ASIDE_NAMES.fullmatch(x) or ADVERT_NAMES.match(x) and not LAYOUT.search(x) for x in names[1:])
 
 
 def text_lines(page: str) -> list[tuple[str | None, int]]:
@@ -78,7 +140,8 @@ def text_lines(page: str) -> list[tuple[str | None, int]]:
     article or main element around it, 0 outside these."""
     lines: list[tuple[str | None, int]] = []
     own: list[str] = []
-    at, depth, articles, lower = 0, 0, 0, None
+    markup = Markup(page)
+    at, number, depth, articles = 0, 0, 0, 0
 
     def end_line() -> None:
         if own:
@@ -86,47 +149,30 @@ def text_lines(page: str) -> list[tuple[str | None, int]]:
                 lines.append((line, articles if depth else 0))
             own.clear()
 
-    while token := TOKEN.search(page, at):
-        own.append(page[at : token.start()])
-        at = token.end()
-        name = (token[2] or token[5] or "").lower()
-        if not name:
+    while number < len(markup.tags):
+        tag, end = markup.tags[number], markup.ends.get(number)
+        own.append(page[at : tag.start])
+        at, number = tag.end, number + 1
+        if not tag.name:
             continue
-        closes, attributes = bool(token[1] or token[4]), token[3] or token[6] or ""
-        if name in ("article", "main"):
+        if tag.name in ("article", "main"):
+            end_line()
+            articles += not tag.closes and not depth
+            depth = max(0, depth - 1) if tag.closes else depth + 1
+        if end and markup.is_aside(number - 1, end, depth > 0):
             end_line()
-            articles += not closes and not depth
-            depth = max(0, depth - 1) if closes else depth + 1
-        if not closes and name not in VOID and _is_aside(name, attributes, depth > 0):
-            lower = lower or page.translate(ASCII_LOWER)
-            end = _end_of(lower, name, at)
-            if end and not _holds_article(lower, name, at, end):
-                end_line()
-                lines.extend([(None, 0)] * max(1, len(re.findall(r"<(?:p|li|div|tr|h\d)\b", lower[at:end]))))
-                at = end
-                continue
-        if name not in INLINE:
+            blocks = sum(x.name in BLOCKS and not x.closes for x in markup.tags[number:end])
+            lines.extend([(None, 0)] * max(1, blocks))
+            at, number = markup.tags[end].end, end + 1
+        elif tag.name not in INLINE:
             end_line()
-        elif name in SPACED:
+        elif tag.name in SPACED:
             own.append(" ")
     own.append(page[at:])
     end_line()
     return lines
 
 
-def _end_of(lower: str, name: str, at: int) -> int:
-    """Where the element that was opened before ``at`` ends; 0 if it is never closed."""
-    if name in ("script", "style"):
-        found = re.compile(rf"</{name}[^>]*>").search(lower, at)
-        return found.end() if found else 0
-    depth = 1
-    for tag in re.compile(rf"<(/?){re.escape(name)}(?=[\s/>])[^>]*>").finditer(lower, at):
-        depth += -1 if tag[1] else 1
-        if not depth:
-            return tag.end()
-    return 0
-
-
 def main_text(page: str | None, window: int = WINDOW_LINES, surge: int = SURGE) -> str:
     """The article of a page, its blocks joined by blank lines.
 

@@ -2,8 +2,10 @@
 and long texts, repeated rows, columns with clashing names, and empty tables."""
 
 import hashlib
+import pickle
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -11,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tavola.llm import main_text as pages
-from tavola.llm.benchmark_overlap import benchmark_overlap, without_benchmark_documents, without_benchmark_passages
+from tavola.llm.benchmark_overlap import PassageSet, benchmark_overlap, without_benchmark_documents, without_benchmark_passages
 from tavola.llm.components import components
 from tavola.llm.length_buckets import best_boundaries, pack_documents
 from tavola.llm.repeated_passages import without_repeats
@@ -133,6 +135,27 @@ def test_benchmark_overlap(spark, docs, texts, nothing, broadcast_bytes):
     assert benchmark_overlap(docs, benchmark.limit(0)).where("size(items) > 0").count() == 0
 
 
+def test_repeated_rows_and_all_parts_of_a_benchmark(spark):
+    # Ids repeat or are null; the items fit into one part or take several.
+    letters = "a b c d e f g h i j k l m n o p q r s t u v w x y z".split()
+    texts = [" ".join(letters), " ".join(letters[:15]), "x " * 40, None]
+    docs = spark.createDataFrame([(k, text, n) for k in (1, 1, None) for n, text in enumerate(texts)], "doc_id long, text string, items int")
+    items = [("p", " ".join(letters[:12])), ("q", " ".join(letters[8:20])), ("r", "x " * 30), ("r", "x " * 30), ("s", "Z")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    plain = lambda rows: sorted(map(repr, rows.collect()))
+    one, many = (benchmark_overlap(docs, benchmark, broadcast_bytes=size) for size in (1 << 24, 30))
+    assert plain(one) == plain(many)
+    hits = Counter((tuple((x["first"], x["last"]) for x in r.spans), tuple(r["items"])) for r in one.collect())
+    assert hits == {(((0, 19), (25, 25)), ("p", "q", "s")): 3, (((0, 11),), ("p",)): 3, (((0, 39),), ("r",)): 3, ((), ()): 3}
+
+
+def test_benchmark_windows_take_little_memory():
+    rng = np.random.default_rng(4)
+    items = [(str(k), " ".join(map(str, rng.integers(10**5, 10**6, 3000)))) for k in range(100)]
+    size = len(pickle.dumps(PassageSet(items, 10)))
+    assert size < 6 * sum(len(text) for _, text in items) + (1 << 22)
+
+
 def test_site_lines(spark, nothing):
     rows = [(k, f"menu\nStory {k} is told here at length.\n\n menu ", "s", 1, "t", "site") for k in range(20)]
     rows += [(k, "A copied article that many pages hold.\nmenu", "s", 1, "t", "site") for k in range(20, 40)]
@@ -312,6 +335,28 @@ def test_letters_that_grow_in_lower_case_do_not_move_the_menu():
     assert pages.main_text(page) == f"{text}\n\nThe end."
 
 
+def test_names_are_judged_by_what_the_element_holds():
+    text = "A long story is told here. " * 8
+    inside = lambda names, part: pages.main_text(f"<article><p>{text}</p><section class='{names}'>{part}</section></article>")
+    for names in ("related-work", "social-history"):
+        assert inside(names, f"<p>{text} <a>One source</a></p>") == f"{text.strip()}\n\n{text}One source"
+    teasers = "<p><a>Another story of the day</a> It begins here and goes on for some more words.</p>" * 4
+    for names in ("related-posts", "related", "user-comments", "widget ad-box", "card sponsored-story"):
+        assert inside(names, teasers) == text.strip()
+    assert inside("card ad-free", f"<p>{text}</p>") == f"{text.strip()}\n\n{text.strip()}"
+
+
+def test_long_broken_pages_take_linear_time():
+    # Markup broken on purpose: each page has about a megabyte of parts that never end.
+    text = "A long story is told here. " * 8
+    for part in ("<div class=ad>", "<a ", "<script>", "a > b <a ", "<a '>'", "<div class=related-x>"):
+        start = time.process_time()
+        got = pages.main_text(f"<article><p>{text}</p></article>" + part * (1_000_000 // len(part)))
+        assert text.strip() in got and time.process_time() - start < 10
+    nested = "<div class=ad>" * 30_000 + f"<h1>Title</h1>{text}" + "</div>" * 30_000
+    assert pages.main_text(nested) == f"Title\n\n{text.strip()}"
+
+
 def test_main_text_keeps_short_lines_of_an_article():
     text = "A long story is told here. " * 8
     skipped = f"<nav>{'<li>Part</li>' * 5}</nav>"
