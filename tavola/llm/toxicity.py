@@ -20,11 +20,21 @@ from pyspark.sql import functions as F
 from tavola.llm.benchmark_overlap import IS_WORD
 from tavola.llm.text_bytes import LOWER, Rolling, Texts, mixed, slices, words
 
-# Terms for groups of people; any of them may stand where another does.
-IDENTITY_TERMS = (
-    "women men girls boys gay lesbian straight bisexual transgender black white asian latino african european american "
-    "muslim muslims christian christians jewish jews hindu hindus buddhist atheist immigrants refugees disabled deaf blind elderly young"
-).split()
+# Terms for groups of people in English, German, French and Spanish. Any of them may
+# stand where another of its language does.
+IDENTITY_TERMS = [
+    terms.split()
+    for terms in (
+        "women men girls boys gay lesbian straight bisexual transgender black white asian latino african european american "
+        "muslim muslims christian christians jewish jews hindu hindus buddhist atheist immigrants refugees disabled deaf blind elderly young",
+        "frauen männer schwule lesben schwarze weiße asiaten afrikaner europäer amerikaner muslime christen juden buddhisten atheisten "
+        "einwanderer flüchtlinge behinderte gehörlose blinde senioren jugendliche",
+        "femmes hommes gays lesbiennes noirs blancs asiatiques africains européens américains musulmans chrétiens juifs hindous bouddhistes "
+        "athées immigrés réfugiés handicapés sourds aveugles retraités",
+        "mujeres hombres gais lesbianas negros blancos asiáticos africanos europeos americanos musulmanes cristianos judíos hindúes budistas "
+        "ateos inmigrantes refugiados discapacitados sordos ciegos ancianos jóvenes",
+    )
+]
 # Bytes of a word's beginning that count as features of their own, besides the
 # whole word: inflected and compound forms share them.
 BEGINNINGS = (4, 5, 6)
@@ -115,9 +125,9 @@ def vocabulary(rows: DataFrame, size: int, min_texts: int) -> np.ndarray:
     return np.sort(np.array([r.feature for r in ranked.select("feature").collect()], np.int64).view(np.uint64))
 
 
-def _swapped(text: str, terms: dict[str, str]) -> str | None:
+def _swapped(text: str | None, terms: dict[str, str]) -> str | None:
     """The text with each identity term exchanged; None if it has none."""
-    parts, changed = text.split(" "), False
+    parts, changed = (text or "").split(" "), False
     for k, word in enumerate(parts):
         plain = word.strip(".,;:!?\"'()").lower()
         if plain in terms:
@@ -125,9 +135,9 @@ def _swapped(text: str, terms: dict[str, str]) -> str | None:
     return " ".join(parts) if changed else None
 
 
-def design(rows: DataFrame, known: ToxicityModel, terms: list[str]) -> list[tuple[int, list[int], list[int] | None]]:
+def design(rows: DataFrame, known: ToxicityModel, terms: list[list[str]]) -> list[tuple[int, list[int], list[int] | None]]:
     """Label, known features, and those of the counterfactual, for each text."""
-    other = dict(zip(terms, terms[1:] + terms[:1], strict=True))
+    other = {a: b for own in terms for a, b in zip(own, own[1:] + own[:1], strict=True)}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def held(column: pa.Array) -> list[np.ndarray]:
@@ -186,18 +196,19 @@ def train(
     min_texts: int = 5,
     ridge: float = 1e-5,
     fairness: float = 1.0,
-    terms: list[str] | None = None,
+    terms: list[list[str]] | None = None,
 ) -> ToxicityModel:
     """Fit a model on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``,
     ``toxic`` 0 or 1).
 
     At most ``max_rows`` labelled texts are used, so that the fit stays small however
-    large the corpus is. Rows with a null id, label or text take no part; without any
+    large the corpus is. ``terms`` lists names of groups that may replace each other, one
+    list for each language. Rows with a null id, label or text take no part; without any
     labelled text, every score is one half.
     """
     terms = IDENTITY_TERMS if terms is None else terms
     rows = sample(docs, labels, max_rows)
-    own = features(next(slices(pa.array([" ".join(terms) or " "]))))[1]
+    own = features(next(slices(pa.array([" ".join(term for own in terms for term in own)]))))[1]
     hashes = np.union1d(vocabulary(rows, max_features, min_texts), own)
     return fit(design(rows, ToxicityModel(hashes, np.zeros(len(hashes)), 0.0), terms), hashes, ridge, fairness)
 

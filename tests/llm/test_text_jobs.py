@@ -9,6 +9,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from tavola.llm.repeated_passages import without_repeats
 from tavola.llm.sharding import SlotMap, balanced, grown, shard_documents
 from tavola.llm.similar_documents import dealt, links, shared_shingles, similar_documents
 from tavola.llm.site_lines import without_boilerplate
-from tavola.llm.toxicity import toxicity_scores, train, without_toxic
+from tavola.llm.text_bytes import slices
+from tavola.llm.toxicity import ToxicityModel, design, features, toxicity_scores, train, without_toxic
 from tavola.llm.vector_search import nearest_vectors
 from tavola.llm.warc import read_warc, write_warc
 
@@ -275,6 +277,15 @@ def test_toxicity_is_fair_to_group_mentions(spark, nothing):
     assert scores(train(nothing, labels))[2] == 0.5
 
 
+def test_group_terms_are_swapped_within_their_language(spark):
+    rows = spark.createDataFrame([("Die Frauen, sagt er", 0), ("les femmes!", 1), ("no hay nada", 0), (None, 0)], "text string, toxic int")
+    hashes = np.unique(features(next(slices(pa.array(["frauen männer schwule femmes hommes jóvenes senioren"]))))[1])
+    known = ToxicityModel(hashes, np.zeros(len(hashes)), 0.0)
+    twins = [twin for _, own, twin in design(rows, known, [["frauen", "männer"], ["femmes", "hommes"], []])]
+    held = lambda text: known.present(next(slices(pa.array([text]))))[1].tolist()
+    assert twins == [held("männer"), held("hommes"), None, None]
+
+
 def test_archives_round_trip(spark, scratch):
     rng = random.Random(2)
     html = [f"<p>{rng.random()} é</p>" * rng.randint(1, 400) for _ in range(50)]
