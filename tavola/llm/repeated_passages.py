@@ -5,8 +5,9 @@ each window names the window, and neighbouring windows of one name form a phrase
 Equal windows have equal names wherever they stand, so the parse doesn't depend on
 document borders or on what was removed elsewhere. Most names occur once and need no
 further look. A phrase whose whole text occurred earlier goes at once. Only phrases
-that share a name but not their text make up the dictionary whose windows are sorted
-to find repeats; the parse gives these back their order in the corpus.
+that share a name but not their text make up the dictionary. Its suffix array, built by
+prefix doubling up to the length of a window, brings equal windows together; the parse
+gives these back their order in the corpus.
 """
 
 from __future__ import annotations
@@ -52,6 +53,34 @@ def _least(x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Rank of each key, equal for equal ones."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.zeros(len(keys), np.uint32)
+    new[1:] = keys[1:] != keys[:-1]
+    ranks = np.empty(len(keys), np.uint32)
+    ranks[order] = np.cumsum(new, dtype=np.uint32)
+    return ranks
+
+
+def suffix_ranks(data: np.ndarray, width: int) -> np.ndarray:
+    """Where the suffix from each byte stands in the order of all suffixes, compared by
+    their first ``width`` bytes; equal ones share a rank. Each step joins the ranks of two
+    shorter prefixes, which overlap in the last one."""
+    known = min(8, width)
+    keys = np.zeros(len(data), np.uint64)
+    for k in range(min(known, len(data))):
+        keys[: len(data) - k] |= data[k:].astype(np.uint64) << np.uint64(56 - 8 * k)
+    ranks = _ranks(keys)
+    while known < width:
+        step = min(known, width - known)
+        keys = ranks.astype(np.uint64) << np.uint64(32)
+        keys[:-step] |= ranks[step:]
+        ranks, known = _ranks(keys), known + step
+    return ranks
+
+
 def phrases_of(texts: Texts, width: int) -> Phrases:
     rolling = Rolling(texts.data)
     short = rolling.windows(width - NAMES + 1)
@@ -211,17 +240,11 @@ def repeated_windows(packed: DataFrame, judged: DataFrame, width: int, buckets:
         start, more = (np.concatenate([np.frombuffer(x, np.uint32).astype(np.int64) for x in rows[c]]) for c in ("start", "more"))
         ids = np.concatenate([np.frombuffer(x, np.int64) for x in rows["ids"]])
         pack = np.repeat(rows["pack"].to_numpy(), rows["start"].map(len).to_numpy() // 4)
-        texts = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(np.concatenate(([0], np.cumsum(more + width))).tobytes()), pa.py_buffer(b"".join(rows["texts"]))])
-        hashes = []
-        for part in slices(texts):
-            own = Rolling(part.data).windows(width)
-            stays = np.ones(len(own) + width, bool)
-            for bound in part.bounds[1:]:
-                stays[bound - width + 1 : bound] = False
-            hashes.append(own[stays[: len(own)]])
-        window = np.concatenate(hashes)
         phrase = np.repeat(np.arange(len(start)), more + 1)
-        place = start[phrase] + np.arange(len(window)) - np.repeat(np.cumsum(more + 1) - more - 1, more + 1)
+        inside = np.arange(len(phrase)) - np.repeat(np.cumsum(more + 1) - more - 1, more + 1)
+        place = start[phrase] + inside
+        begin = np.cumsum(more + width) - more - width
+        window = suffix_ranks(np.frombuffer(b"".join(rows["texts"]), np.uint8), width)[begin[phrase] + inside]
         # Dictionary order of the windows, and for equal ones the order of the parse.
         order = np.lexsort((place, pack[phrase], ids[phrase], window))
         later = np.flatnonzero(window[order][1:] == window[order][:-1]) + 1

@@ -17,7 +17,7 @@ from tavola.llm import main_text as pages
 from tavola.llm.benchmark_overlap import PassageSet, benchmark_overlap, without_benchmark_documents, without_benchmark_passages
 from tavola.llm.components import components
 from tavola.llm.length_buckets import best_boundaries, pack_documents
-from tavola.llm.repeated_passages import without_repeats
+from tavola.llm.repeated_passages import suffix_ranks, without_repeats
 from tavola.llm.sharding import SlotMap, balanced, grown, shard_documents
 from tavola.llm.similar_documents import dealt, links, shared_shingles, similar_documents
 from tavola.llm.site_lines import without_boilerplate
@@ -111,6 +111,15 @@ def test_without_repeats(docs, texts, nothing):
     assert without_repeats(nothing).count() == 0
 
 
+def test_suffix_ranks_follow_the_order_of_the_bytes():
+    data = b"abracadabra" * 20 + random.Random(6).randbytes(50) + b"abracadabra" * 20
+    for width in (1, 5, 8, 13, 100):
+        starts = range(len(data) - width + 1)
+        ranks = suffix_ranks(np.frombuffer(data, np.uint8), width)[: len(starts)]
+        order = {x: k for k, x in enumerate(sorted({data[i : i + width] for i in starts}))}
+        assert np.array_equal(np.unique(ranks, return_inverse=True)[1], [order[data[i : i + width]] for i in starts])
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 24, 40])
 def test_benchmark_overlap(spark, docs, texts, nothing, broadcast_bytes):
     words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
