@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,23 +41,33 @@ def menu_catalogue(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
 
 def item_sets_together(lines: DataFrame, least_orders: int = 3, least_items: int = 3) -> DataFrame:
     """Sets of ``least_items`` or more dishes that ``least_orders`` orders of a restaurant hold,
-    with their lift (FP-growth; Han et al., 2000).
+    with their lift.
 
-    Items carry their restaurant, so one run finds the sets of all restaurants."""
+    Sets grow by one item at a time, and only those that enough orders hold grow on (Apriori;
+    Agrawal and Srikant, 1994). Every step is a shuffle by restaurant and set, so neither the
+    number of restaurants nor a busy one decides how much a task has to hold."""
     ensure_checkpoint_dir(lines.sparkSession)
     known = lines.where(F.col("restaurant_id").isNotNull() & F.col("item_id").isNotNull() & (F.col("order_id") != ""))
-    baskets = known.groupBy("restaurant_id", "order_id").agg(F.collect_set("item_id").alias("items")).checkpoint()
-    orders = baskets.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("restaurant_orders"))
-    tagged = baskets.select(F.transform("items", lambda x: F.struct("restaurant_id", x.alias("item_id"))).alias("items"))
-    n = tagged.count()
-    shape = "restaurant_id string, items string, item_count int, orders_together long, restaurant_orders long, lift double"
-    if not n:
-        return lines.sparkSession.createDataFrame([], shape)
-    # Half an order less, so that rounding never asks for one more.
-    found = FPGrowth(itemsCol="items", minSupport=min(1.0, (least_orders - 0.5) / n)).fit(tagged).freqItemsets
-    found = found.select(F.col("items")[0]["restaurant_id"].alias("restaurant_id"), F.array_sort("items.item_id").alias("items"), "freq").checkpoint()
-    single = found.where("size(items) = 1").select("restaurant_id", F.col("items")[0].alias("item"), F.col("freq").alias("item_orders"))
-    sets = found.where(F.size("items") >= least_items).join(orders, "restaurant_id")
+    baskets = known.groupBy("restaurant_id", "order_id").agg(F.array_sort(F.collect_set("item_id")).alias("later"))
+    # Orders of the same items are one row with their number.
+    baskets = baskets.groupBy("restaurant_id", "later").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    orders = baskets.groupBy("restaurant_id").agg(F.sum("n").alias("restaurant_orders"))
+    single = baskets.select("restaurant_id", F.explode("later").alias("item"), "n").groupBy("restaurant_id", "item").agg(F.sum("n").alias("item_orders"))
+    key = ["restaurant_id", "items"]
+    # A set, and the items behind its last one in an order that holds it.
+    held, found = baskets.select("restaurant_id", F.array().cast("array<string>").alias("items"), "later", "n"), []
+    while True:
+        grown = held.select("*", F.posexplode("later").alias("at", "item")).select(
+            "restaurant_id", F.concat("items", F.array("item")).alias("items"), F.expr("slice(later, at + 2, size(later))").alias("later"), "n"
+        )
+        # What can't reach the least size any more counts for no set in the result.
+        grown = grown.where(F.size("items") + F.size("later") >= least_items)
+        sets = grown.groupBy(*key).agg(F.sum("n").alias("freq")).where(F.col("freq") >= least_orders).checkpoint()
+        found.append(sets)
+        if sets.isEmpty():
+            break
+        held = grown.where(F.size("later") > 0).join(sets.select(*key), key, "left_semi").checkpoint()
+    sets = reduce(DataFrame.unionByName, found).where(F.size("items") >= least_items).join(orders, "restaurant_id")
     shares = sets.select("*", F.explode("items").alias("item")).join(single, ["restaurant_id", "item"])
     chance = F.product(F.col("item_orders") / F.col("restaurant_orders"))
     return shares.groupBy("restaurant_id", "items", "freq", "restaurant_orders").agg(chance.alias("chance")).select(

@@ -105,3 +105,22 @@ def test_item_sets_together(spark):
         assert r.item_count == len(items) and r.restaurant_orders == orders[restaurant]
         assert r.lift == pytest.approx(r.orders_together / orders[restaurant] / chance)
     assert catalogue.item_sets_together(lines.limit(0)).count() == 0
+
+
+def test_item_sets_of_many_restaurants_stay_off_the_driver(spark):
+    # Made-up orders: each restaurant sold the same three dishes together three times.
+    lines = spark.range(90_000).select(
+        F.format_string("R%05d", F.col("id") % 10_000).alias("restaurant_id"),
+        F.format_string("O%05d", F.col("id") % 30_000).alias("order_id"),
+        F.format_string("M%d", F.floor(F.col("id") / 30_000)).alias("item_id"),
+    )
+    conf, threshold = spark.sparkContext._jsc.sc().conf(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    conf.set("spark.driver.maxResultSize", "1m")
+    try:
+        sets = catalogue.item_sets_together(lines)
+        got = sets.groupBy("items", "item_count", "orders_together", "restaurant_orders", "lift").count().collect()
+    finally:
+        conf.remove("spark.driver.maxResultSize")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [tuple(r) for r in got] == [("M0,M1,M2", 3, 3, 3, 1.0, 10_000)]
