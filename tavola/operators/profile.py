@@ -9,43 +9,41 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _exact_key(name: str, kind: T.DataType) -> Column:
-    """A short text that is equal for equal values only."""
-    if isinstance(kind, T.StringType | T.BinaryType):
-        return F.sha2(F.col(name).cast("binary"), 256)
+def _number(name: str, kind: T.DataType) -> Column | None:
+    """The value as a whole number; None for columns that hold none."""
     if isinstance(kind, T.TimestampType):
-        return F.unix_micros(name).cast("string")
-    return F.col(name).cast("string")
+        return F.unix_micros(name)
+    return F.col(name).cast("long") if isinstance(kind, T.IntegralType | T.BooleanType) else None
+
+
+def _text(name: str, kind: T.DataType) -> Column:
+    """At most 32 bytes that are equal for equal values only: the value, or a hash as long as
+    no value that stands for itself."""
+    value = (F.col(name) if isinstance(kind, T.StringType | T.BinaryType) else F.col(name).cast("string")).cast("binary")
+    return F.when(F.octet_length(value) < 32, value).otherwise(F.unhex(F.sha2(value, 256))).cast("string")
 
 
 def profile_columns(df: DataFrame, not_counted: tuple[str, ...] = ()) -> DataFrame:
     """One row per column: the table's rows, rows where the column is null, and distinct
     other values, which are null for doubles and for the columns ``not_counted``.
 
-    Equal values are counted before the shuffle, so a value that most rows share is one
-    row for each task."""
-    counted = {f.name: f.name not in not_counted and not isinstance(f.dataType, T.DoubleType) for f in df.schema}
-    cells = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f.name).isNull().alias("empty"),
-            (_exact_key(f.name, f.dataType) if counted[f.name] else F.lit(None).cast("string")).alias("value"),
-        )
-        for f in df.schema
-    ]
-    values = df.select(F.inline(F.array(*cells))).groupBy("column_name", "empty", "value").agg(F.count(F.lit(1)).alias("n"))
-    # A row without a count for each column, so that an empty table has its rows too.
-    columns = F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(known).alias("counted")) for name, known in counted.items()])
-    names = df.sparkSession.range(1).select(F.inline(columns))
-    return (
-        names.join(values, "column_name", "left")
-        .groupBy("column_name", "counted")
-        .agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
-            F.coalesce(F.sum(F.when(F.col("empty"), F.col("n"))), F.lit(0)).alias("null_rows"),
-            F.count("value").alias("distinct_values"),
-        )
-        .select("column_name", "total_rows", "null_rows", F.when(F.col("counted"), F.col("distinct_values")).alias("distinct_values"))
+    Equal values are brought together before the shuffle, so a value that most rows share is
+    one row for each task. Numbers and texts are shuffled apart, each in its shortest form."""
+    counted = [f for f in df.schema if f.name not in not_counted and not isinstance(f.dataType, T.DoubleType)]
+    numbers = {f.name: x for f in counted if (x := _number(f.name, f.dataType)) is not None}
+    texts = {f.name: _text(f.name, f.dataType) for f in counted if f.name not in numbers}
+    # One row over the whole table, also if that is empty.
+    filled = df.agg(F.count(F.lit(1)).alias("total_rows"), *[F.count(F.col(f.name)).alias(f"filled_{k}") for k, f in enumerate(df.schema)])
+    columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"filled_{k}").alias("filled")) for k, f in enumerate(df.schema)])
+    distinct = df.sparkSession.createDataFrame([], "column_name string, distinct_values long")
+    for values in (numbers, texts):
+        if values:
+            cells = F.array(*[F.struct(F.lit(k).alias("at"), value.alias("value")) for k, value in enumerate(values.values())])
+            counts = df.select(F.inline(cells)).where("value is not null").distinct().groupBy("at").agg(F.count(F.lit(1)).alias("distinct_values"))
+            distinct = distinct.unionByName(counts.select(F.array(*[F.lit(x) for x in values])[F.col("at")].alias("column_name"), "distinct_values"))
+    return filled.select("total_rows", F.inline(columns)).join(distinct, "column_name", "left").select(
+        "column_name", "total_rows", (F.col("total_rows") - F.col("filled")).alias("null_rows"),
+        F.when(F.col("column_name").isin([*numbers, *texts]), F.coalesce("distinct_values", F.lit(0))).alias("distinct_values"),
     )
 
 

@@ -14,9 +14,11 @@ from tavola.sources.store import TableStore
 from tavola.streaming.runner import drain_to_table
 
 # The most records that one micro-batch of bronze ingestion takes, and the files that
-# these are spread over so that many tasks can share the batch.
+# these are spread over so that many tasks can share the batch. Spark lists more than 32
+# files (spark.sql.sources.parallelPartitionDiscovery.threshold) in a job of its own, which
+# would take a third of each batch's time.
 MAX_RECORDS = 50_000
-BATCH_FILES = 50
+BATCH_FILES = 25
 
 BRONZE = "orders_raw"
 SILVER = "orders_silver"

@@ -111,3 +111,12 @@ def test_segments_that_never_settle_raise(spark):
     with pytest.raises(RuntimeError, match="still move"):
         segments.kmeans_fixed_point(points, k=4, max_steps=0)
     assert segments.kmeans_fixed_point(points, k=4).count() == 50
+
+
+def test_bronze_batches_are_listed_without_a_job(spark, scratch):
+    store = TableStore(spark, scratch)
+    query = layers.ingest_bronze_files(Inputs(spark, data_dir("sf0.1")).stream("order_topic"), store)
+    full = next(p for p in query.recentProgress if p["numInputRows"])
+    files = spark.read.parquet(store.location(f"{layers.BRONZE}_landing")).groupBy(F.input_file_name()).count()
+    most = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold"))
+    assert full["numInputRows"] <= most * files.agg(F.max("count")).first()[0]

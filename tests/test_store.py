@@ -63,3 +63,10 @@ def test_profile_of_published_tables(spark, scratch):
 
 def test_profile_of_an_empty_table(spark):
     assert profile_columns(spark.range(0)).collect() == [("id", 0, 0, 0)]
+
+
+def test_profile_tells_long_values_from_their_hashes(spark):
+    long = ["x" * 32, "x" * 33, "é" * 40]
+    rows = [(x.encode(), x, k % 2 == 0) for k, x in enumerate(["", "a", "a", "x" * 31, *long, *long])] + [(None, None, None)]
+    got = {tuple(r) for r in profile_columns(spark.createDataFrame(rows, "raw binary, text string, even boolean")).collect()}
+    assert got == {("raw", 11, 1, 6), ("text", 11, 1, 6), ("even", 11, 1, 2)}
