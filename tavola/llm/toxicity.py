@@ -101,7 +101,8 @@ def vocabulary(rows: DataFrame, size: int, min_texts: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False)
-            for texts in slices(batch.column(0), 4 << 20):
+            # Longer runs give fewer rows, but a worker needs 50 to 100 times their size in memory.
+            for texts in slices(batch.column(0), 1 << 19):
                 owners, hashes = features(texts)
                 order = np.lexsort((owners, hashes))
                 owners, hashes = owners[order], hashes[order]
